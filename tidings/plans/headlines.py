@@ -41,3 +41,151 @@ TOPIC_COUNTS_SQL = f"""WITH {CLEAN_CTES}
 SELECT topic, count(*) AS article_count
 FROM clean GROUP BY topic
 ORDER BY article_count DESC, topic ASC NULLS LAST"""
+
+
+def title_length_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, shortest and longest non-empty title per topic, in code points."""
+    return reports.title_length_stats(clean_table(spark, folder))
+
+
+TITLE_LENGTH_STATS_SQL = f"""WITH {CLEAN_CTES},
+lens AS (SELECT topic, length(nullif(title, '')) AS n FROM clean),
+agg AS (
+  SELECT topic, sum(n) AS total, count(n) AS cnt, CAST(min(n) AS INTEGER) AS shortest,
+         CAST(max(n) AS INTEGER) AS longest
+  FROM lens GROUP BY topic
+)
+SELECT topic,
+       CASE WHEN cnt > 0 THEN ((20 * total + cnt) // (2 * cnt)) / 10.0 END AS avg_title_chars,
+       shortest, longest
+FROM agg
+ORDER BY avg_title_chars DESC NULLS LAST, topic ASC NULLS LAST"""
+
+
+def topic_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles per publication date and topic, observed pairs only."""
+    return reports.topic_daily_counts(clean_table(spark, folder))
+
+
+TOPIC_DAILY_COUNTS_SQL = f"""WITH {CLEAN_CTES}
+SELECT date, topic, count(*) AS article_count FROM clean
+GROUP BY date, topic ORDER BY date, topic NULLS LAST"""
+
+
+def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles per publication date, observed dates only."""
+    return reports.daily_counts(clean_table(spark, folder))
+
+
+DAILY_COUNTS_SQL = f"""WITH {CLEAN_CTES}
+SELECT date, count(*) AS count FROM clean GROUP BY date ORDER BY date"""
+
+
+def topic_hour_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic by UTC hour of publication: one count column per hour."""
+    return reports.topic_hour_matrix(clean_table(spark, folder))
+
+
+TOPIC_HOUR_MATRIX_SQL = f"""WITH {CLEAN_CTES}
+SELECT topic, {", ".join(f"count(*) FILTER (WHERE hour = {h}) AS h{h:02d}" for h in range(24))}
+FROM clean WHERE topic IS NOT NULL GROUP BY topic"""
+
+
+def most_active_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-null topic with the most clean articles."""
+    return reports.most_active_topic(clean_table(spark, folder))
+
+
+MOST_ACTIVE_TOPIC_SQL = f"""WITH {CLEAN_CTES}
+SELECT topic FROM clean WHERE topic IS NOT NULL
+GROUP BY topic ORDER BY count(*) DESC, topic ASC LIMIT 1"""
+
+
+def top_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten publishers with the most clean articles, names as stored."""
+    return reports.top_sources(clean_table(spark, folder), n=10)
+
+
+TOP_SOURCES_SQL = f"""WITH {CLEAN_CTES}
+SELECT source_name, count(*) AS article_count FROM clean
+GROUP BY source_name ORDER BY article_count DESC, source_name ASC NULLS LAST LIMIT 10"""
+
+
+def preview(spark: SparkSession, folder: str) -> DataFrame:
+    """First five clean rows of title, topic and source, ordered by url."""
+    return reports.preview(clean_table(spark, folder))
+
+
+PREVIEW_SQL = f"""WITH {CLEAN_CTES}
+SELECT title, topic, source_name FROM clean
+ORDER BY url ASC NULLS LAST, title ASC NULLS LAST, topic ASC NULLS LAST,
+         source_name ASC NULLS LAST LIMIT 5"""
+
+
+def latest_per_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 most recently published clean articles of each topic."""
+    return reports.latest_per_topic(clean_table(spark, folder), n=100)
+
+
+LATEST_PER_TOPIC_SQL = f"""WITH {CLEAN_CTES},
+ranked AS (
+  SELECT CAST(row_number() OVER (PARTITION BY topic ORDER BY publishedAt DESC, url ASC) AS INTEGER) AS rank, *
+  FROM clean
+)
+SELECT * FROM ranked WHERE rank <= 100"""
+
+
+def search_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean articles mentioning 'crisis' as a whole word in any text field."""
+    return reports.search_articles(clean_table(spark, folder), keyword="crisis")
+
+
+SEARCH_ARTICLES_SQL = f"""WITH {CLEAN_CTES}
+SELECT * FROM clean
+WHERE regexp_matches(lower(concat_ws(' ', title, description, content)),
+                     '(^|[^\\pL\\pN_])crisis([^\\pL\\pN_]|$)')"""
+
+
+def topic_share_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic's share of the day's articles."""
+    return reports.topic_share_daily(clean_table(spark, folder))
+
+
+TOPIC_SHARE_DAILY_SQL = f"""WITH {CLEAN_CTES},
+pairs AS (SELECT date, topic, count(*) AS articles FROM clean WHERE topic IS NOT NULL GROUP BY date, topic)
+SELECT date, topic, articles, articles / sum(articles) OVER (PARTITION BY date) AS share FROM pairs"""
+
+
+def source_topic_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles per publisher and topic, with the topic's share of the publisher."""
+    return reports.source_topic_matrix(clean_table(spark, folder))
+
+
+SOURCE_TOPIC_MATRIX_SQL = f"""WITH {CLEAN_CTES},
+pairs AS (SELECT source_name, topic, count(*) AS article_count FROM clean GROUP BY source_name, topic)
+SELECT source_name, topic, article_count,
+       article_count / sum(article_count) OVER (PARTITION BY source_name) AS share
+FROM pairs"""
+
+
+def author_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles, publishers and active dates of each byline."""
+    return reports.author_activity(clean_table(spark, folder))
+
+
+AUTHOR_ACTIVITY_SQL = f"""WITH {CLEAN_CTES}
+SELECT author, count(*) AS articles, count(DISTINCT source_name) AS sources,
+       min(date) AS first_date, max(date) AS last_date
+FROM clean GROUP BY author"""
+
+
+def cross_topic_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Links returned under more than one topic."""
+    return reports.cross_topic_articles(clean_table(spark, folder))
+
+
+CROSS_TOPIC_ARTICLES_SQL = f"""WITH {CLEAN_CTES}
+SELECT url, CAST(count(DISTINCT topic) AS INTEGER) AS n_topics,
+       list_sort(list(DISTINCT topic) FILTER (WHERE topic IS NOT NULL)) AS topics,
+       count(*) AS rows
+FROM clean GROUP BY url HAVING count(DISTINCT topic) >= 2"""
