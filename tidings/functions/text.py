@@ -60,9 +60,17 @@ ASCII_PUNCTUATION = string.punctuation
 NON_WORD_RUN = "[^A-Za-z0-9_]+"
 
 
-def null_if_marker(c: Column) -> Column:
-    """The value, or null when it is one of the missing-value markers."""
-    return F.when(c.isin(*NULL_MARKERS), F.lit(None)).otherwise(c)
+_MARKERS_SQL = ", ".join("'" + m + "'" for m in NULL_MARKERS)
+
+
+def null_if_marker(name: str) -> Column:
+    """Column ``name``, or null where it holds a missing-value marker.
+
+    Written as one SQL expression so the marker list becomes a single
+    hash-set lookup in the plan.
+    """
+    quoted = "`" + name.replace("`", "``") + "`"
+    return F.expr(f"CASE WHEN {quoted} IN ({_MARKERS_SQL}) THEN NULL ELSE {quoted} END")
 
 
 def strip_whitespace(c: Column) -> Column:

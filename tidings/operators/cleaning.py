@@ -23,7 +23,7 @@ def mark_nulls(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Turn missing-value markers ('', 'NA', 'null', 'None', ...) into nulls."""
     targets = set(columns if columns is not None else df.columns)
     return df.select(
-        *[null_if_marker(F.col(c)).alias(c) if c in targets else F.col(c) for c in df.columns]
+        *[null_if_marker(c).alias(c) if c in targets else F.col(c) for c in df.columns]
     )
 
 
@@ -84,20 +84,29 @@ def clean_headlines(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     duplicate removal and are carried to the output in front of the clean
     columns; cleaning each snapshot alone is ``keep=["snapshot"]``.
     Identical clean rows may remain: duplicates are judged on raw values.
+
+    The steps are those above, in order (duplicates, missing titles,
+    defaults, timestamps, date parts, title stripping, placeholder titles,
+    topic normalisation), fused into a few projections and filters so the
+    plan stays small.
     """
     keep = list(keep or [])
-    base = raw.select(*keep, *RAW_COLUMNS).transform(mark_nulls, RAW_COLUMNS)
-    return (
-        base.transform(drop_duplicate_rows)
-        .transform(drop_missing_titles)
-        .transform(fill_text_defaults)
-        .transform(parse_published_at)
-        .transform(drop_bad_timestamps)
-        .transform(add_date_parts)
-        .transform(strip_titles)
-        .transform(drop_removed_titles)
-        .transform(normalize_topic)
-        .select(*keep, *CLEAN_COLUMNS)
+    deduped = drop_duplicate_rows(mark_nulls(raw.select(*keep, *RAW_COLUMNS), RAW_COLUMNS))
+    with_title = drop_missing_titles(deduped)
+    ts = parse_iso_instant(F.col("publishedAt"))
+    typed = fill_text_defaults(with_title).select(
+        *keep, strip_whitespace(F.col("title")).alias("title"), "description", "content", "author",
+        ts.alias("publishedAt"), "url", strip_whitespace(F.lower(F.col("topic"))).alias("topic"),
+        "source_name",
+    )
+    kept = typed.filter(F.col("publishedAt").isNotNull() & (F.col("title") != F.lit(REMOVED_PLACEHOLDER)))
+    d = utc_date(F.col("publishedAt"))
+    return kept.select(
+        *keep, *RAW_COLUMNS,
+        d.alias("date"),
+        utc_hour(F.col("publishedAt")).alias("hour"),
+        F.month(d).cast("int").alias("month"),
+        day_name(d).alias("day_of_week"),
     )
 
 

@@ -30,7 +30,7 @@ def table_shape(df: DataFrame) -> DataFrame:
 def null_counts(df: DataFrame, markers: bool = True) -> DataFrame:
     """``column_name, null_count`` for every column, markers counted as null."""
     def missing(c: str):
-        col = null_if_marker(F.col(c)) if markers else F.col(c)
+        col = null_if_marker(c) if markers else F.col(c)
         return F.count_if(col.isNull()).alias(c)
 
     wide = df.agg(*[missing(c) for c in df.columns])

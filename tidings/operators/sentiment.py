@@ -69,14 +69,18 @@ def load_lookups(lexicon: DataFrame, modifiers: DataFrame,
     return Lookups(valence=_map_literal(lex_map, "double"), role=_map_literal(mod_map, "string"))
 
 
+_SEP = "\u0000"
+
+
 def _map_literal(d: dict, value_type: str) -> Column:
+    """A map literal built from two joined strings (a handful of JVM calls, not
+    one per entry); the optimizer folds it into a single constant."""
     if not d:
         return F.create_map().cast(f"map<string,{value_type}>")
     keys = sorted(d)
-    return F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]),
-        F.array(*[F.lit(d[k]) for k in keys]).cast(f"array<{value_type}>"),
-    )
+    key_arr = F.split(F.lit(_SEP.join(keys)), _SEP)
+    val_arr = F.split(F.lit(_SEP.join(repr(d[k]) if value_type == "double" else d[k] for k in keys)), _SEP)
+    return F.map_from_arrays(key_arr, val_arr.cast(f"array<{value_type}>"))
 
 
 def sentiment_words(text: Column) -> Column:
@@ -171,8 +175,7 @@ def round_half_away(x: Column, places: int) -> Column:
     return F.round(x, places) + F.lit(0.0)
 
 
-_TMP = ["_sx_cap", "_sx_but", "_sx_e", "_sx_raw", "_sx_vals", "_sx_total", "_sx_p",
-        "_sx_n", "_sx_z", "_sx_s", "_sx_p2", "_sx_n2", "_sx_has"]
+_TMP = ["_sx_cap", "_sx_but", "_sx_e", "_sx_vals", "_sx_total", "_sx_p", "_sx_n", "_sx_z", "_sx_has"]
 
 
 def _score_tokens(df: DataFrame, text_col: str, toks_col: str, out_col: str) -> DataFrame:
@@ -191,8 +194,7 @@ def _score_tokens(df: DataFrame, text_col: str, toks_col: str, out_col: str) ->
         F.array_position(F.transform(toks, lambda t: t["lw"]), F.lit("but")).alias("_sx_but"),
         _emphasis(c(text_col)).alias("_sx_e"),
     )
-    df = df.select("*", _raw_valence(toks, c("_sx_cap")).alias("_sx_raw"))
-    df = df.select("*", _contrast(c("_sx_raw"), c("_sx_but")).alias("_sx_vals"))
+    df = df.select("*", _contrast(_raw_valence(toks, c("_sx_cap")), c("_sx_but")).alias("_sx_vals"))
     vals = c("_sx_vals")
     df = df.select(
         "*",
@@ -202,14 +204,10 @@ def _score_tokens(df: DataFrame, text_col: str, toks_col: str, out_col: str) ->
         F.size(F.filter(vals, lambda x: x == 0)).cast("double").alias("_sx_z"),
         (F.size(vals) > 0).alias("_sx_has"),
     )
-    total, e, p, nn = c("_sx_total"), c("_sx_e"), c("_sx_p"), c("_sx_n")
-    df = df.select(
-        "*",
-        F.when(total > 0, total + e).when(total < 0, total - e).otherwise(F.lit(0.0)).alias("_sx_s"),
-        F.when(p > F.abs(nn), p + e).otherwise(p).alias("_sx_p2"),
-        F.when(p < F.abs(nn), nn - e).otherwise(nn).alias("_sx_n2"),
-    )
-    s, p2, n2, z, has = c("_sx_s"), c("_sx_p2"), c("_sx_n2"), c("_sx_z"), c("_sx_has")
+    total, e, p, nn, z, has = (c(x) for x in ("_sx_total", "_sx_e", "_sx_p", "_sx_n", "_sx_z", "_sx_has"))
+    s = F.when(total > 0, total + e).when(total < 0, total - e).otherwise(F.lit(0.0))
+    p2 = F.when(p > F.abs(nn), p + e).otherwise(p)
+    n2 = F.when(p < F.abs(nn), nn - e).otherwise(nn)
     compound = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + F.lit(NORMALIZE_ALPHA))))
     denom = p2 + F.abs(n2) + z
     zero = F.lit(0.0)
@@ -280,3 +278,39 @@ def score_headlines(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame)
     return scored.select(
         *cols, *[F.col("_scores")[c].alias(c) for c in ("neg", "neu", "pos", "compound")]
     ).transform(label_sentiment)
+
+
+def lexicon_coverage(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame | None = None) -> DataFrame:
+    """Per topic: titles, titles with a lexicon word, coverage and token counts."""
+    spark = clean.sparkSession
+    mods = modifiers if modifiers is not None else spark.createDataFrame([], "token string, role string")
+    lookups = load_lookups(lexicon, mods)
+    if lookups is not None:
+        toks = sentiment_words(F.col("title"))
+        per_row = clean.select(
+            "topic",
+            F.coalesce(F.size(toks), F.lit(0)).alias("_tokens"),
+            F.coalesce(
+                F.size(F.filter(toks, lambda w: F.try_element_at(lookups.valence, F.lower(w)).isNotNull())),
+                F.lit(0),
+            ).alias("_rated"),
+        )
+    else:
+        texts = clean.select("title").filter(F.col("title").isNotNull()).distinct()
+        words = texts.select("title", F.explode(sentiment_words(F.col("title"))).alias("w"))
+        words = words.join(lexicon.select(F.col("token").alias("_lw"), F.lit(1).alias("_hit")),
+                           F.lower(F.col("w")) == F.col("_lw"), "left")
+        per_title = words.groupBy("title").agg(
+            F.count(F.lit(1)).alias("_tokens"), F.count("_hit").alias("_rated")
+        )
+        per_row = clean.join(per_title, "title", "left").select(
+            "topic", F.coalesce("_tokens", F.lit(0)).alias("_tokens"),
+            F.coalesce("_rated", F.lit(0)).alias("_rated"),
+        )
+    return per_row.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.count_if(F.col("_rated") > 0).alias("rated_titles"),
+        (F.count_if(F.col("_rated") > 0) / F.count(F.lit(1))).alias("coverage"),
+        F.sum("_tokens").cast("bigint").alias("tokens"),
+        F.sum("_rated").cast("bigint").alias("rated_tokens"),
+    )
