@@ -28,9 +28,8 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    configured = session.conf.get("spark.checkpoint.dir", None)
+    session.sparkContext.setCheckpointDir(configured or os.path.join(scratch, "shared"))
     yield session
     session.stop()
 

@@ -77,7 +77,7 @@ def normalize_topic(df: DataFrame) -> DataFrame:
     return df.withColumn("topic", strip_whitespace(F.lower(F.col("topic"))))
 
 
-def clean_headlines(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def clean_headlines(raw: DataFrame, keep: list[str] | None = None, row_key: bool = False) -> DataFrame:
     """Raw headline rows to the clean table.
 
     ``keep`` names extra columns (such as ``snapshot``) that take part in the
@@ -89,15 +89,23 @@ def clean_headlines(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     defaults, timestamps, date parts, title stripping, placeholder titles,
     topic normalisation), fused into a few projections and filters so the
     plan stays small.
+
+    With ``row_key`` the output ends with ``_row_key``, a 64-bit hash of the
+    row's raw values: distinct for every surviving row even where two clean
+    rows are equal, since duplicates are removed on raw values.
     """
     keep = list(keep or [])
     deduped = drop_duplicate_rows(mark_nulls(raw.select(*keep, *RAW_COLUMNS), RAW_COLUMNS))
+    if row_key:
+        raw_json = F.to_json(F.struct(*[F.col(c) for c in [*keep, *RAW_COLUMNS]]))
+        deduped = deduped.withColumn("_row_key", F.xxhash64(raw_json))
+    extra = ["_row_key"] if row_key else []
     with_title = drop_missing_titles(deduped)
     ts = parse_iso_instant(F.col("publishedAt"))
     typed = fill_text_defaults(with_title).select(
         *keep, strip_whitespace(F.col("title")).alias("title"), "description", "content", "author",
         ts.alias("publishedAt"), "url", strip_whitespace(F.lower(F.col("topic"))).alias("topic"),
-        "source_name",
+        "source_name", *extra,
     )
     kept = typed.filter(F.col("publishedAt").isNotNull() & (F.col("title") != F.lit(REMOVED_PLACEHOLDER)))
     d = utc_date(F.col("publishedAt"))
@@ -107,6 +115,7 @@ def clean_headlines(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
         utc_hour(F.col("publishedAt")).alias("hour"),
         F.month(d).cast("int").alias("month"),
         day_name(d).alias("day_of_week"),
+        *extra,
     )
 
 
