@@ -77,7 +77,8 @@ def normalize_topic(df: DataFrame) -> DataFrame:
     return df.withColumn("topic", strip_whitespace(F.lower(F.col("topic"))))
 
 
-def clean_headlines(raw: DataFrame, keep: list[str] | None = None, row_key: bool = False) -> DataFrame:
+def clean_headlines(raw: DataFrame, keep: list[str] | None = None, row_key: bool = False,
+                    dedup: bool = True) -> DataFrame:
     """Raw headline rows to the clean table.
 
     ``keep`` names extra columns (such as ``snapshot``) that take part in the
@@ -95,7 +96,8 @@ def clean_headlines(raw: DataFrame, keep: list[str] | None = None, row_key: bool
     rows are equal, since duplicates are removed on raw values.
     """
     keep = list(keep or [])
-    deduped = drop_duplicate_rows(mark_nulls(raw.select(*keep, *RAW_COLUMNS), RAW_COLUMNS))
+    marked = mark_nulls(raw.select(*keep, *RAW_COLUMNS), RAW_COLUMNS)
+    deduped = drop_duplicate_rows(marked) if dedup else marked
     if row_key:
         raw_json = F.to_json(F.struct(*[F.col(c) for c in [*keep, *RAW_COLUMNS]]))
         deduped = deduped.withColumn("_row_key", F.xxhash64(raw_json))
