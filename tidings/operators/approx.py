@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.operators.terms import tokenize_titles
+from tidings.operators.terms import report_word_rows
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -81,7 +81,7 @@ def approx_top_words(df: DataFrame, stop_words: list[str], n: int = 30, counters
     of ``counters`` entries, and the per-partition summaries (at most
     ``counters`` rows each) are summed by word.
     """
-    words = tokenize_titles(df, stop_words)
+    words = report_word_rows(df, stop_words)
     summaries = words.mapInPandas(_misra_gries(counters), "word string, count long")
     merged = summaries.groupBy("word").agg(F.sum("count").cast("bigint").alias("est_frequency"))
     return merged.orderBy(F.desc("est_frequency"), F.asc("word")).limit(n)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidings.functions.text import code_points
+
 
 def topic_counts(clean: DataFrame, drop_null: bool = False) -> DataFrame:
     """``topic, article_count``, largest first; ties by topic, null last."""
@@ -23,14 +25,18 @@ def topic_counts(clean: DataFrame, drop_null: bool = False) -> DataFrame:
     )
 
 
+def add_title_length(df: DataFrame) -> DataFrame:
+    """Adds ``title_length``: code points of the title, null when empty."""
+    return df.withColumn("title_length", code_points(F.col("title")))
+
+
 def title_length_stats(clean: DataFrame) -> DataFrame:
     """``topic, avg_title_chars, shortest, longest`` of non-empty titles.
 
     Lengths count code points. The mean is rounded to one decimal with
     halves away from zero, computed exactly from the integer sum and count.
     """
-    n = F.length(F.nullif(F.col("title"), F.lit(""))).alias("n")
-    agg = clean.select("topic", n).groupBy("topic").agg(
+    agg = add_title_length(clean).select("topic", F.col("title_length").alias("n")).groupBy("topic").agg(
         F.sum("n").alias("total"),
         F.count("n").alias("cnt"),
         F.min("n").cast("int").alias("shortest"),

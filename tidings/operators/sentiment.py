@@ -175,60 +175,80 @@ def round_half_away(x: Column, places: int) -> Column:
     return F.round(x, places) + F.lit(0.0)
 
 
-_TMP = ["_sx_cap", "_sx_but", "_sx_e", "_sx_vals", "_sx_total", "_sx_p", "_sx_n", "_sx_z", "_sx_has"]
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``: a one-element array
+    mapped by a lambda. Keeps each intermediate a single expression even
+    where the optimizer inlines the score into a filter."""
+    return F.get(F.transform(F.array(value), body), 0)
 
 
-def _score_tokens(df: DataFrame, text_col: str, toks_col: str, out_col: str) -> DataFrame:
-    """Score a frame holding each text and its token structs.
+def score_struct(text: Column, toks: Column) -> Column:
+    """``struct<neg, neu, pos, compound>`` from a text and its token structs.
 
-    Each stage is its own projection, so later stages refer to earlier
-    results by name instead of repeating whole expression trees.
+    Token structs carry ``w`` (token), ``lw`` (lower case), ``val`` (lexicon
+    valence or null), ``role`` (modifier role or null) and ``up`` (upper case).
     """
-    c = F.col
-    toks = c(toks_col)
-    n = F.size(toks)
-    n_up = F.size(F.filter(toks, lambda t: t["up"]))
-    df = df.select(
-        "*",
-        ((n_up > 0) & (n_up < n)).alias("_sx_cap"),
-        F.array_position(F.transform(toks, lambda t: t["lw"]), F.lit("but")).alias("_sx_but"),
-        _emphasis(c(text_col)).alias("_sx_e"),
-    )
-    df = df.select("*", _contrast(_raw_valence(toks, c("_sx_cap")), c("_sx_but")).alias("_sx_vals"))
-    vals = c("_sx_vals")
-    df = df.select(
-        "*",
-        F.aggregate(vals, F.lit(0.0), lambda a, x: a + x).alias("_sx_total"),
-        F.aggregate(vals, F.lit(0.0), lambda a, x: a + F.when(x > 0, x + 1).otherwise(F.lit(0.0))).alias("_sx_p"),
-        F.aggregate(vals, F.lit(0.0), lambda a, x: a + F.when(x < 0, x - 1).otherwise(F.lit(0.0))).alias("_sx_n"),
-        F.size(F.filter(vals, lambda x: x == 0)).cast("double").alias("_sx_z"),
-        (F.size(vals) > 0).alias("_sx_has"),
-    )
-    total, e, p, nn, z, has = (c(x) for x in ("_sx_total", "_sx_e", "_sx_p", "_sx_n", "_sx_z", "_sx_has"))
-    s = F.when(total > 0, total + e).when(total < 0, total - e).otherwise(F.lit(0.0))
-    p2 = F.when(p > F.abs(nn), p + e).otherwise(p)
-    n2 = F.when(p < F.abs(nn), nn - e).otherwise(nn)
-    compound = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + F.lit(NORMALIZE_ALPHA))))
-    denom = p2 + F.abs(n2) + z
-    zero = F.lit(0.0)
-    scores = F.struct(
-        F.when(has, round_half_away(F.abs(n2 / denom), 3)).otherwise(zero).alias("neg"),
-        F.when(has, round_half_away(F.abs(z / denom), 3)).otherwise(zero).alias("neu"),
-        F.when(has, round_half_away(F.abs(p2 / denom), 3)).otherwise(zero).alias("pos"),
-        F.when(has, round_half_away(compound, 4)).otherwise(zero).alias("compound"),
+
+    def with_tokens(tk: Column) -> Column:
+        n = F.size(tk)
+        n_up = F.size(F.filter(tk, lambda t: t["up"]))
+        feats = F.struct(
+            ((n_up > 0) & (n_up < n)).alias("cap"),
+            F.array_position(F.transform(tk, lambda t: t["lw"]), F.lit("but")).alias("but"),
+            _emphasis(text).alias("e"),
+        )
+        return _let(feats, lambda f: _let(_contrast(_raw_valence(tk, f["cap"]), f["but"]),
+                                          lambda vals: _finish(vals, f["e"])))
+
+    return _let(toks, with_tokens)
+
+
+def _finish(vals: Column, e: Column) -> Column:
+    sums = F.struct(
+        F.aggregate(vals, F.lit(0.0), lambda a, x: a + x).alias("total"),
+        F.aggregate(vals, F.lit(0.0), lambda a, x: a + F.when(x > 0, x + 1).otherwise(F.lit(0.0))).alias("p"),
+        F.aggregate(vals, F.lit(0.0), lambda a, x: a + F.when(x < 0, x - 1).otherwise(F.lit(0.0))).alias("n"),
+        F.size(F.filter(vals, lambda x: x == 0)).cast("double").alias("z"),
+        (F.size(vals) > 0).alias("has"),
     )
-    return df.select("*", scores.alias(out_col)).drop(*_TMP)
+
+    def adjusted(g: Column) -> Column:
+        total, p, nn = g["total"], g["p"], g["n"]
+        return F.struct(
+            F.when(total > 0, total + e).when(total < 0, total - e).otherwise(F.lit(0.0)).alias("s"),
+            F.when(p > F.abs(nn), p + e).otherwise(p).alias("p2"),
+            F.when(p < F.abs(nn), nn - e).otherwise(nn).alias("n2"),
+            g["z"].alias("z"), g["has"].alias("has"),
+        )
+
+    def final(a: Column) -> Column:
+        s, p2, n2, z, has = a["s"], a["p2"], a["n2"], a["z"], a["has"]
+        compound = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + F.lit(NORMALIZE_ALPHA))))
+        denom = p2 + F.abs(n2) + z
+        zero = F.lit(0.0)
+        return F.struct(
+            F.when(has, round_half_away(F.abs(n2 / denom), 3)).otherwise(zero).alias("neg"),
+            F.when(has, round_half_away(F.abs(z / denom), 3)).otherwise(zero).alias("neu"),
+            F.when(has, round_half_away(F.abs(p2 / denom), 3)).otherwise(zero).alias("pos"),
+            F.when(has, round_half_away(compound, 4)).otherwise(zero).alias("compound"),
+        )
+
+    return _let(sums, lambda g: _let(adjusted(g), final))
 
 
 _EMPTY_TOKS = "array<struct<w:string,lw:string,val:double,role:string,up:boolean>>"
 
 
+def score_column(text: Column, lookups: Lookups) -> Column:
+    """Scores of a text column by in-row lookups; null or empty text scores 0."""
+    toks = F.coalesce(_token_structs(text, lookups), F.array().cast(_EMPTY_TOKS))
+    return score_struct(text, toks)
+
+
 def add_scores(df: DataFrame, lookups: Lookups, text_col: str = "title",
                out_col: str = "scores") -> DataFrame:
     """Adds ``out_col`` (struct of neg, neu, pos, compound) by in-row lookups."""
-    toks = F.coalesce(_token_structs(F.col(text_col), lookups), F.array().cast(_EMPTY_TOKS))
-    scored = _score_tokens(df.select("*", toks.alias("_sx_toks")), text_col, "_sx_toks", out_col)
-    return scored.drop("_sx_toks")
+    return df.select("*", score_column(F.col(text_col), lookups).alias(out_col))
 
 
 def polarity_scores(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
@@ -252,7 +272,7 @@ def _polarity_scores_joined(df: DataFrame, lexicon: DataFrame, modifiers: DataFr
     per_text = joined.groupBy("_text").agg(
         F.array_sort(F.collect_list(F.struct("pos", "w", "lw", "val", "role", "up"))).alias("_toks")
     )
-    scored = _score_tokens(per_text, "_text", "_toks", out_col).drop("_toks")
+    scored = per_text.select("_text", score_struct(F.col("_text"), F.col("_toks")).alias(out_col))
     zero = F.struct(*[F.lit(0.0).alias(c) for c in ("neg", "neu", "pos", "compound")])
     out = df.join(scored, df[text_col].eqNullSafe(scored["_text"]), "left").drop("_text")
     return out.withColumn(out_col, F.coalesce(F.col(out_col), zero))
@@ -261,13 +281,17 @@ def _polarity_scores_joined(df: DataFrame, lexicon: DataFrame, modifiers: DataFr
 def label_sentiment(df: DataFrame, threshold: float = LABEL_THRESHOLD,
                     score_col: str = "compound", out_col: str = "sentiment_label") -> DataFrame:
     """Positive at compound >= threshold, Negative at <= -threshold, else Neutral."""
-    c = F.col(score_col)
-    label = (
-        F.when(c.isNull() | F.isnan(c), F.lit("Neutral"))
-        .when(c >= F.lit(threshold), F.lit("Positive"))
-        .when(c <= F.lit(-threshold), F.lit("Negative"))
-        .otherwise(F.lit("Neutral"))
-    )
+    def classify(c: Column) -> Column:
+        return (
+            F.when(c.isNull() | F.isnan(c), F.lit("Neutral"))
+            .when(c >= F.lit(threshold), F.lit("Positive"))
+            .when(c <= F.lit(-threshold), F.lit("Negative"))
+            .otherwise(F.lit("Neutral"))
+        )
+
+    # The score is bound once, so a filter on the label that the optimizer
+    # pushes below the scoring projection evaluates the score only once.
+    label = _let(F.col(score_col), classify)
     return df.withColumn(out_col, label)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidings.functions.text import report_words
+from tidings.functions.text import NON_WORD_RUN, report_words
 from tidings.functions.timestamps import week_start
 
 # Word-cloud token: a letter, digit or underscore of any script, then any
@@ -20,9 +20,25 @@ CLOUD_TOKEN = "[\\p{L}\\p{N}_][\\p{L}\\p{N}_']*"
 ALL_DIGITS = "^\\p{Nd}+$"
 
 
-def tokenize_titles(df: DataFrame, stop_words: list[str], min_length: int = 3,
-                    keep: list[str] | None = None) -> DataFrame:
-    """One ``word`` row per report token of each title (columns in ``keep`` carried)."""
+def tokenize_titles(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One ``word`` row per piece of each lower-cased title split at runs of
+    characters other than ASCII letters, digits and underscore."""
+    keep = keep or []
+    return df.select(*keep, F.explode(F.split(F.lower(F.col("title")), NON_WORD_RUN)).alias("word"))
+
+
+def filter_tokens(words: DataFrame, stop_words: list[str], min_length: int = 3) -> DataFrame:
+    """Drop words shorter than ``min_length`` and stop words."""
+    cond = F.length("word") >= F.lit(min_length)
+    if stop_words:
+        cond = cond & ~F.col("word").isin(*sorted(set(stop_words)))
+    return words.filter(cond)
+
+
+def report_word_rows(df: DataFrame, stop_words: list[str], min_length: int = 3,
+                     keep: list[str] | None = None) -> DataFrame:
+    """Tokenize and filter in one step: filtering each title's word array
+    before exploding keeps dropped tokens out of the row stream."""
     keep = keep or []
     return df.select(*keep, F.explode(report_words(F.col("title"), stop_words, min_length)).alias("word"))
 
@@ -30,7 +46,7 @@ def tokenize_titles(df: DataFrame, stop_words: list[str], min_length: int = 3,
 def top_words(df: DataFrame, stop_words: list[str], n: int = 30, min_length: int = 3) -> DataFrame:
     """``word, frequency`` of the ``n`` most frequent report words; ties by word."""
     return (
-        tokenize_titles(df, stop_words, min_length)
+        report_word_rows(df, stop_words, min_length)
         .groupBy("word").agg(F.count(F.lit(1)).alias("frequency"))
         .orderBy(F.desc("frequency"), F.asc("word"))
         .limit(n)
@@ -44,7 +60,7 @@ def topic_top_words(df: DataFrame, stop_words: list[str], n: int = 10) -> DataFr
     each task before the final ranking exchange.
     """
     counts = (
-        tokenize_titles(df, stop_words, keep=["topic"])
+        report_word_rows(df, stop_words, keep=["topic"])
         .groupBy("topic", "word").agg(F.count(F.lit(1)).alias("frequency"))
     )
     w = Window.partitionBy("topic").orderBy(F.desc("frequency"), F.asc("word"))
