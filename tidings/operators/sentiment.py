@@ -60,12 +60,18 @@ def load_lookups(lexicon: DataFrame, modifiers: DataFrame,
     the caller can take the join path. The size is checked with a bounded
     fetch; nothing unbounded is collected.
     """
-    lex = lexicon.select("token", "valence").limit(max_entries + 1).collect()
-    mods = modifiers.select("token", "role").limit(max_entries + 1).collect()
+    both = lexicon.select(
+        "token", F.col("valence").cast("double").alias("valence"), F.lit(None).cast("string").alias("role")
+    ).limit(max_entries + 1).unionByName(
+        modifiers.select("token", F.lit(None).cast("double").alias("valence"), "role").limit(max_entries + 1)
+    )
+    rows = both.collect()  # at most 2 * (max_entries + 1) rows, one job
+    lex = [r for r in rows if r.role is None]
+    mods = [r for r in rows if r.role is not None]
     if len(lex) > max_entries or len(mods) > max_entries:
         return None
     lex_map = {r.token: float(r.valence) for r in lex if r.token is not None and r.valence is not None}
-    mod_map = {r.token: r.role for r in mods if r.token is not None and r.role is not None}
+    mod_map = {r.token: r.role for r in mods if r.token is not None}
     return Lookups(valence=_map_literal(lex_map, "double"), role=_map_literal(mod_map, "string"))
 
 

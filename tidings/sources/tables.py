@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.schemas import LEXICON_DDL, MODIFIERS_DDL, RESPONSE_DDL, SNAPSHOT_DDL
+
+# Declared schemas of the input tables: readers skip schema inference and
+# fail early when a table does not have the promised columns.
+TABLE_DDL = {
+    "headline_snapshots": SNAPSHOT_DDL,
+    "api_responses": RESPONSE_DDL,
+    "lexicon": LEXICON_DDL,
+    "modifiers": MODIFIERS_DDL,
+    "stop_words": "word STRING, in_report BOOLEAN, in_cloud BOOLEAN",
+    "search_topics": "topic STRING, language STRING, page_size INT, sort_by STRING",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -12,7 +25,9 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one named Parquet table; filters and projections push into the scan."""
-    return spark.read.parquet(table_path(folder, name))
+    ddl = TABLE_DDL.get(name)
+    reader = spark.read.schema(ddl) if ddl else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def read_headline_snapshots(spark: SparkSession, folder: str) -> DataFrame:
