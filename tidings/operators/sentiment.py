@@ -46,10 +46,17 @@ SCORES_DDL = "neg DOUBLE, neu DOUBLE, pos DOUBLE, compound DOUBLE"
 
 @dataclass(frozen=True)
 class Lookups:
-    """Lexicon and modifier lists as map literals for in-row lookups."""
+    """Lexicon and modifier lists as map literals for in-row lookups.
+
+    ``valence_keys`` and ``role_keys`` hold the same tokens as literal lists:
+    a membership test against them is a hash-set probe, so the (linear) map
+    lookup runs only for the few tokens that are in a list.
+    """
 
     valence: Column
     role: Column
+    valence_keys: tuple = ()
+    role_keys: tuple = ()
 
 
 def load_lookups(lexicon: DataFrame, modifiers: DataFrame,
@@ -72,7 +79,10 @@ def load_lookups(lexicon: DataFrame, modifiers: DataFrame,
         return None
     lex_map = {r.token: float(r.valence) for r in lex if r.token is not None and r.valence is not None}
     mod_map = {r.token: r.role for r in mods if r.token is not None}
-    return Lookups(valence=_map_literal(lex_map, "double"), role=_map_literal(mod_map, "string"))
+    return Lookups(
+        valence=_map_literal(lex_map, "double"), role=_map_literal(mod_map, "string"),
+        valence_keys=tuple(F.lit(k) for k in sorted(lex_map)), role_keys=tuple(F.lit(k) for k in sorted(mod_map)),
+    )
 
 
 _SEP = "\u0000"
@@ -101,15 +111,20 @@ def sentiment_words(text: Column) -> Column:
     return F.transform(split_whitespace(text), strip)
 
 
+def _lookup(m: Column, keys: tuple, key: Column) -> Column:
+    if not keys:
+        return F.try_element_at(m, key)
+    return F.when(key.isin(*keys), F.try_element_at(m, key))
+
+
 def _token_structs(text: Column, lookups: Lookups) -> Column:
     def tok(w: Column) -> Column:
-        lw = F.lower(w)
-        return F.struct(
+        return _let(F.lower(w), lambda lw: F.struct(
             w.alias("w"), lw.alias("lw"),
-            F.try_element_at(lookups.valence, lw).alias("val"),
-            F.try_element_at(lookups.role, lw).alias("role"),
+            _lookup(lookups.valence, lookups.valence_keys, lw).alias("val"),
+            _lookup(lookups.role, lookups.role_keys, lw).alias("role"),
             is_upper(w).alias("up"),
-        )
+        ))
 
     return F.transform(sentiment_words(text), tok)
 
@@ -321,7 +336,7 @@ def lexicon_coverage(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame
             "topic",
             F.coalesce(F.size(toks), F.lit(0)).alias("_tokens"),
             F.coalesce(
-                F.size(F.filter(toks, lambda w: F.try_element_at(lookups.valence, F.lower(w)).isNotNull())),
+                F.size(F.filter(toks, lambda w: _lookup(lookups.valence, lookups.valence_keys, F.lower(w)).isNotNull())),
                 F.lit(0),
             ).alias("_rated"),
         )
