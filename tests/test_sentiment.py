@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidings.operators import sentiment
-from tests.sentiment_reference import score as reference_score
+from tests.plain_scorer import score as plain_score
 
 # Invented lexicon and modifiers for hand-worked cases.
 LEXICON = [("good", 2.0), ("great", 3.0), ("win", 2.5), ("bad", -2.5), ("crisis", -3.0)]
@@ -48,11 +48,11 @@ def test_hand_worked_cases(spark, tables, joined):
         assert got[text] == pytest.approx(expected, abs=1e-9), text
 
 
-def test_reference_rules_agree_with_hand_cases():
+def test_plain_rules_agree_with_hand_cases():
     lex = dict(LEXICON)
     roles = dict(MODIFIERS)
     for text, expected in CASES:
-        assert reference_score(text, lex, roles) == pytest.approx(expected, abs=1e-9), text
+        assert plain_score(text, lex, roles) == pytest.approx(expected, abs=1e-9), text
 
 
 def test_labels_at_boundaries(spark):
@@ -81,7 +81,7 @@ def test_scores_equal_plain_python_on_real_titles(spark, request, which):
     roles = {r.token: r.role for r in mods.collect()}
     mismatches = []
     for r in rows:
-        exp = reference_score(r.title, lex_d, roles)
+        exp = plain_score(r.title, lex_d, roles)
         got = (r.neg, r.neu, r.pos, r.compound)
         if got != pytest.approx(exp, abs=1e-9):
             mismatches.append((r.title, got, exp))

@@ -24,6 +24,7 @@ CASES = [
     (S.keyword_sentiment, S.KEYWORD_SENTIMENT_SQL, False),
     (S.lexicon_coverage, S.LEXICON_COVERAGE_SQL, False),
     (S.negative_headline_words, S.NEGATIVE_HEADLINE_WORDS_SQL, True),
+    (S.topic_sentiment_trend, S.TOPIC_SENTIMENT_TREND_SQL, False),
     (T.top_words, T.TOP_WORDS_SQL, True),
     (T.topic_top_words, T.TOPIC_TOP_WORDS_SQL, False),
     (T.weekly_word_counts, T.WEEKLY_WORD_COUNTS_SQL, False),

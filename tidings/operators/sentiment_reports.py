@@ -203,3 +203,35 @@ def keyword_sentiment(scored: DataFrame, keyword: str = "crisis") -> DataFrame:
     return hits.groupBy("topic").agg(
         F.count(F.lit(1)).alias("articles"), mean_compound().alias("avg_compound"), *label_counts()
     )
+
+
+def topic_sentiment_trend(scored: DataFrame, flat_per_day: float = 0.0001) -> DataFrame:
+    """Per topic, the least-squares slope of its daily mean compound over time.
+
+    ``slope_per_day`` is in compound units per day; ``direction`` is 'more
+    positive' or 'more negative' when the slope's size exceeds
+    ``flat_per_day``, otherwise 'flat' (also with fewer than two dates).
+    Rows are first reduced to one per (topic, date); the regression then runs
+    over those daily points.
+    """
+    daily = (
+        _topics(scored).groupBy("topic", "date")
+        .agg(mean_compound().alias("m"))
+        .withColumn("day", F.unix_date("date").cast("double"))
+    )
+    per = daily.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.regr_slope("m", "day").alias("slope_per_day"),
+    )
+    slope = F.col("slope_per_day")
+    direction = (
+        F.when(slope.isNull(), F.lit("flat"))
+        .when(slope > F.lit(flat_per_day), F.lit("more positive"))
+        .when(slope < F.lit(-flat_per_day), F.lit("more negative"))
+        .otherwise(F.lit("flat"))
+    )
+    return per.withColumn("direction", direction).select(
+        "topic", "days", "first_date", "last_date", "slope_per_day", "direction"
+    )

@@ -263,3 +263,19 @@ NEGATIVE_HEADLINE_WORDS_SQL = f"""WITH {SCORED_CTES}, negative AS (SELECT * FROM
 {report_word_ctes(src="negative")}
 SELECT word, count(*) AS frequency FROM report_words GROUP BY word
 ORDER BY frequency DESC, word LIMIT 30"""
+
+
+def topic_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Is each topic's news getting more positive or negative: slope of its daily mean compound."""
+    return tone.topic_sentiment_trend(scored_table(spark, folder))
+
+
+TOPIC_SENTIMENT_TREND_SQL = f"""WITH {SCORED_CTES},
+d AS (SELECT topic, date, {AVG} AS m, CAST(date - DATE '1970-01-01' AS DOUBLE) AS day
+      FROM scored WHERE topic IS NOT NULL GROUP BY topic, date),
+p AS (SELECT topic, count(*) AS days, min(date) AS first_date, max(date) AS last_date,
+             regr_slope(m, day) AS slope_per_day FROM d GROUP BY topic)
+SELECT *, CASE WHEN slope_per_day IS NULL THEN 'flat'
+               WHEN slope_per_day > 0.0001 THEN 'more positive'
+               WHEN slope_per_day < -0.0001 THEN 'more negative' ELSE 'flat' END AS direction
+FROM p"""
