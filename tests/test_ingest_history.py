@@ -106,3 +106,29 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert back.description is None
     assert back.content == "x\r\ny" and back.author == "  pad  "
     assert back.publishedAt == dt.datetime(2024, 1, 15, 10, 30, 0, 123456)
+
+
+def test_article_store_compaction_and_replay(spark, sf001):
+    snaps = history.snapshot_clean_table(spark, sf001)
+    stamps = sorted(r.snapshot for r in snaps.select("snapshot").distinct().collect())
+    expected = article_store.read_store(spark, _store_of(spark, snaps))
+    store = new_work_dir(spark, "store-c")
+    article_store.merge_snapshots(snaps.filter(F.col("snapshot") == stamps[0]), store)
+    assert article_store.compact(spark, store) == 0
+    assert article_store.compact(spark, store) == 0  # nothing new: no new version
+    rest = snaps.filter(F.col("snapshot") != stamps[0])
+    article_store.merge_snapshots(rest, store, merge_no=1)
+    article_store.merge_snapshots(rest, store, merge_no=1)  # the same merge replayed
+    keys = ["url", "topic", "first_snapshot", "last_snapshot", "times_seen"]
+    got = article_store.read_store(spark, store)
+    assert got.select(keys).exceptAll(expected.select(keys)).count() == 0
+    assert got.count() == expected.count()
+    assert article_store.compact(spark, store) == 1
+    again = article_store.read_store(spark, store)
+    assert again.select(keys).exceptAll(expected.select(keys)).count() == 0
+
+
+def _store_of(spark, snaps):
+    store = new_work_dir(spark, "store-ref")
+    article_store.merge_snapshots(snaps, store)
+    return store

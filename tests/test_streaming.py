@@ -99,3 +99,14 @@ def test_article_upsert_equals_batch_store(spark, sf001, landed):
     expected = history.upsert_article_store(spark, sf001)
     keys = ["url", "topic", "first_snapshot", "last_snapshot", "times_seen"]
     _same(got.select(keys), expected.select(keys))
+
+
+def test_article_upsert_with_compaction_every_batch(spark, sf001, landed):
+    store = new_work_dir(spark, "stream-store-compact")
+    q = jobs.start_article_upsert(jobs.stream_snapshots(spark, landed, 1), store, f"{store}/_checkpoint",
+                                  compact_every=1)
+    q.awaitTermination()
+    got = article_store.read_store(spark, store)
+    expected = history.upsert_article_store(spark, sf001)
+    keys = ["url", "topic", "first_snapshot", "last_snapshot", "times_seen"]
+    _same(got.select(keys), expected.select(keys))

@@ -1,18 +1,26 @@
 """A mergeable store of current articles, one row per (url, topic).
 
-Layout under the store folder:
-
-- ``articles/bucket=<k>/``: the store rows, hash-partitioned by (url,
-  topic) into ``buckets`` partitions. A merge rewrites only the buckets it
-  touches, each as a whole, by dynamic partition overwrite.
-- ``merged/``: the ledger of merged snapshots, one row per snapshot with the
-  merge number that took it.
-
-Every store row carries the merge number that last rewrote its bucket. A
-merge first drops snapshots already in the ledger (so merging a snapshot
-again changes nothing), then skips buckets that already carry its own merge
-number (so a merge replayed after a failure between the store write and
-the ledger write does not count twice), and writes the ledger last.
+Log-structured layout under the store folder:
+
+- ``deltas/merge=<n>/``: for merge ``n``, one summary row per (url, topic)
+  over the snapshots that merge added (latest article, first and last
+  snapshot, snapshots seen). A merge writes only its own delta, so its cost
+  follows the size of the batch, not of the store.
+- ``merged/merge=<n>/``: the ledger, one row per snapshot with the merge that
+  took it. Snapshots already in the ledger are left out of later merges, so
+  merging a snapshot again changes nothing.
+- ``base/upto=<n>/``: optional compacted versions; ``compact`` folds the
+  newest base and all later deltas into a new version.
+
+Reading folds the newest base and the deltas after it with one grouped
+aggregation: every snapshot lives in exactly one delta, so first and last
+snapshots are the least and greatest, counts add up, and the article
+columns come from the row with the greatest last snapshot.
+
+A merge writes its delta, then its ledger entries. If it stops in between,
+running the same merge number again (a replayed streaming batch, or the
+next batch run, which takes the ledger's greatest number plus one) rewrites
+the same delta, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -20,26 +28,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.operators.history import STORE_COLUMNS, merge_summaries, summarize_articles
+from tidings.operators.history import ARTICLE_COLUMNS, STORE_COLUMNS, summarize_articles
 
-DEFAULT_BUCKETS = 64
 
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("url"), F.coalesce(F.col("topic"), F.lit("\u0000null"))), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        spark.read.parquet(path).schema
-        return True
+        return spark.read.parquet(path)
     except Exception:
-        return False
+        return None
 
 
 def ledger(spark: SparkSession, store: str) -> DataFrame | None:
-    path = f"{store}/merged"
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return _read(spark, f"{store}/merged")
 
 
 def next_merge_number(spark: SparkSession, store: str) -> int:
@@ -50,13 +50,51 @@ def next_merge_number(spark: SparkSession, store: str) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The current store rows, in the store's column order."""
-    return spark.read.parquet(f"{store}/articles").select(*STORE_COLUMNS)
+def _fold(rows: DataFrame) -> DataFrame:
+    """Fold summary rows over disjoint snapshot sets into one row per (url, topic)."""
+    art = F.struct(*[F.col(c) for c in ARTICLE_COLUMNS])
+    folded = rows.groupBy("url", "topic").agg(
+        F.max_by(art, "last_snapshot").alias("a"),
+        F.min("first_snapshot").alias("first_snapshot"),
+        F.max("last_snapshot").alias("last_snapshot"),
+        F.sum("times_seen").cast("bigint").alias("times_seen"),
+    )
+    return folded.select(
+        "url", "topic", *[F.col(f"a.{c}").alias(c) for c in ARTICLE_COLUMNS],
+        "first_snapshot", "last_snapshot", "times_seen",
+    )
+
+
+def _parts(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]:
+    """Newest base (or None) and the merge number it covers (-1 without a base)."""
+    base = _read(spark, f"{store}/base")
+    if base is None:
+        return None, -1
+    upto = base.agg(F.max("upto")).collect()[0][0]
+    return base.filter(F.col("upto") == F.lit(upto)).select(*STORE_COLUMNS), int(upto)
 
 
-def merge_snapshots(snap_clean: DataFrame, store: str, merge_no: int | None = None,
-                    buckets: int = DEFAULT_BUCKETS) -> int:
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The current store rows, in the store's column order."""
+    base, upto = _parts(spark, store)
+    deltas = _read(spark, f"{store}/deltas")
+    pieces = [base] if base is not None else []
+    if deltas is not None:
+        pieces.append(deltas.filter(F.col("merge") > F.lit(upto)).select(*STORE_COLUMNS))
+    if not pieces:
+        from tidings.schemas import CLEAN_DDL
+
+        ddl = CLEAN_DDL.replace("url STRING, ", "").replace("topic STRING, ", "")
+        empty = spark.createDataFrame([], f"url STRING, topic STRING, {ddl}, first_snapshot STRING, "
+                                          "last_snapshot STRING, times_seen BIGINT")
+        return empty.select(*STORE_COLUMNS)
+    rows = pieces[0]
+    for p in pieces[1:]:
+        rows = rows.unionByName(p)
+    return _fold(rows)
+
+
+def merge_snapshots(snap_clean: DataFrame, store: str, merge_no: int | None = None) -> int:
     """Merge snapshot-cleaned rows into the store; returns how many snapshots were new.
 
     ``merge_no`` identifies the merge (a streaming batch id); by default the
@@ -68,31 +106,27 @@ def merge_snapshots(snap_clean: DataFrame, store: str, merge_no: int | None = No
     led = ledger(spark, store)
     rows = snap_clean
     if led is not None:
-        rows = rows.join(led.select("snapshot"), "snapshot", "left_anti")
+        # Pruning this merge's own ledger partition lets a replay rewrite it.
+        earlier = led.filter(F.col("merge") != F.lit(merge_no)).select("snapshot")
+        rows = rows.join(earlier, "snapshot", "left_anti")
     new_snaps = rows.select("snapshot").distinct()
     if new_snaps.isEmpty():
         return 0
-    summary = summarize_articles(rows).withColumn("bucket", _bucket(buckets))
-    touched = sorted(r.bucket for r in summary.select("bucket").distinct().collect())
-    articles = f"{store}/articles"
-    if _exists(spark, articles):
-        old = spark.read.parquet(articles).filter(F.col("bucket").isin(touched))
-        done = {r.bucket for r in old.filter(F.col("merge_no") >= merge_no).select("bucket").distinct().collect()}
-        todo = [b for b in touched if b not in done]
-        old = old.filter(F.col("bucket").isin(todo)).select(*STORE_COLUMNS)
-    else:
-        todo = touched
-        old = spark.createDataFrame([], summary.drop("bucket").schema)
-    if todo:
-        fresh = summary.filter(F.col("bucket").isin(todo)).select(*STORE_COLUMNS)
-        merged = merge_summaries(old, fresh).withColumn("bucket", _bucket(buckets))
-        merged = merged.withColumn("merge_no", F.lit(merge_no))
-        staging = f"{store}/_staging/merge={merge_no}"
-        merged.write.mode("overwrite").parquet(staging)
-        (
-            spark.read.parquet(staging).repartition("bucket").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(articles)
-        )
-    entries = new_snaps.withColumn("merge_no", F.lit(merge_no))
-    entries.write.mode("overwrite").parquet(f"{store}/merged/merge={merge_no}")
+    summarize_articles(rows).write.mode("overwrite").parquet(f"{store}/deltas/merge={merge_no}")
+    new_snaps.withColumn("merge_no", F.lit(merge_no)).write.mode("overwrite").parquet(
+        f"{store}/merged/merge={merge_no}")
     return spark.read.parquet(f"{store}/merged/merge={merge_no}").count()
+
+
+def compact(spark: SparkSession, store: str) -> int:
+    """Write a new base version holding the whole store; returns the merge number it covers.
+
+    Reads then start from that version. Older bases and deltas stay where
+    they are and are simply no longer read.
+    """
+    top = next_merge_number(spark, store) - 1
+    _, upto = _parts(spark, store)
+    if top < 0 or top == upto:
+        return upto
+    read_store(spark, store).write.mode("overwrite").parquet(f"{store}/base/upto={top}")
+    return top

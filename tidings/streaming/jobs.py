@@ -206,15 +206,18 @@ def stream_topic_daily_sentiment(spark: SparkSession, folder: str, target: str |
 
 
 def start_article_upsert(snapshots: DataFrame, store: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
     """Merge each micro-batch of landed snapshots into the article store.
 
-    The batch id is the merge number, so a batch replayed after a restart is
-    recognised by the store and changes nothing.
+    The batch id is the merge number, so a batch replayed after a restart
+    rewrites its own delta and changes nothing. Every ``compact_every``
+    batches the store is compacted so reads fold a bounded number of deltas.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         article_store.merge_snapshots(cleaning.clean_each_snapshot(batch), store, merge_no=batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            article_store.compact(batch.sparkSession, store)
 
     return _writer(snapshots, checkpoint, trigger).foreachBatch(each).start()
 
