@@ -223,7 +223,7 @@ def topic_sentiment_trend(scored: DataFrame, flat_per_day: float = 0.0001) -> Da
         F.count(F.lit(1)).alias("days"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.regr_slope("m", "day").alias("slope_per_day"),
+        F.when(F.count(F.lit(1)) >= 2, F.regr_slope("m", "day")).alias("slope_per_day"),
     )
     slope = F.col("slope_per_day")
     direction = (

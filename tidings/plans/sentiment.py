@@ -274,7 +274,7 @@ TOPIC_SENTIMENT_TREND_SQL = f"""WITH {SCORED_CTES},
 d AS (SELECT topic, date, {AVG} AS m, CAST(date - DATE '1970-01-01' AS DOUBLE) AS day
       FROM scored WHERE topic IS NOT NULL GROUP BY topic, date),
 p AS (SELECT topic, count(*) AS days, min(date) AS first_date, max(date) AS last_date,
-             regr_slope(m, day) AS slope_per_day FROM d GROUP BY topic)
+             CASE WHEN count(*) >= 2 THEN regr_slope(m, day) END AS slope_per_day FROM d GROUP BY topic)
 SELECT *, CASE WHEN slope_per_day IS NULL THEN 'flat'
                WHEN slope_per_day > 0.0001 THEN 'more positive'
                WHEN slope_per_day < -0.0001 THEN 'more negative' ELSE 'flat' END AS direction
