@@ -38,21 +38,19 @@ def title_revisions(snap_clean: DataFrame) -> DataFrame:
 
 
 def sentiment_label_changes(snap_scored: DataFrame) -> DataFrame:
-    """Links whose rows carry two or more sentiment labels across runs."""
-    labels = (
-        snap_scored.select("url", "sentiment_label").distinct()
-        .groupBy("url").agg(F.array_sort(F.collect_list("sentiment_label")).alias("labels"))
-        .filter(F.size("labels") >= 2)
-    )
-    versions = (
-        snap_scored.select("url", "title").distinct()
-        .groupBy("url").agg(F.count("title").cast("int").alias("versions"))
-    )
-    snaps = (
-        snap_scored.select("url", "snapshot").distinct()
-        .groupBy("url").agg(F.count(F.lit(1)).cast("int").alias("snapshots"))
+    """Links whose rows carry two or more sentiment labels across runs.
+
+    One pass over the scored rows: a link's labels (at most three) are
+    collected, and its distinct titles and snapshots are counted by Spark's
+    distinct-aggregate rewrite, which aggregates partially per (link, title)
+    and (link, snapshot) before the exchange.
+    """
+    per_url = snap_scored.groupBy("url").agg(
+        F.array_sort(F.collect_set("sentiment_label")).alias("labels"),
+        F.count_distinct("title").cast("int").alias("versions"),
+        F.count_distinct("snapshot").cast("int").alias("snapshots"),
     )
-    return labels.join(versions, "url").join(snaps, "url").select("url", "labels", "versions", "snapshots")
+    return per_url.filter(F.size("labels") >= 2).select("url", "labels", "versions", "snapshots")
 
 
 def publication_lag(snap_clean: DataFrame, late_hours: int = 48, utc_offset_hours: int = 2) -> DataFrame:

@@ -102,19 +102,23 @@ def term_weights(df: DataFrame, stop_words: list[str], n: int = 100) -> DataFram
         .filter(~F.col("w").rlike(ALL_DIGITS) & (F.col("w") != ""))
         .filter(~F.lower("w").isin(*stops) if stops else F.lit(True))
     )
-    spellings = tokens.groupBy("w").agg(F.count(F.lit(1)).alias("n")).withColumn("key", F.lower("w"))
-    keys = spellings.select(F.col("key").alias("singular")).distinct()
-    is_plural = F.col("key").endswith("s") & ~F.col("key").endswith("ss")
-    candidates = spellings.withColumn(
-        "_sing", F.when(is_plural, F.expr("substring(key, 1, length(key) - 1)"))
+    spellings = tokens.groupBy("w").agg(F.count(F.lit(1)).alias("n"))
+    key = F.lower("w")
+    plural = key.endswith("s") & ~key.endswith("ss")
+    # A plural form folds onto its singular; every other form onto itself. A
+    # fold group holds the case variants of one word and of its plural.
+    forms = spellings.select(
+        "w", "n", plural.alias("plural"),
+        F.when(plural, F.expr("substring(lower(w), 1, length(w) - 1)")).otherwise(key).alias("fold"),
     )
-    merged = candidates.join(keys, candidates["_sing"] == keys["singular"], "left")
-    folds = merged.singular.isNotNull()
-    regrouped = merged.select(
-        F.when(folds, F.col("singular")).otherwise(F.col("key")).alias("key"),
-        F.when(folds, F.expr("substring(w, 1, length(w) - 1)")).otherwise(F.col("w")).alias("w"),
-        "n",
-    ).groupBy("key", "w").agg(F.sum("n").alias("n"))
+    singular_seen = F.max(~F.col("plural")).over(Window.partitionBy("fold"))
+    merged = forms.withColumn("_merge", F.col("plural") & singular_seen)
+    spelled = F.when(F.col("_merge"), F.expr("substring(w, 1, length(w) - 1)")).otherwise(F.col("w"))
+    # A fold group without its singular holds only the variants of one plural,
+    # so the fold key names the group either way, and the aggregations below
+    # reuse the window's partitioning on it.
+    regrouped = merged.select(F.col("fold").alias("key"), spelled.alias("w"), "n").groupBy("key", "w").agg(
+        F.sum("n").alias("n"))
     groups = regrouped.groupBy("key").agg(
         F.sum("n").cast("bigint").alias("frequency"),
         F.min_by("w", F.struct(-F.col("n"), F.col("w"))).alias("term"),
