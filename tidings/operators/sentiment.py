@@ -105,8 +105,7 @@ def sentiment_words(text: Column) -> Column:
     punct = F.lit(ASCII_PUNCTUATION)
 
     def strip(t: Column) -> Column:
-        s = F.btrim(t, punct)
-        return F.when(F.length(s) <= 2, t).otherwise(s)
+        return _let(F.btrim(t, punct), lambda s: F.when(F.length(s) <= 2, t).otherwise(s))
 
     return F.transform(split_whitespace(text), strip)
 
@@ -123,7 +122,7 @@ def _token_structs(text: Column, lookups: Lookups) -> Column:
             w.alias("w"), lw.alias("lw"),
             _lookup(lookups.valence, lookups.valence_keys, lw).alias("val"),
             _lookup(lookups.role, lookups.role_keys, lw).alias("role"),
-            is_upper(w).alias("up"),
+            ((w == F.upper(w)) & (w != lw)).alias("up"),
         ))
 
     return F.transform(sentiment_words(text), tok)
