@@ -153,3 +153,14 @@ def test_classifiers_beat_majority_class(spark, sf01):
         correct = sum(r.correct for r in m)
         majority = max(r.held_out for r in m)
         assert held > 0 and correct / held > majority / held, (job.__name__, correct, held, majority)
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    from tidings.operators.stories import link_components
+
+    # Made-up chain of 64 links, each sharing a key with the next.
+    n = 64
+    rows = [(f"u{i:03d}", f"k{i}") for i in range(n)] + [(f"u{i + 1:03d}", f"k{i}") for i in range(n - 1)]
+    edges = spark.createDataFrame(rows, "url string, key string")
+    got = {r.url: r.story_id for r in link_components(edges, max_rounds=20).collect()}
+    assert set(got.values()) == {"u000"} and len(got) == n

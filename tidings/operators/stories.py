@@ -6,8 +6,9 @@ labelled with itself, each headline takes the least label of its links,
 each link the least label of its headlines, until nothing changes. Each
 round is two grouped aggregations and two equi-joins, and its result is
 checkpointed to the shared folder so lineage stays short and a lost
-executor costs one round at most. Rounds grow with the longest chain of
-linked headlines, not with the data.
+executor costs one round at most. Each round also replaces a link's label
+by its label's label (pointer jumping), so long chains of linked headlines
+take about logarithmically many rounds.
 """
 
 from __future__ import annotations
@@ -32,18 +33,34 @@ def story_key(title, source_name):
     return F.when(has, t.substr(F.lit(1), F.length(t) - F.length(suffix))).otherwise(t)
 
 
-def link_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """``url, story_id`` for links joined through shared keys (columns url, key)."""
+def link_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``url, story_id`` for links joined through shared keys (columns url, key).
+
+    Runs until no label changes; labels only ever decrease, so this ends.
+    With ``max_rounds`` set, failing to converge in time raises instead of
+    returning partly merged groups.
+    """
     edges = cut_lineage(edges.select("url", "key").distinct())
     labels = cut_lineage(edges.select("url").distinct().withColumn("label", F.col("url")))
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"story groups did not converge in {max_rounds} rounds")
+        rounds += 1
         per_key = edges.join(labels, "url").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = edges.join(per_key, "key").groupBy("url").agg(F.min("klabel").alias("new_label"))
         updated = labels.join(proposed, "url", "left").select(
             "url", F.least("label", F.coalesce("new_label", "label")).alias("label"),
             (F.coalesce(F.col("new_label") < F.col("label"), F.lit(False))).alias("_changed"),
         )
-        updated = cut_lineage(updated)
+        # Pointer jumping: a label is itself a link of the same group, so taking
+        # the label's own label stays inside the group and halves long chains.
+        hop = updated.select(F.col("url").alias("_via"), F.col("label").alias("_hop"))
+        jumped = updated.join(hop, updated["label"] == hop["_via"], "left").select(
+            "url", F.least("label", F.coalesce("_hop", "label")).alias("label"),
+            (F.col("_changed") | F.coalesce(F.col("_hop") < F.col("label"), F.lit(False))).alias("_changed"),
+        )
+        updated = cut_lineage(jumped)
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
