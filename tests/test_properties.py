@@ -64,3 +64,20 @@ def test_results_do_not_depend_on_partitioning(spark, data, parts):
     a = reports.title_length_stats(one).collect()
     b = reports.title_length_stats(many).collect()
     assert a == b
+
+
+@CHECK
+@given(st.lists(row, min_size=1, max_size=40), st.integers(min_value=1, max_value=5))
+def test_scoring_keeps_rows_and_terms_ignore_partitioning(spark, data, parts):
+    from tidings.operators import sentiment, terms
+
+    # Made-up lexicon and modifiers.
+    lex = spark.createDataFrame([("good", 2.0), ("win", 2.5), ("bad", -2.5), ("crisis", -3.0)], "token string, valence double")
+    mods = spark.createDataFrame([("very", "booster"), ("not", "negator")], "token string, role string")
+    raw = spark.createDataFrame(data, DDL)
+    clean = cleaning.clean_headlines(raw)
+    scored = sentiment.score_headlines(clean, lex, mods)
+    assert scored.count() == clean.count()
+    one = terms.term_weights(clean.coalesce(1), ["the"]).collect()
+    many = terms.term_weights(clean.repartition(parts), ["the"]).collect()
+    assert one == many
