@@ -132,3 +132,19 @@ def _store_of(spark, snaps):
     store = new_work_dir(spark, "store-ref")
     article_store.merge_snapshots(snaps, store)
     return store
+
+
+def test_clean_latest_snapshot_fails_without_rows(spark, tmp_path):
+    from tidings.schemas import SNAPSHOT_DDL
+
+    folder = str(tmp_path)
+    spark.createDataFrame([], SNAPSHOT_DDL).write.parquet(f"{folder}/headline_snapshots.parquet")
+    with pytest.raises(FileNotFoundError):
+        history.clean_latest_snapshot(spark, folder)
+
+
+def test_export_replaces_an_existing_export(spark, sf001):
+    target = new_work_dir(spark, "csv-twice")
+    first = exports.export_clean_csv(spark, sf001, target).count()
+    second = exports.export_clean_csv(spark, sf001, target).count()
+    assert first == second > 0
