@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tidings.llm.html_text import extract_main_text
 from tidings.llm.mixing import allocate
+from tidings.llm.ngram_join import near_duplicates
+from tidings.llm.pieces import decode, default_model, encode, load_vocabulary
 from tidings.llm.quality import fit_quality, score_quality
 from tidings.llm.secrets import find_secrets, fit_random_strings, written
 from tidings.llm.syncmers import compare_with_edits
@@ -85,3 +87,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches by inner product of every hundredth vector among all others."""
     vectors = whole_numbers(read_table(spark, folder, "embeddings"))
     return top_k(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word runs."""
+    return near_duplicates(read_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as SentencePiece ids, and the text that they decode to."""
+    vocabulary = load_vocabulary(default_model())
+    encoded = encode(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    found = encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids")
+    return decode(found, vocabulary)

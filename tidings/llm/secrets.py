@@ -9,6 +9,8 @@ Everything is built from SQL functions.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +29,12 @@ SPAN = "array<struct<start: int, kind: int, end: int>>"
 FIRST_CODE, CODES = 43, 80
 
 
-def _spans(text: Column, pattern: str, kind: int, keep=None) -> Column:
+def _spans(text: Column, pattern: str, kind: int, keep=None, needs: tuple[str, ...] = ()) -> Column:
     """Leftmost non-overlapping matches as (start, kind, end), counted in code points.
 
     Splitting by the pattern gives what lies between the matches, so their places
-    are sums of lengths.
+    are sums of lengths. Texts without any of the characters ``needs`` cannot match,
+    which is cheaper to see.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
@@ -45,12 +48,13 @@ def _spans(text: Column, pattern: str, kind: int, keep=None) -> Column:
 
     none = F.array().cast(SPAN)
     every = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done["found"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), every).otherwise(none)
+    possible = reduce(or_, [F.contains(text, F.lit(part)) for part in needs]) if needs else F.lit(True)
+    return F.when(possible & F.regexp_like(text, F.lit(pattern)), every).otherwise(none)
 
 
 def _base_spans(text: Column) -> Column:
     long_value = lambda match: F.length(F.regexp_extract(match, ASSIGN, 1)) >= LEAST_VALUE
-    return F.concat(_spans(text, ASSIGN, 0, long_value), _spans(text, ACCESS, 1), _spans(text, HEX, 2))
+    return F.concat(_spans(text, ASSIGN, 0, long_value, (":", "=")), _spans(text, ACCESS, 1, None, ("AKIA",)), _spans(text, HEX, 2))
 
 
 def _pair_code(text: Column, at: Column) -> Column:
