@@ -198,29 +198,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     listed = sets.select("node", F.explode("prefix").alias("token"))
     common = listed.groupBy("token").agg(F.count("*").alias("uses")).filter("uses > 1")
     shared = join_spread(listed, common.withColumn("often", F.col("uses")), "token", "uses")
-    centrality = F.sum(F.log("often")) / F.max("n")
     shared = stored(shared, "ngram-lists")
-    nodes = shared.join(sets.select("node", "n", "least", "doc_id"), "node").groupBy("node", "n", "least", "doc_id").agg(centrality.alias("weight"))
-    nodes = stored(nodes, "ngram-nodes")
+    # N-grams of a prefix that no other set has bound how much a set can share at all.
+    nodes = shared.groupBy("node").agg(F.sum(F.log("often")).alias("often"), F.count("*").alias("found")).join(sets, "node")
+    nodes = nodes.select("node", "doc_id", "n", "least", (F.col("often") / F.col("n")).alias("weight"), (F.col("n") - F.size("prefix") + F.col("found")).alias("most"))
+    nodes = stored(nodes.filter(F.col("most") * 100 >= F.col("n") * percent), "ngram-nodes")
 
     own = docs.select("doc_id", "text").join(nodes.select("doc_id", "node"), "doc_id")
     texts = stored(with_matching_set(own, words), "ngram-texts")
 
-    weighted = shared.join(nodes.select("node", "n", "least", "weight"), "node")
+    weighted = stored(shared.drop("often").join(nodes.drop("doc_id"), "node"), "ngram-lists")
     centres = weighted.groupBy("token").agg(F.max(F.struct("weight", "node")).alias("top"), F.count("*").alias("uses")).select("token", F.col("top.node").alias("b"), "uses")
-    stars = join_spread(shared.select("token", F.col("node").alias("a")), centres, "token", "uses").filter("a <> b")
+    stars = join_spread(weighted.select("token", F.col("node").alias("a")), centres, "token", "uses").filter("a <> b")
     best = stars.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     links = stored(compare(best, texts, words, percent), "ngram-links")
     roots = components(links)
 
     # What is still apart: per token, rows outside its largest component meet all others.
-    placed = weighted.select("token", "node", "n", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = weighted.drop("weight").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     placed = stored(placed, "ngram-placed")
     parts = placed.groupBy("token", "root").agg(F.count("*").alias("rows")).groupBy("token").agg(F.max_by("root", F.struct("rows", "root")).alias("main"), F.count("*").alias("roots"), F.sum("rows").alias("rows")).filter("roots > 1")
     split = join_spread(placed, parts.select("token", "main", "rows"), "token", "rows")
-    minor = split.filter("root <> main").select("token", *(F.col(x).alias(f"{x}_a") for x in ("node", "n", "least", "root")))
+    minor = split.filter("root <> main").select("token", *(F.col(x).alias(f"{x}_a") for x in ("node", "n", "least", "most", "root")))
     apart = split.join(minor, "token").filter("root <> root_a AND (root = main OR node > node_a)")
-    apart = apart.filter((F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * percent))
+    most = F.least("most", "most_a")
+    apart = apart.filter(most * 100 >= (F.col("n") + F.col("n_a") - most) * percent)
     pairs = apart.select(F.greatest("node", "node_a").alias("a"), F.least("node", "node_a").alias("b"), F.least("least", "least_a").alias("least"))
     pairs = stored(pairs.groupBy("a", "b", "least").agg(F.count("*").alias("n")).filter("n >= least").select("a", "b"), "ngram-pairs")
     roots = components(links.unionByName(compare(pairs, texts, words, percent)))
