@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 SEGMENTS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-KEPT_SEGMENTS = 400_000
+KEPT_SEGMENTS = 1_000_000
+# Text that models with any normalisation but the marking of spaces would change.
+PROBE = "  ﬁ ①Ａ　e\u0301\t½ \n x  "
 NEVER = np.iinfo(np.int64).max
 
 
@@ -60,6 +62,11 @@ class Vocabulary:
         spelled[np.arange(spelled.shape[1]) < lengths[:, None]] = np.frombuffer("".join(names).encode("utf-32-le"), np.uint32)
         return spelled, lengths, np.array([self.pieces[name] for name in names])
 
+    @cached_property
+    def only_marks(self) -> bool:
+        """Whether the model prepares texts only by marking spaces and the start."""
+        return self.processor.normalize(PROBE) == marked(PROBE)
+
     @cached_property
     def byte_ids(self) -> list[int]:
         return [self.processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -74,6 +81,10 @@ class Vocabulary:
         return out
 
 
+def marked(text: str) -> str:
+    return MARK + text.replace(" ", MARK) if text else ""
+
+
 def default_model() -> str:
     """The model of the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -231,7 +242,8 @@ def _walk_back(words: Vocabulary, text: str, begins: np.ndarray, ends: np.ndarra
 
 def encode_texts(words: Vocabulary, texts: list[str]) -> list[np.ndarray]:
     """Ids of whole texts; new segments are indexed together, known ones looked up."""
-    split = [SEGMENTS.findall(x) for x in words.processor.normalize(texts)] if texts else []
+    prepared = map(marked, texts) if words.only_marks else words.processor.normalize(texts) if texts else []
+    split = [SEGMENTS.findall(x) for x in prepared]
     if len(words.known) > KEPT_SEGMENTS:
         words.known.clear()
     new = list(dict.fromkeys(x for own in split for x in own if x not in words.known))

@@ -67,8 +67,8 @@ def fit_random_strings(docs: DataFrame, texts: int = 4000) -> list[float]:
 
     The labelled samples come from at most ``texts`` documents, chosen by a hash of
     their id: values that the patterns find are secrets, other words of eight or
-    more key characters are ordinary. Every pair counts half a time more than seen,
-    so an empty sample gives 0 for all.
+    more key characters are ordinary. Without
+    any sample all ratios are 0.
     """
     sample = spread_sample(docs.select("doc_id", F.length("text").alias("n")).filter("n > 0").select("doc_id").distinct(), "doc_id", texts)
     text = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text")
@@ -83,12 +83,22 @@ def fit_random_strings(docs: DataFrame, texts: int = 4000) -> list[float]:
     counts = {0: {}, 1: {}}
     for row in pairs.groupBy("secret", "pair").count().collect():
         counts[row["secret"]][row["pair"]] = row["count"]
-    ratios = []
-    for first in range(CODES):
-        codes = range(first * CODES, (first + 1) * CODES)
-        totals = [sum(counts[k].get(c, 0) for c in codes) + CODES / 2 for k in (0, 1)]
-        ratios += [math.log((counts[1].get(c, 0) + 0.5) / totals[1]) - math.log((counts[0].get(c, 0) + 0.5) / totals[0]) for c in codes]
-    return ratios
+    secret, ordinary = (_transitions(counts[k]) for k in (1, 0))
+    return [math.log(a) - math.log(b) for a, b in zip(secret, ordinary)]
+
+
+def _transitions(counts: dict[int, int], weight: float = 5.0) -> list[float]:
+    """How likely each character follows each other one; rare ones lean on single-character shares.
+
+    Pairs seen once do not count: they may come from a secret among ordinary words.
+    """
+    single, rows = [0.05] * CODES, [0] * CODES
+    counts = {pair: n - 1 for pair, n in counts.items()}
+    for pair, n in counts.items():
+        rows[pair // CODES] += n
+        single[pair % CODES] += n
+    total = sum(single)
+    return [(counts.get(first * CODES + second, 0) + weight * single[second] / total) / (rows[first] + weight) for first in range(CODES) for second in range(CODES)]
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], margin: float = 0.5) -> DataFrame:
