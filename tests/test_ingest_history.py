@@ -148,3 +148,28 @@ def test_export_replaces_an_existing_export(spark, sf001):
     first = exports.export_clean_csv(spark, sf001, target).count()
     second = exports.export_clean_csv(spark, sf001, target).count()
     assert first == second > 0
+
+
+def test_failed_responses_return_no_row_at_all(spark, sf001):
+    from tidings.operators.ingest import FailedResponse, validate_responses
+
+    rows = spark.createDataFrame([("ok", None), (None, None), ("error", "quota used up")], "status string, message string")
+    with pytest.raises(FailedResponse, match="quota used up"):
+        validate_responses(rows)
+
+
+def test_unreadable_store_is_not_taken_for_a_new_one(spark, tmp_path):
+    from tidings.sources.tables import read_if_present
+
+    assert read_if_present(spark, str(tmp_path / "none")) is None
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table" / "part-0.parquet").write_text("not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_if_present(spark, str(tmp_path / "table"))
+
+
+def test_time_with_a_line_break_does_not_parse(spark):
+    from tidings.functions.timestamps import parse_iso_instant
+
+    rows = spark.createDataFrame([("2026-01-02T03:04:05Z",), ("2026-01-02T03:04:05Z\n",)], "t string")
+    assert [row[0] is None for row in rows.select(parse_iso_instant(F.col("t"))).collect()] == [False, True]

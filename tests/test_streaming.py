@@ -110,3 +110,44 @@ def test_article_upsert_with_compaction_every_batch(spark, sf001, landed):
     expected = history.upsert_article_store(spark, sf001)
     keys = ["url", "topic", "first_snapshot", "last_snapshot", "times_seen"]
     _same(got.select(keys), expected.select(keys))
+
+
+@pytest.fixture(scope="module")
+def split_and_late(landed, sf001, tmp_path_factory):
+    """Each snapshot in two files, the oldest snapshot landing last."""
+    import os
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    root = str(tmp_path_factory.mktemp("split"))
+    for t in ("lexicon", "modifiers"):
+        shutil.copy(f"{sf001}/{t}.parquet", f"{root}/{t}.parquet")
+    os.makedirs(f"{root}/headline_snapshots.parquet")
+    source = f"{landed}/headline_snapshots.parquet"
+    names = sorted(os.listdir(source))
+    halves = [(name, part) for part in (0, 1) for name in names[1:]] + [(names[0], 0), (names[0], 1)]
+    for i, (name, part) in enumerate(halves):
+        rows = pq.read_table(f"{source}/{name}")
+        half = rows.num_rows // 2
+        path = f"{root}/headline_snapshots.parquet/part-{i:04d}.parquet"
+        pq.write_table(rows.slice(0, half) if part == 0 else rows.slice(half), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    return root
+
+
+def test_split_and_late_snapshots_lose_no_rows(spark, sf001, split_and_late):
+    _same(jobs.stream_clean_snapshots(spark, split_and_late, max_files_per_trigger=1),
+          history.snapshot_clean_table(spark, sf001))
+    _same(jobs.stream_topic_daily_sentiment(spark, split_and_late, max_files_per_trigger=1),
+          jobs.stream_topic_daily_sentiment(spark, sf001))
+
+
+def test_backfill_then_split_stream_equals_batch_store(spark, sf001, split_and_late):
+    store = new_work_dir(spark, "stream-store-backfill")
+    snaps = history.snapshot_clean_table(spark, sf001)
+    first = snaps.agg(F.min("snapshot")).first()[0]
+    article_store.merge_snapshots(snaps.filter(F.col("snapshot") == first), store)
+    article_store.compact(spark, store)
+    got = jobs.stream_article_upsert(spark, split_and_late, store=store, max_files_per_trigger=1)
+    _same(got, history.upsert_article_store(spark, sf001))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # 'Z' or +HH:MM / -HH:MM offset. Anything else does not parse.
 PUBLISHED_AT_SHAPE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -70,6 +70,6 @@ def stamp_to_instant(stamp: Column, utc_offset_hours: int = 2) -> Column:
         F.substring(stamp, 12, 2), F.lit(":00"), F.lit(zone),
     )
     return F.when(
-        stamp.rlike(r"^[0-9]{8}_[0-9]{4}$"),
+        stamp.rlike(r"^[0-9]{8}_[0-9]{4}\z"),
         F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
     )

@@ -1,26 +1,17 @@
 """A mergeable store of current articles, one row per (url, topic).
 
-Log-structured layout under the store folder:
-
-- ``deltas/merge=<n>/``: for merge ``n``, one summary row per (url, topic)
-  over the snapshots that merge added (latest article, first and last
-  snapshot, snapshots seen). A merge writes only its own delta, so its cost
-  follows the size of the batch, not of the store.
-- ``merged/merge=<n>/``: the ledger, one row per snapshot with the merge that
-  took it. Snapshots already in the ledger are left out of later merges, so
-  merging a snapshot again changes nothing.
-- ``base/upto=<n>/``: optional compacted versions; ``compact`` folds the
-  newest base and all later deltas into a new version.
-
-Reading folds the newest base and the deltas after it with one grouped
-aggregation: every snapshot lives in exactly one delta, so first and last
-snapshots are the least and greatest, counts add up, and the article
-columns come from the row with the greatest last snapshot.
-
-A merge writes its delta, then its ledger entries. If it stops in between,
-running the same merge number again (a replayed streaming batch, or the
-next batch run, which takes the ledger's greatest number plus one) rewrites
-the same delta, so nothing is counted twice.
+Layout under the store folder:
+
+- ``deltas/snapshot=<stamp>/``: one row per (url, topic) of that snapshot. A
+  merge replaces the deltas of the snapshots it holds and no others, so a
+  snapshot merged again, late or after more of its files have landed, counts
+  once and with all its rows.
+- ``merged/merge=<n>/``: which snapshots merge ``n`` wrote.
+- ``base/upto=<n>/``: optional compacted versions over the merges up to ``n``.
+
+Reading folds the newest base with the deltas of later merges in one grouped
+aggregation. If a later merge rewrote a snapshot that the base covers, the base
+is left aside and all deltas are folded.
 """
 
 from __future__ import annotations
@@ -28,18 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.operators.history import ARTICLE_COLUMNS, STORE_COLUMNS, summarize_articles
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+from tidings.operators.history import ARTICLE_COLUMNS, STORE_COLUMNS
+from tidings.schemas import CLEAN_DDL
+from tidings.session import cut_lineage
+from tidings.sources.tables import read_if_present
 
 
 def ledger(spark: SparkSession, store: str) -> DataFrame | None:
-    return _read(spark, f"{store}/merged")
+    return read_if_present(spark, f"{store}/merged")
 
 
 def next_merge_number(spark: SparkSession, store: str) -> int:
@@ -67,7 +54,7 @@ def _fold(rows: DataFrame) -> DataFrame:
 
 def _parts(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]:
     """Newest base (or None) and the merge number it covers (-1 without a base)."""
-    base = _read(spark, f"{store}/base")
+    base = read_if_present(spark, f"{store}/base")
     if base is None:
         return None, -1
     upto = base.agg(F.max("upto")).collect()[0][0]
@@ -77,45 +64,46 @@ def _parts(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]:
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The current store rows, in the store's column order."""
     base, upto = _parts(spark, store)
-    deltas = _read(spark, f"{store}/deltas")
-    pieces = [base] if base is not None else []
-    if deltas is not None:
-        pieces.append(deltas.filter(F.col("merge") > F.lit(upto)).select(*STORE_COLUMNS))
-    if not pieces:
-        from tidings.schemas import CLEAN_DDL
-
+    deltas, led = read_if_present(spark, f"{store}/deltas"), ledger(spark, store)
+    if deltas is None or led is None:
         ddl = CLEAN_DDL.replace("url STRING, ", "").replace("topic STRING, ", "")
         empty = spark.createDataFrame([], f"url STRING, topic STRING, {ddl}, first_snapshot STRING, "
                                           "last_snapshot STRING, times_seen BIGINT")
         return empty.select(*STORE_COLUMNS)
-    rows = pieces[0]
-    for p in pieces[1:]:
-        rows = rows.unionByName(p)
-    return _fold(rows)
+    if base is not None:
+        covered = led.filter(F.col("merge") <= F.lit(upto)).select("snapshot")
+        later = led.filter(F.col("merge") > F.lit(upto)).select("snapshot").distinct()
+        if later.join(covered, "snapshot", "left_semi").isEmpty():
+            rest = deltas.withColumn("snapshot", F.col("snapshot").cast("string")).join(later, "snapshot", "left_semi")
+            return _fold(base.unionByName(rest.select(*STORE_COLUMNS)))
+    return _fold(deltas.select(*STORE_COLUMNS))
 
 
 def merge_snapshots(snap_clean: DataFrame, store: str, merge_no: int | None = None) -> int:
     """Merge snapshot-cleaned rows into the store; returns how many snapshots were new.
 
-    ``merge_no`` identifies the merge (a streaming batch id); by default the
-    next number after the ledger's greatest.
+    The rows must hold each of their snapshots whole. ``merge_no`` numbers the
+    merge in the ledger; by default it is the next number.
     """
     spark = snap_clean.sparkSession
-    if merge_no is None:
-        merge_no = next_merge_number(spark, store)
+    number = next_merge_number(spark, store) if merge_no is None else merge_no
     led = ledger(spark, store)
-    rows = snap_clean
-    if led is not None:
-        # Pruning this merge's own ledger partition lets a replay rewrite it.
-        earlier = led.filter(F.col("merge") != F.lit(merge_no)).select("snapshot")
-        rows = rows.join(earlier, "snapshot", "left_anti")
-    new_snaps = rows.select("snapshot").distinct()
-    if new_snaps.isEmpty():
+    touched = cut_lineage(snap_clean.select("snapshot").distinct())
+    known = touched.limit(0) if led is None else led.filter(F.col("merge") != F.lit(number)).select("snapshot")
+    new = touched.join(known, "snapshot", "left_anti").count()
+    if touched.isEmpty():
         return 0
-    summarize_articles(rows).write.mode("overwrite").parquet(f"{store}/deltas/merge={merge_no}")
-    new_snaps.withColumn("merge_no", F.lit(merge_no)).write.mode("overwrite").parquet(
-        f"{store}/merged/merge={merge_no}")
-    return spark.read.parquet(f"{store}/merged/merge={merge_no}").count()
+    article = F.struct(*[F.col(c) for c in ARTICLE_COLUMNS])
+    rows = snap_clean.groupBy("snapshot", "url", "topic").agg(F.max(article).alias("a")).select(
+        "snapshot", "url", "topic", *[F.col(f"a.{c}").alias(c) for c in ARTICLE_COLUMNS],
+        F.col("snapshot").alias("first_snapshot"), F.col("snapshot").alias("last_snapshot"),
+        F.lit(1).cast("bigint").alias("times_seen"),
+    )
+    # The ledger first: a base that covers these snapshots is out of use from here on.
+    touched.withColumn("merge_no", F.lit(number)).write.mode("overwrite").parquet(f"{store}/merged/merge={number}")
+    rows.hint("rebalance", "snapshot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "snapshot").parquet(f"{store}/deltas")
+    return new
 
 
 def compact(spark: SparkSession, store: str) -> int:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidings.session import cut_lineage
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Adds a 1-based position ``name`` under ``order`` (which must be a total order).
@@ -14,7 +16,8 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     position is its partition's offset (a running sum over one count per
     partition) plus its position inside the partition.
     """
-    ordered = df.orderBy(*order).withColumn("_gr_part", F.spark_partition_id())
+    # Sorted once and kept: a second sort could cut its ranges elsewhere.
+    ordered = cut_lineage(df.orderBy(*order)).withColumn("_gr_part", F.spark_partition_id())
     ordered = ordered.withColumn("_gr_id", F.monotonically_increasing_id())
     sizes = ordered.groupBy("_gr_part").agg(
         F.count(F.lit(1)).alias("_gr_n"), F.min("_gr_id").alias("_gr_first")

@@ -12,7 +12,7 @@ from tidings.operators import sentiment as scoring
 from tidings.plans.sql_parts import clean_ctes, title_score_ctes
 from tidings.schemas import CLEAN_COLUMNS, CLEAN_DDL, RAW_COLUMNS
 from tidings.session import new_work_dir, use_utc
-from tidings.sources.tables import read_headline_snapshots, read_lexicon, read_modifiers
+from tidings.sources.tables import read_headline_snapshots, read_if_present, read_lexicon, read_modifiers
 
 log = logging.getLogger(__name__)
 
@@ -25,13 +25,6 @@ def snapshot_clean_table(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_each_snapshot(read_headline_snapshots(spark, folder))
 
 
-def _done_snapshots(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target).select("snapshot").distinct()
-    except Exception:
-        return None
-
-
 def clean_snapshots_incremental(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Clean only the snapshots missing from the snapshot-partitioned clean table.
 
@@ -43,12 +36,12 @@ def clean_snapshots_incremental(spark: SparkSession, folder: str, target: str |
     use_utc(spark)
     target = target or new_work_dir(spark, "clean-by-snapshot")
     raw = read_headline_snapshots(spark, folder)
-    done = _done_snapshots(spark, target)
+    done = read_if_present(spark, target)
     if done is not None:
-        raw = raw.join(done, "snapshot", "left_anti")
+        raw = raw.join(done.select("snapshot").distinct(), "snapshot", "left_anti")
     todo = cleaning.clean_each_snapshot(raw)
     (
-        todo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        todo.hint("rebalance", "snapshot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot").parquet(target)
     )
     return spark.read.schema("snapshot STRING, " + CLEAN_DDL).parquet(target).select("snapshot", *CLEAN_COLUMNS)

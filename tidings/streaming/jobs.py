@@ -10,19 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidings.functions.timestamps import stamp_to_instant
 from tidings.operators import article_store, cleaning, ingest
 from tidings.operators import sentiment as scoring
-from tidings.functions.text import null_if_marker
-from tidings.schemas import CLEAN_COLUMNS, FLAT_ARTICLE_COLUMNS, RAW_COLUMNS
+from tidings.schemas import CLEAN_COLUMNS, FLAT_ARTICLE_COLUMNS
 from tidings.session import new_work_dir, use_utc
 from tidings.sources.tables import read_lexicon, read_modifiers
 from tidings.streaming.sources import stream_responses, stream_snapshots
 
-# Snapshots land whole and in stamp order; repeats inside a snapshot are
-# removed with state kept this long after the snapshot's stamp.
-SNAPSHOT_STATE_DELAY = "7 days"
-
 
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
@@ -95,16 +89,32 @@ def stream_run_monitor(spark: SparkSession, folder: str, target: str | None = No
 
 # --- landed snapshots -----------------------------------------------------------
 
+def _land(batch: DataFrame, batch_id: int, landed: str) -> DataFrame:
+    """Keep a micro-batch's raw rows by snapshot; returns all landed rows of its snapshots.
+
+    A snapshot may land in several files, in any order and months late: whatever
+    a batch touches is worked out again from all that has landed. A replayed
+    batch rewrites its own rows.
+    """
+    batch.withColumn("batch", F.lit(batch_id)).hint("rebalance", "snapshot").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("snapshot", "batch").parquet(landed)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields)
+    rows = batch.sparkSession.read.schema(f"{columns}, batch BIGINT").parquet(landed)
+    touched = rows.filter(F.col("batch") == F.lit(batch_id)).select("snapshot").distinct()
+    return rows.join(touched, "snapshot", "left_semi").select(*batch.columns)
+
+
 def start_clean_snapshots(snapshots: DataFrame, target: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Clean each landed snapshot alone and write it as one partition of ``target``.
 
-    A replayed batch rewrites the same snapshot partitions with the same rows.
+    A snapshot is cleaned again, with all its rows, whenever more of it lands. Raw
+    rows are kept beside the table, in ``<target>-landed``.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         (
-            cleaning.clean_each_snapshot(batch).write.mode("overwrite")
+            cleaning.clean_each_snapshot(_land(batch, batch_id, f"{target}-landed")).hint("rebalance", "snapshot").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(target)
         )
 
@@ -150,46 +160,34 @@ def stream_topic_daily_counts(spark: SparkSession, folder: str, target: str | No
     return spark.read.parquet(f"{target}/result").select("date", "topic", "articles")
 
 
-def _snapshot_rows(snapshots: DataFrame) -> DataFrame:
-    """Row-level clean rows with repeats inside each snapshot removed by streaming state.
+def start_topic_daily_sentiment(snapshots: DataFrame, lexicon: DataFrame, modifiers: DataFrame, target: str,
+                                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Articles, mean compound and negative share per (date, topic).
 
-    The state holds a 128-bit hash of each raw row per snapshot and is
-    dropped once the snapshot is ``SNAPSHOT_STATE_DELAY`` older than the
-    newest one seen.
+    ``target/parts`` holds the sums of each snapshot, replaced whenever more of
+    it lands; ``target/result`` adds them up.
     """
-    raw_json = F.to_json(F.struct(*[null_if_marker(c).alias(c) for c in RAW_COLUMNS]))
-    keyed = snapshots.select(
-        "*",
-        stamp_to_instant(F.col("snapshot")).alias("_snap_at"),
-        F.xxhash64(F.lit(1), raw_json).alias("_row_a"),
-        F.xxhash64(F.lit(2), raw_json).alias("_row_b"),
-    )
-    unique = keyed.withWatermark("_snap_at", SNAPSHOT_STATE_DELAY).dropDuplicates(
-        ["snapshot", "_snap_at", "_row_a", "_row_b"]
-    )
-    return cleaning.clean_headlines(unique, keep=["snapshot"], dedup=False)
-
-
-def start_topic_daily_sentiment(snapshots: DataFrame, lookups: scoring.Lookups, target: str, checkpoint: str,
-                                trigger: dict | None = None) -> StreamingQuery:
-    """Articles, mean compound and negative share per (date, topic), kept in streaming state."""
-    scored = scoring.add_scores(_snapshot_rows(snapshots).filter(F.col("topic").isNotNull()), lookups)
-    compound = F.col("scores.compound")
-    label_negative = compound <= F.lit(-scoring.LABEL_THRESHOLD)
-    sums = scored.groupBy("date", "topic").agg(
-        F.count(F.lit(1)).alias("articles"),
-        F.sum(F.round(compound * F.lit(10000)).cast("bigint")).alias("units"),
-        F.count_if(label_negative).alias("negatives"),
-    )
+    negative = F.col("compound") <= F.lit(-scoring.LABEL_THRESHOLD)
+    parts = f"{target}/parts"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+        clean = cleaning.clean_each_snapshot(_land(batch, batch_id, f"{target}/landed"))
+        scored = scoring.score_headlines(clean.filter(F.col("topic").isNotNull()), lexicon, modifiers)
+        scored.groupBy("snapshot", "date", "topic").agg(
+            F.count(F.lit(1)).alias("articles"),
+            F.sum(F.round(F.col("compound") * F.lit(10000)).cast("bigint")).alias("units"),
+            F.count_if(negative).alias("negatives"),
+        ).hint("rebalance", "snapshot").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(parts)
+        sums = batch.sparkSession.read.parquet(parts).groupBy("date", "topic").agg(
+            *[F.sum(c).alias(c) for c in ("articles", "units", "negatives")])
+        sums.select(
             "date", "topic", "articles",
             (F.col("units") / (F.col("articles") * F.lit(10000.0))).alias("avg_compound"),
             (F.col("negatives") / F.col("articles")).alias("negative_share"),
         ).write.mode("overwrite").parquet(f"{target}/result")
 
-    return _writer(sums, checkpoint, trigger, "complete").foreachBatch(each).start()
+    return _writer(snapshots, checkpoint, trigger).foreachBatch(each).start()
 
 
 def stream_topic_daily_sentiment(spark: SparkSession, folder: str, target: str | None = None,
@@ -197,11 +195,8 @@ def stream_topic_daily_sentiment(spark: SparkSession, folder: str, target: str |
     """Mean sentiment per publication date and topic, kept current as snapshots land."""
     use_utc(spark)
     target = target or new_work_dir(spark, "stream-daily-sentiment")
-    lookups = scoring.load_lookups(read_lexicon(spark, folder), read_modifiers(spark, folder))
-    if lookups is None:
-        raise ValueError("lexicon too large to score in a stream; score the stored table instead")
-    _run(start_topic_daily_sentiment(stream_snapshots(spark, folder, max_files_per_trigger), lookups, target,
-                                     f"{target}/_checkpoint"))
+    _run(start_topic_daily_sentiment(stream_snapshots(spark, folder, max_files_per_trigger), read_lexicon(spark, folder),
+                                     read_modifiers(spark, folder), target, f"{target}/_checkpoint"))
     return spark.read.parquet(f"{target}/result")
 
 
@@ -209,13 +204,13 @@ def start_article_upsert(snapshots: DataFrame, store: str, checkpoint: str,
                          trigger: dict | None = None, compact_every: int = 20) -> StreamingQuery:
     """Merge each micro-batch of landed snapshots into the article store.
 
-    The batch id is the merge number, so a batch replayed after a restart
-    rewrites its own delta and changes nothing. Every ``compact_every``
-    batches the store is compacted so reads fold a bounded number of deltas.
+    Each snapshot that a batch touches is merged with all its landed rows, so the
+    store may also be filled by batch merges, before or in between. Every
+    ``compact_every`` batches the store is compacted, which keeps reads short.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        article_store.merge_snapshots(cleaning.clean_each_snapshot(batch), store, merge_no=batch_id)
+        article_store.merge_snapshots(cleaning.clean_each_snapshot(_land(batch, batch_id, f"{store}/landed")), store)
         if compact_every and (batch_id + 1) % compact_every == 0:
             article_store.compact(batch.sparkSession, store)
 
