@@ -84,16 +84,20 @@ def train(bags: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray,
     those of fewer than three texts are left out from the start.
     """
     rng = np.random.default_rng(seed)
-    every, all_shares = np.concatenate(bags), np.concatenate(shares)
-    known = np.flatnonzero(np.bincount(every, minlength=1 << BUCKET_BITS) >= 3)
-    place = np.full(1 << BUCKET_BITS, -1)
+    texts, mean, square = np.zeros((3, 1 << BUCKET_BITS))
+    for bag, x in zip(bags, shares):
+        texts[bag] += 1
+        mean[bag] += x / len(bags)
+        square[bag] += x**2 / len(bags)
+    known = np.flatnonzero(texts >= 3)
+    place = np.full(1 << BUCKET_BITS, -1, np.int32)
     place[known] = np.arange(len(known))
-    mean, square = (np.bincount(every, x, 1 << BUCKET_BITS)[known] / len(bags) for x in (all_shares, all_shares**2))
+    mean, square = mean[known], square[known]
     scale = 1 / np.sqrt(square - mean**2 + 1e-6)
     scale /= np.sqrt((square * scale**2).sum()) + 1e-12
     inside = [place[bag] >= 0 for bag in bags]
     bags = [place[bag[ok]] for bag, ok in zip(bags, inside)]
-    shares = [x[ok] * scale[bag] for x, ok, bag in zip(shares, inside, bags)]
+    shares = [(x[ok] * scale[bag]).astype(np.float32) for x, ok, bag in zip(shares, inside, bags)]
     usual, table, softmax = mean * scale, rng.normal(0, 0.01, (len(known), size)), rng.normal(0, 1, (size + 1, 2))
     softmax[size] = 0
     for epoch in range(epochs):
