@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "headline_snapshots", "api_responses", "lexicon", "modifiers",
-    "stop_words", "search_topics",
+    "stop_words", "search_topics", "lexicon_lines",
 ]
 
 

@@ -43,7 +43,7 @@ def test_term_weights_worked_example(spark):
     from tidings.operators.terms import term_weights
 
     df = spark.createDataFrame([("Stock stocks 2026",), ("the Stock's boss",)], "title string")
-    rows = [tuple(r) for r in term_weights(df, ["the"]).collect()]
+    rows = [tuple(r) for r in term_weights(df, spark.createDataFrame([("the",)], "word string")).collect()]
     assert rows == [("Stock", 3, 1.0), ("boss", 1, pytest.approx(1 / 3))]
 
 
@@ -52,12 +52,12 @@ def test_tokenize_then_filter_equals_report_words(spark, sf001):
 
     from tidings.operators import terms
     from tidings.plans.headlines import clean_table
-    from tidings.sources.tables import stop_list
+    from tidings.sources.tables import stop_words
 
     clean = clean_table(spark, sf001)
-    stops = stop_list(spark, sf001, "in_report")
+    stops = stop_words(spark, sf001, "in_report")
     two_step = terms.filter_tokens(terms.tokenize_titles(clean), stops).groupBy("word").count()
-    fused = terms.report_word_rows(clean, stops).groupBy("word").count()
+    fused = terms.filter_tokens(terms.report_word_rows(clean), stops).groupBy("word").count()
     assert two_step.exceptAll(fused).count() == 0 and fused.exceptAll(two_step).count() == 0
     assert clean.transform(__import__("tidings.operators.reports", fromlist=["x"]).add_title_length).filter(
         F.col("title") == "").filter(F.col("title_length").isNotNull()).count() == 0

@@ -15,10 +15,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tidings.plans import estimates, exports, headlines, history, learning, profiles, responses, sentiment, terms
+from tidings.plans import estimates, exports, headlines, history, learning, lexicons, profiles, responses, sentiment, terms
 from tidings.streaming import jobs as streams
 
-MODULES = (headlines, profiles, sentiment, terms, responses, history, exports, estimates, learning, streams)
+MODULES = (headlines, profiles, sentiment, terms, responses, history, exports, estimates, learning, lexicons, streams)
 
 
 def available_jobs() -> dict:
@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--store", help="stored clean table, for the jobs that start from it")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in jobs or not args.folder:
         parser.error("give a job name from --list and a table folder")
     spark = SparkSession.builder.appName(f"tidings-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.folder)
+    result = jobs[args.job](spark, args.folder, **({"store": args.store} if args.store else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show or not args.out:

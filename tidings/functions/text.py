@@ -93,20 +93,11 @@ def code_points(c: Column) -> Column:
     return F.length(F.nullif(c, F.lit("")))
 
 
-def report_words(title: Column, stop_words: list[str], min_length: int = 3) -> Column:
-    """Array of report words of a title.
+def report_words(title: Column, min_length: int = 3) -> Column:
+    """Array of report words of a title, stop words included.
 
     The title is lower-cased, split at every run of characters other than
     ASCII letters, digits and underscore, and tokens shorter than
-    ``min_length`` or in ``stop_words`` are dropped. All-digit tokens stay.
+    ``min_length`` are dropped. All-digit tokens stay.
     """
-    pieces = F.split(F.lower(title), NON_WORD_RUN)
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))]) if stop_words else None
-
-    def keep(t: Column) -> Column:
-        cond = F.length(t) >= F.lit(min_length)
-        if stops is not None:
-            cond = cond & ~F.array_contains(stops, t)
-        return cond
-
-    return F.filter(pieces, keep)
+    return F.filter(F.split(F.lower(title), NON_WORD_RUN), lambda t: F.length(t) >= F.lit(min_length))

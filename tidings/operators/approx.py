@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.operators.terms import report_word_rows
+from tidings.operators.terms import filter_tokens, report_word_rows
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -74,14 +74,14 @@ def _misra_gries(counters: int):
     return summarize
 
 
-def approx_top_words(df: DataFrame, stop_words: list[str], n: int = 30, counters: int = 2_000) -> DataFrame:
+def approx_top_words(df: DataFrame, stop_words: DataFrame, n: int = 30, counters: int = 2_000) -> DataFrame:
     """``word, est_frequency`` of about the ``n`` most frequent report words.
 
     One pass: each partition's tokens stream through a Misra-Gries summary
     of ``counters`` entries, and the per-partition summaries (at most
     ``counters`` rows each) are summed by word.
     """
-    words = report_word_rows(df, stop_words)
+    words = filter_tokens(report_word_rows(df), stop_words)
     summaries = words.mapInPandas(_misra_gries(counters), "word string, count long")
     merged = summaries.groupBy("word").agg(F.sum("count").cast("bigint").alias("est_frequency"))
     return merged.orderBy(F.desc("est_frequency"), F.asc("word")).limit(n)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidings.functions.text import code_points
+from tidings.functions.text import code_points, strip_whitespace
 
 
 def topic_counts(clean: DataFrame, drop_null: bool = False) -> DataFrame:
@@ -203,3 +203,24 @@ def cross_topic_articles(clean: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("rows"),
     )
     return per_url.filter(F.col("n_topics") >= 2)
+
+
+def publisher_directory(clean: DataFrame) -> DataFrame:
+    """``host, publisher, articles, unnamed, spellings``: one publisher name for each news site.
+
+    Names that differ only in case count together; the site takes the name with the
+    most articles, in its commonest spelling. Counts are aggregated by spelling,
+    then by name, then by host, so a busy site is one small group at each step.
+    """
+    host = F.regexp_replace(F.lower(F.regexp_extract("url", r"(?s)\A.*?://([^/?#:]*)", 1)), r"\Awww\.", "")
+    name = F.nullif(strip_whitespace(F.col("source_name")), F.lit(""))
+    spelled = clean.select(host.alias("host"), name.alias("name")).filter("host <> ''").groupBy("host", "name").agg(F.count(F.lit(1)).alias("n"))
+    names = spelled.groupBy("host", F.lower("name").alias("key")).agg(
+        F.sum("n").alias("n"), F.count("name").alias("spellings"), F.min_by("name", F.struct(-F.col("n"), F.col("name"))).alias("name")
+    )
+    return names.groupBy("host").agg(
+        F.expr("min_by(name, struct(-n, key)) FILTER (WHERE key IS NOT NULL)").alias("publisher"),
+        F.sum("n").alias("articles"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("unnamed"),
+        F.sum("spellings").alias("spellings"),
+    )

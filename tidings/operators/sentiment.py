@@ -39,7 +39,7 @@ QUESTION_MAX = 0.96           # emphasis when there are more than three '?'
 NORMALIZE_ALPHA = 15.0        # compound = s / sqrt(s^2 + alpha)
 LABEL_THRESHOLD = 0.05        # compound >= +t is Positive, <= -t Negative
 
-MAX_LOOKUP_ENTRIES = 50_000
+MAX_LOOKUP_ENTRIES = 10_000
 
 SCORES_DDL = "neg DOUBLE, neu DOUBLE, pos DOUBLE, compound DOUBLE"
 
@@ -72,19 +72,31 @@ def load_lookups(lexicon: DataFrame, modifiers: DataFrame,
     ).limit(max_entries + 1).unionByName(
         modifiers.select("token", F.lit(None).cast("double").alias("valence"), "role").limit(max_entries + 1)
     )
+    both = both.withColumn("key", F.lower("token"))
     rows = both.collect()  # at most 2 * (max_entries + 1) rows, one job
     lex = [r for r in rows if r.role is None]
     mods = [r for r in rows if r.role is not None]
     if len(lex) > max_entries or len(mods) > max_entries:
         return None
-    lex_map = {r.token: float(r.valence) for r in lex if r.token is not None and r.valence is not None}
-    mod_map = {r.token: r.role for r in mods if r.token is not None}
+    lex_map = {r.key: float(r.valence) for r in _by_token(lex) if r.valence is not None}
+    mod_map = {r.key: r.role for r in _by_token(mods)}
     return Lookups(
         valence=_map_literal(lex_map, "double"), role=_map_literal(mod_map, "string"),
         valence_keys=tuple(F.lit(k) for k in sorted(lex_map)), role_keys=tuple(F.lit(k) for k in sorted(mod_map)),
     )
 
 
+def _by_token(rows: list) -> list:
+    """Rows with a token in its order: of spellings that differ only in case, the last counts."""
+    return sorted((r for r in rows if r.token is not None), key=lambda r: r.token)
+
+
+def keyed_tokens(table: DataFrame, value: str) -> DataFrame:
+    """``lw`` and ``value`` of a token table, one row per lower-cased token."""
+    known = table.filter(F.col("token").isNotNull() & F.col(value).isNotNull())
+    return known.groupBy(F.lower("token").alias("lw")).agg(F.max_by(value, "token").alias(value))
+
+
 _SEP = "\u0000"
 
 
@@ -286,8 +298,8 @@ def _polarity_scores_joined(df: DataFrame, lexicon: DataFrame, modifiers: DataFr
     texts = df.select(F.col(text_col).alias("_text")).filter(F.col("_text").isNotNull()).distinct()
     toks = texts.select("_text", F.posexplode(sentiment_words(F.col("_text"))).alias("pos", "w"))
     toks = toks.withColumn("lw", F.lower("w")).withColumn("up", is_upper(F.col("w")))
-    lex = lexicon.select(F.col("token").alias("lw"), F.col("valence").cast("double").alias("val"))
-    mods = modifiers.select(F.col("token").alias("lw"), F.col("role"))
+    lex = keyed_tokens(lexicon, "valence").select("lw", F.col("valence").cast("double").alias("val"))
+    mods = keyed_tokens(modifiers, "role")
     joined = toks.join(lex, "lw", "left").join(mods, "lw", "left")
     per_text = joined.groupBy("_text").agg(
         F.array_sort(F.collect_list(F.struct("pos", "w", "lw", "val", "role", "up"))).alias("_toks")
@@ -342,7 +354,7 @@ def lexicon_coverage(clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame
     else:
         texts = clean.select("title").filter(F.col("title").isNotNull()).distinct()
         words = texts.select("title", F.explode(sentiment_words(F.col("title"))).alias("w"))
-        words = words.join(lexicon.select(F.col("token").alias("_lw"), F.lit(1).alias("_hit")),
+        words = words.join(keyed_tokens(lexicon, "valence").select(F.col("lw").alias("_lw"), F.lit(1).alias("_hit")),
                            F.lower(F.col("w")) == F.col("_lw"), "left")
         per_title = words.groupBy("title").agg(
             F.count(F.lit(1)).alias("_tokens"), F.count("_hit").alias("_rated")

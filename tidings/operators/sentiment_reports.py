@@ -235,3 +235,68 @@ def topic_sentiment_trend(scored: DataFrame, flat_per_day: float = 0.0001) -> Da
     return per.withColumn("direction", direction).select(
         "topic", "days", "first_date", "last_date", "slope_per_day", "direction"
     )
+
+
+def source_daily_sentiment(scored: DataFrame) -> DataFrame:
+    """``source_name, date, articles, avg_compound, negative_share`` per publisher and date."""
+    return scored.filter(F.col("source_name").isNotNull()).groupBy("source_name", "date").agg(
+        F.count(F.lit(1)).alias("articles"),
+        mean_compound().alias("avg_compound"),
+        negative_share().alias("negative_share"),
+    )
+
+
+def dashboard_facts(scored: DataFrame) -> DataFrame:
+    """``date, topic, source_name, sentiment_label, articles, compound_sum``: what every chart adds up."""
+    return scored.groupBy("date", "topic", "source_name", "sentiment_label").agg(
+        F.count(F.lit(1)).alias("articles"),
+        (F.sum(compound_units()) / F.lit(10000.0)).alias("compound_sum"),
+    )
+
+
+def sentiment_alerts(scored: DataFrame, days: int = 28, limit: float = 2.0) -> DataFrame:
+    """Dates on which a topic's mean lies ``limit`` standard deviations off its recent past.
+
+    The baseline is the topic's ``days`` latest earlier dates with articles; dates
+    with a shorter or a constant past are not judged. The window runs over one row
+    per topic and date.
+    """
+    past = Window.partitionBy("topic").orderBy("date").rowsBetween(-days, -1)
+    mean = F.col("avg_compound")
+    judged = topic_daily_sentiment(scored).select(
+        "date", "topic", "articles", "avg_compound",
+        F.avg(mean).over(past).alias("baseline_mean"), F.stddev_samp(mean).over(past).alias("baseline_stddev"),
+        F.count(mean).over(past).alias("_days"), (F.max(mean).over(past) > F.min(mean).over(past)).alias("_varies"),
+    ).filter((F.col("_days") == days) & F.col("_varies")).drop("_days", "_varies")
+    z = (F.col("avg_compound") - F.col("baseline_mean")) / F.col("baseline_stddev")
+    return judged.withColumn("z", z).filter(F.abs("z") >= limit).withColumn(
+        "direction", F.when(F.col("z") < 0, F.lit("negative")).otherwise(F.lit("positive"))
+    )
+
+
+def sentiment_change_drivers(scored: DataFrame) -> DataFrame:
+    """How much each publisher moved a topic's mean from one calendar month to the next.
+
+    A publisher's contribution is what its rows lie off the earlier month's mean,
+    as a share of the later month, less the same for the earlier month; the
+    contributions of a topic's month add up to the change of its mean.
+    """
+    per = _topics(scored).groupBy(month_start(F.col("date")).alias("month_start"), "topic", "source_name").agg(
+        F.count(F.lit(1)).alias("a"), F.sum(compound_units()).alias("s")
+    )
+    # Every month also counts as the earlier one of the month after it.
+    later = per.select("month_start", "topic", "source_name", "a", "s", F.lit(0).alias("a0"), F.lit(0).alias("s0"))
+    earlier = per.select(
+        F.add_months("month_start", 1).alias("month_start"), "topic", "source_name", F.lit(0).alias("a"), F.lit(0).alias("s"),
+        F.col("a").alias("a0"), F.col("s").alias("s0"),
+    )
+    sums = [F.sum(c).alias(c) for c in ("a", "s", "a0", "s0")]
+    both = later.unionByName(earlier).groupBy("month_start", "topic", "source_name").agg(*sums)
+    totals = both.groupBy("month_start", "topic").agg(
+        F.sum("a").alias("n"), F.sum("a0").alias("n0"), F.try_divide(F.sum("s0"), F.sum("a0")).alias("m0")
+    ).filter("n > 0 AND n0 > 0")
+    contribution = F.expr("round(((s - a * m0) / n - (s0 - a0 * m0) / n0) / 10000D, 6)")
+    return both.join(totals, ["month_start", "topic"]).select(
+        "month_start", "topic", "source_name", F.col("a").alias("articles"), F.col("a0").alias("previous_articles"),
+        contribution.alias("contribution"),
+    )

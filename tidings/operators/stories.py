@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.text import WHITESPACE_RUN
+from tidings.functions.text import WHITESPACE_RUN, strip_whitespace
 from tidings.session import cut_lineage
 
 
@@ -26,10 +26,12 @@ def _norm(c):
 
 def story_key(title, source_name):
     """Lower-cased title, white space runs made one space, and a trailing
-    ' - <source name>' (normalised the same way) removed when present."""
+    ' - <source name>' (normalised the same way, ends stripped) removed when
+    present; a null or blank source name removes nothing."""
     t = _norm(title)
-    suffix = F.concat(F.lit(" - "), _norm(source_name))
-    has = source_name.isNotNull() & t.endswith(suffix)
+    source = strip_whitespace(_norm(source_name))
+    suffix = F.concat(F.lit(" - "), source)
+    has = source_name.isNotNull() & (source != "") & t.endswith(suffix)
     return F.when(has, t.substr(F.lit(1), F.length(t) - F.length(suffix))).otherwise(t)
 
 

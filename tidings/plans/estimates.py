@@ -8,7 +8,7 @@ from tidings.operators import approx, cleaning, stories
 from tidings.plans.headlines import clean_table
 from tidings.plans.sentiment import scored_table
 from tidings.session import use_utc
-from tidings.sources.tables import read_headline_snapshots, stop_list
+from tidings.sources.tables import read_headline_snapshots, stop_words
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20260101
@@ -36,7 +36,7 @@ def approx_compound_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """About the 30 most frequent report words, in one bounded-memory pass."""
-    return approx.approx_top_words(clean_table(spark, folder), stop_list(spark, folder, "in_report"), n=30)
+    return approx.approx_top_words(clean_table(spark, folder), stop_words(spark, folder, "in_report"), n=30)
 
 
 def sample_headlines_per_topic(spark: SparkSession, folder: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators import cleaning, reports
-from tidings.plans.sql_parts import CLEAN_CTES
+from tidings.plans.sql_parts import CLEAN_CTES, WHITESPACE_SQL
 from tidings.schemas import CLEAN_DDL
 from tidings.session import new_work_dir, use_utc
 from tidings.sources.tables import read_headline_snapshots
@@ -189,3 +189,19 @@ SELECT url, CAST(count(DISTINCT topic) AS INTEGER) AS n_topics,
        list_sort(list(DISTINCT topic) FILTER (WHERE topic IS NOT NULL)) AS topics,
        count(*) AS rows
 FROM clean GROUP BY url HAVING count(DISTINCT topic) >= 2"""
+
+
+def publisher_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """One publisher name for each news site."""
+    return reports.publisher_directory(clean_table(spark, folder))
+
+
+PUBLISHER_DIRECTORY_SQL = f"""WITH {CLEAN_CTES},
+s AS (SELECT regexp_replace(lower(regexp_extract(url, '(?s)^.*?://([^/?#:]*)', 1)), '^www\\.', '') AS host,
+             nullif(trim(source_name, {WHITESPACE_SQL}), '') AS name FROM clean),
+c AS (SELECT host, name, count(*) AS n FROM s WHERE host <> '' GROUP BY host, name),
+k AS (SELECT host, lower(name) AS key, sum(n) AS n, arg_min(name, (-n, name)) AS name FROM c WHERE name IS NOT NULL GROUP BY host, lower(name)),
+b AS (SELECT host, arg_min(name, (-n, key)) AS publisher FROM k GROUP BY host)
+SELECT c.host, any_value(b.publisher) AS publisher, CAST(sum(n) AS BIGINT) AS articles,
+       CAST(coalesce(sum(n) FILTER (WHERE name IS NULL), 0) AS BIGINT) AS unnamed, count(name) AS spellings
+FROM c LEFT JOIN b ON b.host = c.host GROUP BY c.host"""

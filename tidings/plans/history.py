@@ -12,6 +12,7 @@ from tidings.operators import sentiment as scoring
 from tidings.plans.sql_parts import clean_ctes, title_score_ctes
 from tidings.schemas import CLEAN_COLUMNS, CLEAN_DDL, RAW_COLUMNS
 from tidings.session import new_work_dir, use_utc
+from tidings.sources.files import read_snapshot_files, write_snapshot_table
 from tidings.sources.tables import read_headline_snapshots, read_if_present, read_lexicon, read_modifiers
 
 log = logging.getLogger(__name__)
@@ -147,3 +148,12 @@ CLEAN_LATEST_SNAPSHOT_SQL = (
     + clean_ctes(source="(SELECT * FROM headline_snapshots WHERE snapshot = (SELECT max(snapshot) FROM headline_snapshots))")
     + "\nSELECT * FROM clean"
 )
+
+
+def import_snapshot_files(spark: SparkSession, landed: str, target: str | None = None) -> DataFrame:
+    """Import loose ``headlines_<stamp>.csv`` files into the raw snapshot table.
+
+    The table is written by snapshot, so importing a file again replaces its rows.
+    """
+    rows = read_snapshot_files(spark, landed)
+    return write_snapshot_table(rows, target or new_work_dir(spark, "snapshots"))

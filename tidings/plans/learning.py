@@ -10,21 +10,14 @@ from tidings.plans.headlines import clean_table
 from tidings.plans.sentiment import scored_table
 from tidings.sources.tables import read_search_topics
 
-MAX_TOPICS = 1_000
-
 
 def topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the search topic of a headline from its text; held-out metrics per topic.
 
-    Training rows are clean headlines whose topic is one of the configured
-    searches (a short configuration table, checked for size before it is
-    written into the plan as a list).
+    Training rows are clean headlines whose topic is one of the configured searches.
     """
-    topics = read_search_topics(spark, folder).select(F.lower(F.trim("topic")).alias("t")).limit(MAX_TOPICS + 1).collect()
-    if len(topics) > MAX_TOPICS:
-        raise ValueError("too many configured topics")
-    names = sorted({r.t for r in topics if r.t})
-    rows = clean_table(spark, folder).filter(F.col("topic").isin(*names) & (F.col("title") != ""))
+    topics = read_search_topics(spark, folder).select(F.lower(F.trim("topic")).alias("topic")).filter("topic <> ''")
+    rows = clean_table(spark, folder).filter(F.col("title") != "").join(topics, "topic", "left_semi")
     _, metrics = models.train_and_evaluate(rows.select("url", "title", "topic"), "topic")
     return metrics
 

@@ -11,7 +11,7 @@ from tidings.plans.headlines import clean_table
 from tidings.plans.sql_parts import AVG_COMPOUND_SQL as AVG
 from tidings.plans.sql_parts import CLEAN_CTES, SCORED_CTES, title_score_ctes
 from tidings.plans.terms import report_word_ctes
-from tidings.sources.tables import read_lexicon, read_modifiers, stop_list
+from tidings.sources.tables import read_lexicon, read_modifiers, stop_words
 
 
 def scored_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,7 +256,7 @@ GROUP BY c.topic"""
 def negative_headline_words(spark: SparkSession, folder: str) -> DataFrame:
     """The 30 most frequent report words in headlines labelled Negative."""
     negative = scored_table(spark, folder).filter("sentiment_label = 'Negative'")
-    return terms.top_words(negative, stop_list(spark, folder, "in_report"), n=30)
+    return terms.top_words(negative, stop_words(spark, folder, "in_report"), n=30)
 
 
 NEGATIVE_HEADLINE_WORDS_SQL = f"""WITH {SCORED_CTES}, negative AS (SELECT * FROM scored WHERE sentiment_label = 'Negative'),
@@ -279,3 +279,47 @@ SELECT *, CASE WHEN slope_per_day IS NULL THEN 'flat'
                WHEN slope_per_day > 0.0001 THEN 'more positive'
                WHEN slope_per_day < -0.0001 THEN 'more negative' ELSE 'flat' END AS direction
 FROM p"""
+
+
+def source_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each publisher's tone by publication date."""
+    return tone.source_daily_sentiment(scored_table(spark, folder))
+
+
+SOURCE_DAILY_SENTIMENT_SQL = f"""WITH {SCORED_CTES}
+SELECT source_name, date, count(*) AS articles, {AVG} AS avg_compound,
+       count(*) FILTER (WHERE sentiment_label = 'Negative') / count(*) AS negative_share
+FROM scored WHERE source_name IS NOT NULL GROUP BY source_name, date"""
+
+
+def sentiment_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which a topic's news was unusually negative or positive for it."""
+    return tone.sentiment_alerts(scored_table(spark, folder))
+
+
+SENTIMENT_ALERTS_SQL = f"""WITH {SCORED_CTES},
+d AS (SELECT date, topic, count(*) AS articles, {AVG} AS avg_compound FROM scored WHERE topic IS NOT NULL GROUP BY date, topic),
+b AS (SELECT *, avg(avg_compound) OVER w AS baseline_mean, stddev_samp(avg_compound) OVER w AS baseline_stddev,
+             count(*) OVER w AS days, max(avg_compound) OVER w > min(avg_compound) OVER w AS varies
+      FROM d WINDOW w AS (PARTITION BY topic ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)),
+z AS (SELECT *, (avg_compound - baseline_mean) / baseline_stddev AS z FROM b WHERE days = 28 AND varies)
+SELECT date, topic, articles, avg_compound, baseline_mean, baseline_stddev, z,
+       CASE WHEN z < 0 THEN 'negative' ELSE 'positive' END AS direction
+FROM z WHERE abs(z) >= 2"""
+
+
+def sentiment_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which publishers moved a topic's monthly mean, and by how much."""
+    return tone.sentiment_change_drivers(scored_table(spark, folder))
+
+
+SENTIMENT_CHANGE_DRIVERS_SQL = f"""WITH {SCORED_CTES},
+p AS (SELECT CAST(date_trunc('month', date) AS DATE) AS m, topic, source_name, count(*) AS a, sum(CAST(round(compound * 10000) AS BIGINT)) AS s
+      FROM scored WHERE topic IS NOT NULL GROUP BY ALL),
+u AS (SELECT m, topic, source_name, a, s, 0 AS a0, 0 AS s0 FROM p
+      UNION ALL SELECT CAST(m + INTERVAL 1 MONTH AS DATE), topic, source_name, 0, 0, a, s FROM p),
+c AS (SELECT m, topic, source_name, sum(a) AS a, sum(s) AS s, sum(a0) AS a0, sum(s0) AS s0 FROM u GROUP BY ALL),
+t AS (SELECT m, topic, sum(a) AS n, sum(a0) AS n0, CAST(sum(s0) AS DOUBLE) / sum(a0) AS m0 FROM c GROUP BY m, topic)
+SELECT m AS month_start, topic, source_name, CAST(a AS BIGINT) AS articles, CAST(a0 AS BIGINT) AS previous_articles,
+       round(((s - a * m0) / n - (s0 - a0 * m0) / n0) / 10000, 6) AS contribution
+FROM c JOIN t USING (m, topic) WHERE n > 0 AND n0 > 0"""

@@ -111,8 +111,8 @@ def title_score_ctes(texts: str = "SELECT DISTINCT title FROM clean") -> str:
         for d in (1, 2, 3)
     )
     return f"""
-lexm AS (SELECT map_from_entries(list((token, CAST(valence AS DOUBLE)))) AS m FROM lexicon),
-modm AS (SELECT map_from_entries(list((token, role))) AS m FROM modifiers),
+lexm AS (SELECT map_from_entries(list((lower(token), CAST(valence AS DOUBLE)))) AS m FROM lexicon),
+modm AS (SELECT map_from_entries(list((lower(token), role))) AS m FROM modifiers),
 score_texts AS ({texts}),
 score_words AS (
   SELECT title,

@@ -68,17 +68,6 @@ def read_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stop_words")
 
 
-MAX_STOP_WORDS = 10_000
-
-
-def stop_list(spark: SparkSession, folder: str, flag: str) -> list[str]:
-    """One stop list (``in_report`` or ``in_cloud``) as a Python list.
-
-    Stop lists are short configuration tables; the size is checked before the
-    words are brought to the driver and written into the plan as literals.
-    """
-    words = read_stop_words(spark, folder).filter(F.col(flag)).select("word")
-    rows = words.limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list {flag} has more than {MAX_STOP_WORDS} words")
-    return sorted(r.word for r in rows)
+def stop_words(spark: SparkSession, folder: str, flag: str) -> DataFrame:
+    """The words of one stop list (``in_report`` or ``in_cloud``)."""
+    return read_stop_words(spark, folder).filter(F.col(flag)).select("word")
