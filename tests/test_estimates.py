@@ -75,7 +75,7 @@ def test_misra_gries_bound_with_few_counters(spark):
     # Made-up titles: a few heavy words and a long tail, spread over partitions.
     titles = [("alpha beta gamma word%d" % (i % 997),) for i in range(20000)]
     df = spark.createDataFrame(titles, "title string").repartition(7)
-    got = {r.word: r.est_frequency for r in approx_top_words(df, [], n=3, counters=50).collect()}
+    got = {r.word: r.est_frequency for r in approx_top_words(df, spark.createDataFrame([], "word string"), n=3, counters=50).collect()}
     m = 20000 * 4
     for w in ("alpha", "beta", "gamma"):
         assert 20000 - m / 51 <= got[w] <= 20000

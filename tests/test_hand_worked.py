@@ -82,7 +82,7 @@ def test_reports(clean):
 
 
 def test_top_words(clean):
-    assert rows(terms.top_words(clean, STOPS)) == [
+    assert rows(terms.top_words(clean, clean.sparkSession.createDataFrame([(w,) for w in STOPS], "word string"))) == [
         ("good", 3), ("win", 3), ("2026", 1), ("bad", 1), ("caf", 1), ("crisis", 1)]
 
 

@@ -78,6 +78,7 @@ def test_scoring_keeps_rows_and_terms_ignore_partitioning(spark, data, parts):
     clean = cleaning.clean_headlines(raw)
     scored = sentiment.score_headlines(clean, lex, mods)
     assert scored.count() == clean.count()
-    one = terms.term_weights(clean.coalesce(1), ["the"]).collect()
-    many = terms.term_weights(clean.repartition(parts), ["the"]).collect()
+    stops = clean.sparkSession.createDataFrame([("the",)], "word string")
+    one = terms.term_weights(clean.coalesce(1), stops).collect()
+    many = terms.term_weights(clean.repartition(parts), stops).collect()
     assert one == many
