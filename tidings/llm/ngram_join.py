@@ -121,7 +121,7 @@ def join_spread(many: DataFrame, few: DataFrame, key: str, rows: str, how: str =
 
 
 def with_matching_set(own: DataFrame, words: int) -> DataFrame:
-    """(node, text) rows of (doc_id, text, node) rows whose text has the node's set, each node once.
+    """The (node, centre, uses, repeated, text) rows whose text has the node's set.
 
     If ids repeat with other texts, this finds the text that the node stands for.
     """
@@ -134,13 +134,14 @@ def with_matching_set(own: DataFrame, words: int) -> DataFrame:
                 kept[first:last] = [node == set_key(x) for node, x in zip(wanted[first:last], ngram_sets(data, starts, words))]
             yield batch.filter(pa.array(kept))
 
-    return own.select("node", "text").mapInArrow(match, "node long, text string").dropDuplicates(["node"])
+    return own.select("node", "centre", "uses", "repeated", "text").mapInArrow(match, "node long, centre long, uses long, repeated boolean, text string")
 
 
-def compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def compare(sided: DataFrame, centres: DataFrame, words: int, percent: int) -> DataFrame:
     """The (a, b) pairs of nodes whose whole texts have the wanted similarity.
 
-    ``texts``: node, text. A central document may be in many pairs.
+    ``sided``: a, b, text_a; ``centres``: b, text_b and ``uses``, the number of its
+    pairs, which may be many.
     """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,9 +155,6 @@ def compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
                     linked[i + k] = 100 * both >= percent * (len(a) + len(b) - both)
             yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked))
 
-    often = pairs.groupBy("b").agg(F.count("*").alias("uses"))
-    centres = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).join(often, "b")
-    sided = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     return join_spread(sided, centres, "b", "uses").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
@@ -193,25 +191,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows = stored(prefixes(docs, words, percent), "ngram-prefixes")
     sets = rows.filter("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("n_shingles").alias("n"), F.any_value("least").alias("least"), F.any_value("prefix").alias("prefix")
-    )
+    ).withColumn("listed", F.size("prefix"))
     sets = stored(sets, "ngram-sets")
     listed = sets.select("node", F.explode("prefix").alias("token"))
     common = listed.groupBy("token").agg(F.count("*").alias("uses")).filter("uses > 1")
+    common = stored(common, "ngram-common")
     shared = join_spread(listed, common.withColumn("often", F.col("uses")), "token", "uses")
     shared = stored(shared, "ngram-lists")
     # N-grams of a prefix that no other set has bound how much a set can share at all.
     nodes = shared.groupBy("node").agg(F.sum(F.log("often")).alias("often"), F.count("*").alias("found")).join(sets, "node")
-    nodes = nodes.select("node", "doc_id", "n", "least", (F.col("often") / F.col("n")).alias("weight"), (F.col("n") - F.size("prefix") + F.col("found")).alias("most"))
+    nodes = nodes.select("node", "doc_id", "n", "least", (F.col("often") / F.col("n")).alias("weight"), (F.col("n") - F.col("listed") + F.col("found")).alias("most"))
     nodes = stored(nodes.filter(F.col("most") * 100 >= F.col("n") * percent), "ngram-nodes")
 
-    own = docs.select("doc_id", "text").join(nodes.select("doc_id", "node"), "doc_id")
-    texts = stored(with_matching_set(own, words), "ngram-texts")
-
     weighted = stored(shared.drop("often").join(nodes.drop("doc_id"), "node"), "ngram-lists")
     centres = weighted.groupBy("token").agg(F.max(F.struct("weight", "node")).alias("top"), F.count("*").alias("uses")).select("token", F.col("top.node").alias("b"), "uses")
     stars = join_spread(weighted.select("token", F.col("node").alias("a")), centres, "token", "uses").filter("a <> b")
     best = stars.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-    links = stored(compare(best, texts, words, percent), "ngram-links")
+
+    # Each text is moved once, with the centre that it is compared with first.
+    repeated = docs.groupBy("doc_id").agg((F.count("*") > 1).alias("repeated")).filter("repeated")
+    best = stored(best, "ngram-centres")
+    uses = best.groupBy(F.col("b").alias("node")).agg(F.count("*").alias("uses"))
+    wanted = nodes.select("doc_id", "node").join(best.select(F.col("a").alias("node"), F.col("b").alias("centre")), "node", "left").join(uses, "node", "left")
+    wanted = stored(wanted.join(repeated, "doc_id", "left"), "ngram-wanted")
+    texts = stored(with_matching_set(docs.select("doc_id", "text").join(wanted, "doc_id"), words), "ngram-texts")
+    if not texts.filter("repeated").isEmpty():
+        texts = stored(texts.filter("repeated IS NULL").unionByName(texts.filter("repeated").dropDuplicates(["node"])), "ngram-texts")
+    sided = texts.filter("centre IS NOT NULL").select(F.col("node").alias("a"), F.col("centre").alias("b"), F.col("text").alias("text_a"))
+    centres = texts.filter("uses IS NOT NULL").select(F.col("node").alias("b"), F.col("text").alias("text_b"), "uses")
+    links = stored(compare(sided, centres, words, percent), "ngram-links")
     roots = components(links)
 
     # What is still apart: per token, rows outside its largest component meet all others.
@@ -225,7 +233,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     apart = apart.filter(most * 100 >= (F.col("n") + F.col("n_a") - most) * percent)
     pairs = apart.select(F.greatest("node", "node_a").alias("a"), F.least("node", "node_a").alias("b"), F.least("least", "least_a").alias("least"))
     pairs = stored(pairs.groupBy("a", "b", "least").agg(F.count("*").alias("n")).filter("n >= least").select("a", "b"), "ngram-pairs")
-    roots = components(links.unionByName(compare(pairs, texts, words, percent)))
+    sided = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+    uses = pairs.groupBy("b").agg(F.count("*").alias("uses"))
+    centres = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).join(uses, "b")
+    links = stored(links.unionByName(compare(sided, centres, words, percent)), "ngram-links")
+    roots = components(links)
 
     owner = sets.select("node", "doc_id", "copies").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = owner.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members"))
