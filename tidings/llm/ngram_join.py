@@ -3,8 +3,9 @@
 Two similar sets, each sorted by one order of all n-grams, share some of their
 first ones: at least ``l`` of a prefix that is ``l - 1`` longer than the shortest
 possible. Each document chooses its own ``l``: a longer prefix reads more of the
-n-grams' lists but leaves fewer candidates to compare. Candidates must share the
-smaller ``l`` of the two; those that do are compared text by text.
+n-grams' lists but leaves fewer candidates to compare. What two prefixes share, and
+what can follow the end of the earlier one, bounds what the sets share; candidates
+that can still be similar are compared text by text.
 
 Equal sets are joined by key first. Groups of near copies are then linked through
 central documents, and only pairs that are still apart are compared, so a group
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.llm.common import LOWER, mix, stored, text_chunks, word_hashes
@@ -83,7 +84,7 @@ def prefix_length(counts: np.ndarray, overlap: int) -> int:
 
 
 def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, node, least, prefix): ``node`` is a hash of the whole set, null if empty."""
+    """(doc_id, n_shingles, node, prefix): ``node`` is a hash of the whole set, null if empty."""
     counts = ngram_counts(docs, words)
     shared = docs.sparkSession.sparkContext.broadcast(np.maximum(1, counts - counts.mean()).astype(np.float32))
 
@@ -91,7 +92,7 @@ def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
         counts = shared.value
         for batch in batches:
             for first, last, data, starts in text_chunks(batch.column("text")):
-                sizes, nodes, leasts, chosen = [], [], [], []
+                sizes, nodes, chosen = [], [], []
                 for own in ngram_sets(data, starts, words):
                     often = counts[(own % np.uint64(BUCKETS)).astype(np.int64)]
                     order = np.lexsort([own, often])
@@ -99,13 +100,12 @@ def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     least = prefix_length(often[order], overlap) if len(own) else 0
                     sizes.append(len(own))
                     nodes.append(set_key(own))
-                    leasts.append(least)
                     chosen.append(own[order[: len(own) - overlap + least]].view(np.int64))
                 ids = batch.column("doc_id").slice(first, last - first)
-                columns = [ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(leasts, pa.int32()), pa.array(chosen, pa.list_(pa.int64()))]
-                yield pa.record_batch(columns, ["doc_id", "n_shingles", "node", "least", "prefix"])
+                columns = [ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(chosen, pa.list_(pa.int64()))]
+                yield pa.record_batch(columns, ["doc_id", "n_shingles", "node", "prefix"])
 
-    return docs.select("doc_id", "text").mapInArrow(choose, "doc_id long, n_shingles long, node long, least int, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(choose, "doc_id long, n_shingles long, node long, prefix array<long>")
 
 
 def join_spread(many: DataFrame, few: DataFrame, key: str, rows: str, how: str = "inner") -> DataFrame:
@@ -190,20 +190,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     rows = stored(prefixes(docs, words, percent), "ngram-prefixes")
     sets = rows.filter("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("n_shingles").alias("n"), F.any_value("least").alias("least"), F.any_value("prefix").alias("prefix")
-    ).withColumn("listed", F.size("prefix"))
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix")
+    )
     sets = stored(sets, "ngram-sets")
-    listed = sets.select("node", F.explode("prefix").alias("token"))
+    listed = sets.select("node", F.posexplode("prefix").alias("place", "token"))
     common = listed.groupBy("token").agg(F.count("*").alias("uses")).filter("uses > 1")
     common = stored(common, "ngram-common")
     shared = join_spread(listed, common.withColumn("often", F.col("uses")), "token", "uses")
     shared = stored(shared, "ngram-lists")
-    # N-grams of a prefix that no other set has bound how much a set can share at all.
-    nodes = shared.groupBy("node").agg(F.sum(F.log("often")).alias("often"), F.count("*").alias("found")).join(sets, "node")
-    nodes = nodes.select("node", "doc_id", "n", "least", (F.col("often") / F.col("n")).alias("weight"), (F.col("n") - F.col("listed") + F.col("found")).alias("most"))
-    nodes = stored(nodes.filter(F.col("most") * 100 >= F.col("n") * percent), "ngram-nodes")
-
-    weighted = stored(shared.drop("often").join(nodes.drop("doc_id"), "node"), "ngram-lists")
+    # Up to an n-gram in both prefixes, two sets share only n-grams that both prefixes list:
+    # at most ``found``. At most ``rest`` follow it. Rows that rule out every partner go.
+    own = Window.partitionBy("node")
+    weighted = shared.join(sets.select("node", "n", (F.col("n") - F.size("prefix")).alias("tail")), "node").select(
+        "node", "token", "n", "tail", (F.col("n") - F.col("place") - 1).alias("rest"),
+        F.row_number().over(own.orderBy("place")).alias("found"), (F.sum(F.log("often")).over(own) / F.col("n")).alias("weight"),
+    )
+    weighted = stored(weighted.filter((F.col("found") + F.col("rest")) * 100 >= F.col("n") * percent), "ngram-lists")
+    nodes = sets.join(weighted.select("node").distinct(), "node", "left_semi").select("node", "doc_id")
     centres = weighted.groupBy("token").agg(F.max(F.struct("weight", "node")).alias("top"), F.count("*").alias("uses")).select("token", F.col("top.node").alias("b"), "uses")
     stars = join_spread(weighted.select("token", F.col("node").alias("a")), centres, "token", "uses").filter("a <> b")
     best = stars.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
@@ -227,12 +230,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = stored(placed, "ngram-placed")
     parts = placed.groupBy("token", "root").agg(F.count("*").alias("rows")).groupBy("token").agg(F.max_by("root", F.struct("rows", "root")).alias("main"), F.count("*").alias("roots"), F.sum("rows").alias("rows")).filter("roots > 1")
     split = join_spread(placed, parts.select("token", "main", "rows"), "token", "rows")
-    minor = split.filter("root <> main").select("token", *(F.col(x).alias(f"{x}_a") for x in ("node", "n", "least", "most", "root")))
+    minor = split.filter("root <> main").select("token", *(F.col(x).alias(f"{x}_a") for x in ("node", "n", "tail", "rest", "found", "root")))
     apart = split.join(minor, "token").filter("root <> root_a AND (root = main OR node > node_a)")
-    most = F.least("most", "most_a")
-    apart = apart.filter(most * 100 >= (F.col("n") + F.col("n_a") - most) * percent)
-    pairs = apart.select(F.greatest("node", "node_a").alias("a"), F.least("node", "node_a").alias("b"), F.least("least", "least_a").alias("least"))
-    pairs = stored(pairs.groupBy("a", "b", "least").agg(F.count("*").alias("n")).filter("n >= least").select("a", "b"), "ngram-pairs")
+    reachable = lambda most, both: most * 100 >= (both - most) * percent
+    both = F.col("n") + F.col("n_a")
+    apart = apart.filter(reachable(F.least("found", "found_a") + F.least("rest", "rest_a"), both))
+    # Past the prefix that ends first, only what follows it in its own set can be shared.
+    pairs = apart.select(F.greatest("node", "node_a").alias("a"), F.least("node", "node_a").alias("b"), both.alias("both"), F.greatest("tail", "tail_a").alias("tail"))
+    pairs = pairs.groupBy("a", "b", "both", "tail").agg(F.count("*").alias("n")).filter(reachable(F.col("n") + F.col("tail"), F.col("both")))
+    pairs = stored(pairs.select("a", "b"), "ngram-pairs")
     sided = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     uses = pairs.groupBy("b").agg(F.count("*").alias("uses"))
     centres = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).join(uses, "b")
