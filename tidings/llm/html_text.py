@@ -2,7 +2,8 @@
 
 Paragraphs give points for their length and commas to the elements around them,
 less the more of their text stands in links. The container with the most points
-holds the article; its siblings are kept if they score well too.
+holds the article. Beside an article or main element, siblings are kept if they
+score well too; elsewhere, unless they are mostly links.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold the article's text.
 SKIPPED = frozenset(
-    "script style noscript template head title nav footer aside form button select textarea input iframe object svg canvas audio video dialog menu".split()
+    "script style noscript template head title nav footer aside button select textarea input iframe object svg canvas audio video dialog menu".split()
 )
 # Elements that do not begin a text block of their own.
 INLINE = frozenset(
@@ -29,23 +30,26 @@ ENDS_PARAGRAPH = frozenset(
 )
 # Elements that end an open one of the same group: list items, definitions, table parts.
 SAME_GROUP = {name: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for name in group}
-ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar toolbar form".split())
+ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar toolbar".split())
 # Words in a class or id that mark menus, adverts, notices and comments.
 MARKS = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notification popup modal overlay "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar sidebars footer masthead topbar toolbar share sharing social related recommended newsletter subscribe "
     "subscription signup login comment comments disqus replies widget pagination pager skip hidden".split()
 )
+# Those whose elements may well hold more text than the article.
+LONG_MARKS = frozenset("cookie cookies consent gdpr comment comments disqus replies".split())
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
 class Node:
-    __slots__ = ("name", "parent", "items", "skipped", "points", "length", "linked")
+    __slots__ = ("name", "parent", "items", "skipped", "marks", "own", "weight", "points", "length", "linked")
 
-    def __init__(self, name: str, parent: Node | None, skipped: bool):
-        self.name, self.parent, self.skipped = name, parent, skipped
+    def __init__(self, name: str, parent: Node | None, skipped: bool, marks: frozenset = frozenset()):
+        self.name, self.parent, self.skipped, self.marks = name, parent, skipped, marks
         self.items: list = []
-        self.points, self.length, self.linked = 0.0, 0, 0
+        self.own = (0, 0, 0.0)
+        self.weight, self.points, self.length, self.linked = 0.0, 0.0, 0, 0
 
 
 def _is_aside(name: str, attributes: dict, node: Node) -> bool:
@@ -57,9 +61,15 @@ def _is_aside(name: str, attributes: dict, node: Node) -> bool:
         while node and node.name not in ("article", "main"):
             node = node.parent
         return node is None
-    if re.search(r"display\s*:\s*none", attributes.get("style") or "", re.I):
-        return True
-    return any(word.lower() in MARKS for key in ("class", "id") for word in WORDS.findall(attributes.get(key) or ""))
+    return bool(re.search(r"display\s*:\s*none", attributes.get("style") or "", re.I))
+
+
+def _marks(name: str, attributes: dict) -> frozenset:
+    """What speaks against an element, unless it turns out to hold the article."""
+    if name in ("html", "body", "main"):
+        return frozenset()
+    found = MARKS.intersection(word.lower() for key in ("class", "id") for word in WORDS.findall(attributes.get(key) or ""))
+    return found | {"form"} if name == "form" or (attributes.get("role") or "").lower() == "form" else found
 
 
 class TreeBuilder(HTMLParser):
@@ -82,7 +92,8 @@ class TreeBuilder(HTMLParser):
             return
         attributes = dict(attrs)
         skipped = _is_aside(name, attributes, self.node)
-        if name in INLINE and not skipped:
+        marks = _marks(name, attributes)
+        if name in INLINE and not skipped and not marks:
             return
         if name in ENDS_PARAGRAPH and self.node.name == "p":
             self.close_to(self.node.parent)
@@ -92,7 +103,7 @@ class TreeBuilder(HTMLParser):
                 self.close_to(node.parent)
                 break
             node = node.parent
-        child = Node(name, self.node, skipped or self.node.skipped)
+        child = Node(name, self.node, skipped or self.node.skipped, marks)
         self.node.items.append(child)
         self.node = child
 
@@ -110,8 +121,8 @@ class TreeBuilder(HTMLParser):
             self.node.items.append((data, bool(self.links)))
 
 
-def _score(root: Node) -> list[Node]:
-    """Give every paragraph's points to its ancestors; returns all kept blocks in page order."""
+def _kept(root: Node) -> list[Node]:
+    """All blocks in page order that are not skipped, parents first."""
     order, stack = [], [root]
     while stack:
         node = stack.pop()
@@ -119,17 +130,46 @@ def _score(root: Node) -> list[Node]:
             continue
         order.append(node)
         stack += [x for x in reversed(node.items) if isinstance(x, Node)]
+    return order
+
+
+def _skip_marked(root: Node) -> None:
+    """Skip marked elements, but none around the longest article or main element.
+
+    On pages without article elements, one that holds most of the points stays too.
+    """
+    order = _kept(root)
     for node in reversed(order):
         own = "".join(x[0] for x in node.items if isinstance(x, tuple)).strip()
         linked = sum(len(x[0].strip()) for x in node.items if isinstance(x, tuple) and x[1])
         if own:
-            points = (1 + min(3, len(own) / 100) + own.count(",")) * (1 - min(1, linked / len(own)))
+            node.own = len(own), linked, (1 + min(3, len(own) / 100) + own.count(",")) * (1 - min(1, linked / len(own)))
+        node.weight += node.own[2]
+        if node.parent and not node.marks & LONG_MARKS:
+            node.parent.weight += node.weight
+    around, found = set(), {}
+    for name in ("main", "article"):
+        found[name] = node = max((x for x in order if x.name == name and x.weight and not x.marks & LONG_MARKS), key=lambda x: x.weight, default=None)
+        while node:
+            around.add(node)
+            node = node.parent
+    for node in order:
+        if node.marks and node.name != "article" and node not in around:
+            node.skipped = bool(found["article"] or node.marks & LONG_MARKS) or 2 * node.weight <= root.weight
+
+
+def _score(root: Node) -> list[Node]:
+    """Give every paragraph's points to its ancestors; returns all kept blocks in page order."""
+    order = _kept(root)
+    for node in reversed(order):
+        own, linked, points = node.own
+        if own:
             # Half for each further step up: the parent is the container, not the body.
             above, part = (node if node.name not in ("p", "li", "pre", "td", "h1", "h2", "h3", "h4", "h5", "h6") else node.parent), 1.0
             while above and part > 0.1:
                 above.points += points * part
                 above, part = above.parent, part / 2
-        node.length, node.linked = node.length + len(own), node.linked + linked
+        node.length, node.linked = node.length + own, node.linked + linked
         if node.parent:
             node.parent.length += node.length
             node.parent.linked += node.linked
@@ -165,6 +205,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    _skip_marked(builder.root)
     nodes = _score(builder.root)
     best = max((x for x in nodes if x.length), key=lambda x: x.points, default=None)
     if best is None:
