@@ -213,10 +213,15 @@ def main_text(html: str | None) -> str:
     around = best
     while around and around.name not in ("article", "main"):
         around = around.parent
+    density = lambda x: 1 - x.linked / max(1, x.length)
+    if not around and best.parent:
+        for x in best.parent.items:
+            if isinstance(x, Node) and x is not best and x.length and density(x) <= 0.5:
+                x.skipped = True
+        return " ".join(_blocks(best.parent))
     best = around or best
     kept = [best]
     if best.parent:
-        density = lambda x: 1 - x.linked / max(1, x.length)
         others = [x for x in best.parent.items if isinstance(x, Node)]
         kept = [x for x in others if x is best or not x.skipped and x.length and density(x) > 0.5 and (x.points * density(x) >= 0.2 * best.points or x.name in ("p", "h1", "h2"))]
     return " ".join(block for node in kept for block in _blocks(node))
