@@ -104,9 +104,9 @@ def _transitions(counts: dict[int, int], weight: float = 5.0) -> list[float]:
 def find_secrets(docs: DataFrame, ratios: list[float], margin: float = 0.5) -> DataFrame:
     """Add ``secret_spans``: (start, kind, end) by start, then kind; end exclusive.
 
-    ``kind`` counts in ``KINDS``. A run of 20 or more key characters that touches
-    no pattern's match is ``random`` if its mean log-likelihood ratio per pair of
-    characters exceeds ``margin``. Null and empty texts have no spans.
+    ``kind`` counts in ``KINDS``. A run of 20 or more key characters that no
+    pattern's match covers whole is ``random`` if its mean log-likelihood ratio per
+    pair of characters exceeds ``margin``. Null and empty texts have no spans.
     """
     table = F.split(F.lit(",".join(f"{x:.3f}" for x in ratios)), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
@@ -117,8 +117,8 @@ def find_secrets(docs: DataFrame, ratios: list[float], margin: float = 0.5) -> D
         return total > margin * (F.length(run) - 1)
 
     found = docs.withColumn("__base", _base_spans(text)).withColumn("__runs", _spans(text, RUN, 3, random))
-    apart = lambda run: ~F.exists("__base", lambda x: (x["start"] < run["end"]) & (run["start"] < x["end"]))
-    return found.withColumn("secret_spans", F.array_sort(F.concat("__base", F.filter("__runs", apart)))).drop("__base", "__runs")
+    uncovered = lambda run: ~F.exists("__base", lambda x: (x["start"] <= run["start"]) & (run["end"] <= x["end"]))
+    return found.withColumn("secret_spans", F.array_sort(F.concat("__base", F.filter("__runs", uncovered)))).drop("__base", "__runs")
 
 
 def redact_secrets(found: DataFrame, mark: str = "[secret]") -> DataFrame:
