@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidings.llm.common import stored
 from tidings.llm.mixing import mix
-from tidings.llm.ngram_join import near_duplicates
+from tidings.llm.ngram_join import one_of_each_group
 from tidings.llm.pieces import default_model, encode, load_vocabulary
 from tidings.llm.queries import held_out
 from tidings.llm.secrets import find_secrets, fit_random_strings, redact_secrets
@@ -31,10 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the smallest doc_id of each group of near duplicates, once; rows without id all stay."""
-    groups = near_duplicates(docs, words=5, percent=80)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))
+    return one_of_each_group(docs, words=5, percent=80)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -179,6 +180,31 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The row with the smallest doc_id of each group of ``near_duplicates``, once.
+
+    Texts of different groups stay even if they share an id. Rows without id all stay.
+    """
+
+    @F.pandas_udf("long")
+    def key(texts: pd.Series) -> pd.Series:
+        column = pa.array(texts, pa.string(), from_pandas=True)
+        return pd.Series([set_key(x) for _, _, data, starts in text_chunks(column) for x in ngram_sets(data, starts, words)], dtype="Int64")
+
+    chosen = grouped(docs, words, percent).filter("first AND doc_id IS NOT NULL").select("doc_id", "node").distinct()
+    repeated = docs.groupBy("doc_id").agg((F.count("*") > 1).alias("__repeated"))
+    chosen = stored(chosen.withColumnRenamed("node", "__node").join(repeated, "doc_id"), "ngram-chosen")
+    named = docs.join(chosen, "doc_id")
+    kept = named.filter("NOT __repeated").select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))
+    if chosen.filter("__repeated").isEmpty():
+        return kept
+    # An id's rows are told apart by their sets; of rows with one set, the same one stays in every run.
+    row = F.struct(*docs.columns)
+    several = named.filter("__repeated").withColumn("__key", key("text")).filter("__key <=> __node")
+    several = several.groupBy("doc_id", "__node").agg(F.min_by(row, F.struct(F.xxhash64("text"), F.to_json(row))).alias("row"))
+    return kept.unionByName(several.select("row.*"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents by links between sets of ``words``-word n-grams.
 
@@ -188,6 +214,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     component_id, the smallest doc_id that links lead to. Null and blank texts have
     no n-grams and stand alone. Repeated rows are returned as often as they come.
     """
+    return grouped(docs, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with each row's ``node``, and whether it is the ``first`` of its group."""
     rows = stored(prefixes(docs, words, percent), "ngram-prefixes")
     sets = rows.filter("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix")
@@ -246,7 +277,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     roots = components(links)
 
     owner = sets.select("node", "doc_id", "copies").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    first = owner.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members"))
-    placed = join_spread(owner.select("node", "copies", "root"), first, "root", "members").select("node", "copies", "component_id")
-    filled = join_spread(rows.filter("node IS NOT NULL").select("doc_id", "n_shingles", "node"), placed, "node", "copies").drop("node")
-    return filled.unionByName(rows.filter("node IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    first = owner.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min_by("node", F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("chosen"), F.count("*").alias("members"))
+    placed = join_spread(owner.select("node", "copies", "root"), first, "root", "members").select("node", "copies", "component_id", (F.col("node") == F.col("chosen")).alias("chosen"))
+    filled = join_spread(rows.filter("node IS NOT NULL").select("doc_id", "n_shingles", "node"), placed, "node", "copies")
+    filled = filled.select("doc_id", "n_shingles", "component_id", "node", (F.col("chosen") & (F.col("doc_id") == F.col("component_id"))).alias("first"))
+    return filled.unionByName(rows.filter("node IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "node", F.lit(True).alias("first")))
