@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path in it, for files that Spark has no format for.
+
+    Paths without a scheme and ``file:`` are local or mounted, as is ``dbfs:``;
+    ``s3a:`` and ``s3n:`` are S3. What ``pyarrow.fs`` knows besides (``gs``, ``hdfs``,
+    ``abfs``) works as it is; other schemes are an error.
+    """
+    scheme, colon, rest = path.rstrip("/").partition(":")
+    if not colon or "/" in scheme or scheme in ("file", "dbfs"):
+        mounted = "/" + rest.lstrip("/") if colon and "/" not in scheme else path.rstrip("/")
+        return fs.LocalFileSystem(), f"/dbfs{mounted}" if scheme == "dbfs" else mounted
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}")
+
+
 def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.llm.collocations import find_collocations
+from tidings.llm.fill_in_middle import fill_in_middle, restore
 from tidings.llm.html_text import extract_main_text
 from tidings.llm.mixing import allocate
 from tidings.llm.ngram_join import near_duplicates
@@ -16,6 +18,7 @@ from tidings.llm.pieces import decode, default_model, encode, load_vocabulary
 from tidings.llm.quality import fit_quality, score_quality
 from tidings.llm.secrets import find_secrets, fit_random_strings, written
 from tidings.llm.syncmers import compare_with_edits
+from tidings.llm.token_files import default_tokenizer, read_tokens, write_tokens
 from tidings.llm.topk import top_k, whole_numbers
 from tidings.llm.toxicity import fit_toxicity, score_toxicity
 from tidings.llm.warc import read_archives, write_archives
@@ -100,3 +103,25 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     encoded = encode(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
     found = encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids")
     return decode(found, vocabulary)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest set phrases of each language, of two or three words."""
+    return find_collocations(read_table(spark, folder, "documents").select("lang", "text"))
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document rearranged to fill in its middle, and what the rearranged text restores to."""
+    made = fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", F.col("made.units").alias("n"), "made.form", "made.prefix_chars", "made.middle_chars",
+        F.sha2(F.col("made.text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restore(F.col("made.text"), F.col("made.form")).cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as flat token files under the shared folder; returns what the files hold."""
+    target = new_work_dir(spark, "tokens")
+    write_tokens(read_table(spark, folder, "documents"), target, default_tokenizer())
+    return read_tokens(spark, target, ids=False).drop("token_ids")
