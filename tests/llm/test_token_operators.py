@@ -50,6 +50,7 @@ def plain_collocations(rows, least, top):
 def test_collocations_equal_a_full_count(spark, monkeypatch, held):
     monkeypatch.setattr(collocations, "HELD", held)
     monkeypatch.setattr(collocations, "BURST", 8)
+    monkeypatch.setattr(collocations, "RUN_WORDS", held // 4)
     draw = random.Random(5)
     words = ["New", "york", "city", "é", "of", "the", "the", "of", "a b", "x-y", "10"]
     texts = ["".join(draw.choice(words) + draw.choice([" ", " ", " ", "\t", ". ", ",", "\n"]) for _ in range(60)) for _ in range(80)]

@@ -26,7 +26,8 @@ from tidings.llm.common import LOWER, mix, stored, text_chunks, word_hashes
 RUNS = "lang string, prefix string, rest string, n long"
 ID_BITS = 21
 BURST = 1 << 12
-HELD = 1 << 20
+HELD = 1 << 19
+RUN_WORDS = 1 << 20
 FILTER_BITS = 27
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -96,9 +97,8 @@ class PhraseTrie:
         order = np.argsort(keys)
         return keys[order], numbers[order]
 
-    def spelled(self, keys: np.ndarray) -> tuple[pa.Array, pa.Array]:
-        """The prefix of each phrase, its first two words, and the rest."""
-        names = pa.array(self.ids, pa.binary())
+    def spelled(self, keys: np.ndarray, names: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The prefix of each phrase, its first two words, and the rest; ``names`` are the words by id."""
         words = [names.take(pa.array((keys >> (ID_BITS * k)) & ((1 << ID_BITS) - 1))) for k in reversed(range(self.length))]
         prefix = pc.binary_join_element_wise(*words[:2], b" ") if self.length > 1 else words[0]
         return prefix, words[2] if self.length > 2 else pa.array([b""] * len(keys), pa.binary())
@@ -162,14 +162,30 @@ def count_phrases(texts: DataFrame, length: int, within: np.ndarray | None = Non
 
     def runs(tries: dict[str, PhraseTrie], keep: int) -> Iterator[pa.RecordBatch]:
         for lang, trie in tries.items():
+            names = pa.array(trie.ids, pa.binary())
             for keys, numbers in trie.spill(keep):
                 for first in range(0, len(keys), 1 << 17):
-                    prefix, rest = trie.spelled(keys[first : first + (1 << 17)])
+                    prefix, rest = trie.spelled(keys[first : first + (1 << 17)], names)
                     own = [pa.repeat(pa.scalar(lang), len(prefix)), prefix.cast(pa.string()), rest.cast(pa.string()), pa.array(numbers[first : first + (1 << 17)])]
                     yield pa.record_batch(own, ["lang", "prefix", "rest", "n"])
             if not keep:
                 trie.clear()
 
+    def phrases(trie: PhraseTrie, lang: str, words: pa.Array, piece: np.ndarray) -> np.ndarray:
+        """The packed phrases of a run of words that stand in one piece and hold no rare part."""
+        words = words.dictionary_encode()
+        names, places = words.dictionary.to_pylist(), words.indices.to_numpy()
+        kept = piece[: len(piece) - length + 1] == piece[length - 1 :]
+        beside = lambda values, size: [values[k : len(values) - size + 1 + k] for k in range(size)]
+        if shared.value is not None:
+            slots = _slots(beside(_codes(names)[places], length - 1), lang)
+            known = (shared.value[slots >> 6] >> (slots & 63)) & 1 == 1
+            kept &= known[:-1] & known[1:]
+        packed = np.zeros(len(kept), np.int64)
+        for ids in beside(trie.number(names)[places], length):
+            packed = (packed << ID_BITS) | ids
+        return packed[kept]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = {}
         for batch in batches:
@@ -177,24 +193,14 @@ def count_phrases(texts: DataFrame, length: int, within: np.ndarray | None = Non
                 trie = tries.setdefault(lang, PhraseTrie(length))
                 for _, _, data, starts in text_chunks(batch.column("text").filter(pc.equal(batch.column("lang"), lang))):
                     words, piece = split_words(LOWER[data], starts)
-                    if len(words) < length:
-                        continue
-                    words = words.dictionary_encode()
-                    names, places = words.dictionary.to_pylist(), words.indices.to_numpy()
-                    runs_of = lambda values, size: [values[k : len(values) - size + 1 + k] for k in range(size)]
-                    kept = piece[: len(piece) - length + 1] == piece[length - 1 :]
-                    if shared.value is not None:
-                        slots = _slots(runs_of(_codes(names)[places], length - 1), lang)
-                        known = (shared.value[slots >> 6] >> (slots & 63)) & 1 == 1
-                        kept &= known[:-1] & known[1:]
-                    if len(trie.ids) + len(names) >= 1 << ID_BITS:
-                        yield from runs({lang: trie}, 0)
-                    packed = np.zeros(len(kept), np.int64)
-                    for ids in runs_of(trie.number(names)[places], length):
-                        packed = (packed << ID_BITS) | ids
-                    trie.add(packed[kept])
-                    if sum(map(len, tries.values())) > HELD:
-                        yield from runs(tries, HELD // (2 * len(tries)))
+                    # Runs overlap, so that each phrase begins in exactly one.
+                    for first in range(0, len(words) - length + 1, RUN_WORDS):
+                        if len(trie.ids) > HELD:
+                            yield from runs({lang: trie}, 0)
+                        run = slice(first, first + RUN_WORDS + length - 1)
+                        trie.add(phrases(trie, lang, words[run], piece[run]))
+                        if sum(map(len, tries.values())) > HELD:
+                            yield from runs(tries, HELD // (2 * len(tries)))
         yield from runs(tries, 0)
 
     merged = texts.mapInArrow(count, RUNS).repartition("lang", "prefix").groupBy("lang", "prefix", "rest").agg(F.sum("n").alias("n"))
