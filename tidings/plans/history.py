@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.operators import article_store, cleaning, history, profiling
+from tidings.operators import article_store, clean_store, cleaning, history, profiling
 from tidings.operators import sentiment as scoring
-from tidings.plans.sql_parts import clean_ctes, title_score_ctes
+from tidings.plans.sql_parts import _marked, clean_ctes, title_score_ctes
 from tidings.schemas import CLEAN_COLUMNS, CLEAN_DDL, RAW_COLUMNS
 from tidings.session import new_work_dir, use_utc
 from tidings.sources.files import read_snapshot_files, write_snapshot_table
@@ -51,6 +51,27 @@ def clean_snapshots_incremental(spark: SparkSession, folder: str, target: str |
 CLEAN_SNAPSHOTS_INCREMENTAL_SQL = f"WITH {SNAPSHOT_CLEAN_CTES}\nSELECT * FROM clean"
 
 
+def extend_clean_table(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Add the snapshots that the stored clean table lacks; returns the whole table.
+
+    The table always equals a cleaning of the full history, with the snapshot that
+    first held each row.
+    """
+    use_utc(spark)
+    store = store or new_work_dir(spark, "clean-store")
+    clean_store.add_snapshots(read_headline_snapshots(spark, folder), store)
+    return clean_store.read_clean(spark, store)
+
+
+_FIRST_SEEN = f"""(
+  SELECT min(snapshot) AS added_snapshot, {", ".join(RAW_COLUMNS)}
+  FROM (SELECT snapshot, {_marked(RAW_COLUMNS)} FROM headline_snapshots)
+  GROUP BY {", ".join(RAW_COLUMNS)}
+)"""
+EXTEND_CLEAN_TABLE_SQL = f"""WITH {clean_ctes(keep="added_snapshot", source=_FIRST_SEEN)}
+SELECT {", ".join(CLEAN_COLUMNS)}, added_snapshot FROM clean"""
+
+
 def title_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Links whose headline changed between collection runs."""
     return history.title_revisions(snapshot_clean_table(spark, folder))
