@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidings.plans import estimates, learning
+from tidings.plans import headlines as headline_jobs
 from tests.oracle import duck
 from tidings.plans.sql_parts import CLEAN_CTES, SCORED_CTES
 
@@ -146,12 +147,15 @@ def test_story_chain_links_transitively(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e"}
 
 
-def test_classifiers_beat_majority_class(spark, sf01):
-    for job in (learning.topic_classifier, learning.lexicon_label_model):
-        m = job(spark, sf01).collect()
-        held = sum(r.held_out for r in m)
-        correct = sum(r.correct for r in m)
-        majority = max(r.held_out for r in m)
+def test_classifiers_label_every_headline_and_beat_the_majority_class(spark, sf01, tmp_path):
+    for job, label in ((learning.topic_classifier, "topic"), (learning.lexicon_label_model, "sentiment_label")):
+        rows = job(spark, sf01, str(tmp_path / label))
+        headlines = headline_jobs.clean_table(spark, sf01).filter("title <> ''").select("url", "title", "topic").distinct()
+        assert rows.select("url", "title").distinct().count() == headlines.select("url", "title").distinct().count()
+        assert rows.filter(f"predicted_{label} IS NULL").isEmpty()
+        metrics = spark.read.parquet(str(tmp_path / label / "metrics")).collect()
+        held, correct = sum(r.held_out for r in metrics), sum(r.correct for r in metrics)
+        majority = max(r.held_out for r in metrics)
         assert held > 0 and correct / held > majority / held, (job.__name__, correct, held, majority)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StopWordsRemover, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.session import cut_lineage
@@ -20,10 +20,14 @@ from tidings.session import cut_lineage
 NUM_FEATURES = 1 << 16
 
 
-def split_by_link(df: DataFrame, held_out: float = 0.2, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Deterministic train / held-out split on a seeded hash of ``url``."""
-    u = F.pmod(F.xxhash64(F.lit(seed), F.col("url")), F.lit(10_000)) / F.lit(10_000.0)
-    return df.filter(u >= held_out), df.filter(u < held_out)
+def link_share(seed: int = 7) -> Column:
+    """A number from 0 to 1 drawn for each ``url`` by a seeded hash."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.col("url")), F.lit(10_000)) / F.lit(10_000.0)
+
+
+def split_by_link(df: DataFrame, held_out: float = 0.2) -> tuple[DataFrame, DataFrame]:
+    """Deterministic train / held-out split by link."""
+    return df.filter(link_share() >= held_out), df.filter(link_share() < held_out)
 
 
 def text_classifier(label_col: str, stop_words: list[str] | None = None) -> Pipeline:
@@ -41,9 +45,9 @@ def text_classifier(label_col: str, stop_words: list[str] | None = None) -> Pipe
 
 
 def predict(model: PipelineModel, df: DataFrame, label_col: str) -> DataFrame:
-    """Adds ``predicted_<label_col>`` as the original label text."""
+    """Adds ``predicted_<label_col>`` as the original label text; rows need no label of their own."""
     labels = model.stages[0].labels
-    out = model.transform(df)
+    out = PipelineModel(model.stages[1:]).transform(df)
     decode = IndexToString(inputCol="prediction", outputCol=f"predicted_{label_col}", labels=labels)
     return decode.transform(out)
 
@@ -69,13 +73,20 @@ def evaluate(predictions: DataFrame, label_col: str) -> DataFrame:
     )
 
 
-def train_and_evaluate(rows: DataFrame, label_col: str, stop_words: list[str] | None = None,
-                       held_out: float = 0.2) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training split and return the model with held-out metrics per class."""
+def train_and_label(learn_from: DataFrame, rows: DataFrame, label_col: str, target: str,
+                    stop_words: list[str] | None = None, held_out: float = 0.2) -> DataFrame:
+    """Train on labelled rows and label ``rows``, as ``predicted_<label_col>`` beside their columns.
+
+    Both tables have url, title and the label column. Part of ``learn_from`` is held
+    out; its metrics per class go to ``<target>/metrics``, the model to ``<target>/model``.
+    """
     # Training makes several passes (indexing, document frequencies, class
     # sums); the input is materialised once in the shared folder instead of
     # being recomputed by each pass.
-    rows = cut_lineage(rows)
-    train, test = split_by_link(rows, held_out)
+    learn_from = cut_lineage(learn_from)
+    train, test = split_by_link(learn_from, held_out)
     model = text_classifier(label_col, stop_words).fit(train)
-    return model, evaluate(predict(model, test, label_col), label_col)
+    model.write().overwrite().save(f"{target}/model")
+    evaluate(predict(model, test, label_col), label_col).write.mode("overwrite").parquet(f"{target}/metrics")
+    predicted = predict(model, rows, label_col).select(*rows.columns, f"predicted_{label_col}")
+    return predicted.withColumn("held_out", link_share() < held_out)

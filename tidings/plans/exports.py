@@ -13,7 +13,7 @@ from tidings.plans.headlines import clean_table
 from tidings.plans.sentiment import scored_table
 from tidings.plans.sql_parts import CLEAN_CTES, SCORED_CTES
 from tidings.schemas import CLEAN_DDL, SCORED_COLUMNS, SCORED_DDL
-from tidings.session import new_work_dir, use_utc
+from tidings.session import cut_lineage, new_work_dir, use_utc
 from tidings.sources.files import read_clean_csv, read_report_csv, write_csv_table, write_report_tables, write_scored_table
 from tidings.sources.tables import read_if_present, read_lexicon, read_modifiers, stop_words
 
@@ -122,13 +122,15 @@ def score_and_report_sentiment(spark: SparkSession, folder: str, target: str | N
 
 
 def dashboard_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The dataset behind a dashboard's charts, written as CSV with a header and returned typed."""
-    facts = tone.dashboard_facts(scored_table(spark, folder))
-    path = write_csv_table(facts, target or new_work_dir(spark, "dashboard"))
-    return read_report_csv(spark, path, DASHBOARD_DDL)
+    """The dataset behind a dashboard's charts, written as CSV with a header.
+
+    Returns the rows as computed: CSV cannot tell an empty topic from a missing one.
+    """
+    facts = cut_lineage(tone.dashboard_facts(scored_table(spark, folder)))
+    write_csv_table(facts, target or new_work_dir(spark, "dashboard"))
+    return facts
 
 
-DASHBOARD_DDL = "date DATE, topic STRING, source_name STRING, sentiment_label STRING, articles BIGINT, compound_sum DOUBLE"
 DASHBOARD_FACTS_SQL = f"""WITH {SCORED_CTES}
 SELECT date, topic, source_name, sentiment_label, count(*) AS articles,
        sum(CAST(round(compound * 10000) AS BIGINT)) / 10000 AS compound_sum

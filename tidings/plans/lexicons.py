@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators import lexicon as published
 from tidings.operators import sentiment as scoring
+from tidings.operators import word_ratings
 from tidings.operators.sentiment_reports import compound_units
 from tidings.plans.headlines import clean_table
-from tidings.plans.sql_parts import WHITESPACE_SQL
+from tidings.plans.sql_parts import CLEAN_CTES, WHITESPACE_SQL, title_score_ctes
 from tidings.schemas import LEXICON_DDL
-from tidings.session import new_work_dir
+from tidings.session import cut_lineage, new_work_dir
 from tidings.sources.files import write_scored_table
-from tidings.sources.tables import read_lexicon, read_modifiers, read_table
+from tidings.sources.tables import read_lexicon, read_modifiers, read_table, stop_words
 
 
 def import_lexicon(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -66,3 +69,41 @@ def switch_lexicon(spark: SparkSession, folder: str, target: str | None = None)
         F.count_if(F.col("sentiment_label") == "Negative").alias("new_negative"),
         F.count_if(F.col("old_label") != F.col("sentiment_label")).alias("changed_labels"),
     )
+
+
+def extend_lexicon(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Learn ratings for words that the lexicon lacks, and label the headlines it could not judge.
+
+    Writes ``<target>/lexicon``, the given rows with the learnt ones;
+    ``<target>/labels``, the headlines without a lexicon word, scored with it; and
+    ``<target>/report``, how often learnt ratings alone are right about held-back
+    headlines, beside always Neutral. Returns the learnt ratings.
+    """
+    target = target or new_work_dir(spark, "extended-lexicon")
+    lexicon, modifiers = read_lexicon(spark, folder), read_modifiers(spark, folder)
+    titles = cut_lineage(clean_table(spark, folder).select("title").distinct())
+    rated = cut_lineage(word_ratings.score_titles(word_ratings.rated_titles(titles, lexicon), lexicon, modifiers).select("title", "compound"))
+    known = reduce(DataFrame.union, [
+        scoring.keyed_tokens(lexicon, "valence").select("lw"), scoring.keyed_tokens(modifiers, "role").select("lw"),
+        stop_words(spark, folder, "in_report").select(F.lower("word")),
+    ]).select(F.col("lw").alias("token")).distinct()
+
+    learnt = cut_lineage(word_ratings.learn_ratings(rated, known))
+    lexicon.unionByName(learnt.select("token", "valence")).write.mode("overwrite").parquet(f"{target}/lexicon")
+    extended = spark.read.schema(LEXICON_DDL).parquet(f"{target}/lexicon")
+    missed = titles.join(rated, "title", "left_anti")
+    word_ratings.score_titles(missed, extended, modifiers).write.mode("overwrite").parquet(f"{target}/labels")
+    word_ratings.compare_with_neutral(rated, known, modifiers).write.mode("overwrite").parquet(f"{target}/report")
+    return learnt
+
+
+EXTEND_LEXICON_SQL = f"""WITH {CLEAN_CTES},{title_score_ctes()},
+rated AS (SELECT title FROM score_toks2 GROUP BY title HAVING count(val) > 0),
+held AS (SELECT DISTINCT title, lw AS token FROM score_toks2 JOIN rated USING (title))
+SELECT token, count(*) AS titles,
+       4.0 * sum(CAST(round(compound * 10000) AS BIGINT)) / (10000 * (count(*) + {word_ratings.PRIOR})) AS valence
+FROM held JOIN title_scores USING (title)
+WHERE regexp_matches(token, '\\p{{L}}')
+  AND token NOT IN (SELECT lower(token) FROM lexicon) AND token NOT IN (SELECT lower(token) FROM modifiers)
+  AND token NOT IN (SELECT lower(word) FROM stop_words WHERE in_report)
+GROUP BY token"""
