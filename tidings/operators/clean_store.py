@@ -103,10 +103,15 @@ def add_snapshots(raw: DataFrame, store: str, buckets: int = 64) -> int:
     return span.n
 
 
-def read_clean(spark: SparkSession, store: str) -> DataFrame:
-    """The clean table of all finished runs, with the snapshot that added each row."""
-    _, last, _ = _last_run(spark, store)
+def last_run(spark: SparkSession, store: str) -> int:
+    """The number of the store's last finished run, -1 if there is none."""
+    return _last_run(spark, store)[1]
+
+
+def read_clean(spark: SparkSession, store: str, after: int = -1) -> DataFrame:
+    """The clean table, with the snapshot that added each row; with ``after``, only what later runs added."""
+    last = last_run(spark, store)
     if last < 0:
         return spark.createDataFrame([], STORED_DDL)
     rows = spark.read.schema(f"{STORED_DDL}, batch INT").parquet(f"{store}/clean")
-    return rows.filter(F.col("batch") <= last).select(*STORED_COLUMNS)
+    return rows.filter(F.col("batch").between(after + 1, last)).select(*STORED_COLUMNS)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidings.operators import approx, cleaning, stories
+from tidings.operators import approx, cleaning, period_counts, stories
 from tidings.plans.headlines import clean_table
 from tidings.plans.sentiment import scored_table
-from tidings.session import use_utc
+from tidings.session import new_work_dir, use_utc
 from tidings.sources.tables import read_headline_snapshots, stop_words
 
 SAMPLE_FRACTION = 0.01
@@ -51,3 +51,12 @@ def sample_headlines_per_topic(spark: SparkSession, folder: str,
 def syndicated_story_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links grouped transitively through shared normalised headlines."""
     return stories.syndicated_story_groups(clean_table(spark, folder))
+
+
+def distinct_counts_by_period(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Distinct articles and publishers of the 30 days up to each date, from stored daily summaries."""
+    target = target or new_work_dir(spark, "date-summaries")
+    period_counts.summarize_dates(clean_table(spark, folder)).write.mode("overwrite").parquet(target)
+    summaries = spark.read.schema(period_counts.SUMMARY_DDL).parquet(target)
+    counts = period_counts.count_periods(summaries, period_counts.trailing_periods(summaries))
+    return counts.drop("first_date")

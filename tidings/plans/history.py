@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.operators import article_store, clean_store, cleaning, history, profiling
+from tidings.operators import article_store, clean_store, cleaning, history, profiling, search_index
 from tidings.operators import sentiment as scoring
 from tidings.plans.sql_parts import _marked, clean_ctes, title_score_ctes
 from tidings.schemas import CLEAN_COLUMNS, CLEAN_DDL, RAW_COLUMNS
@@ -72,6 +72,31 @@ EXTEND_CLEAN_TABLE_SQL = f"""WITH {clean_ctes(keep="added_snapshot", source=_FIR
 SELECT {", ".join(CLEAN_COLUMNS)}, added_snapshot FROM clean"""
 
 
+def build_search_index(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Bring the stored clean table and its word index up to date; returns the index.
+
+    Only words of rows that the clean table gained since the last run are counted.
+    ``search_index.search`` answers keyword searches from ``<target>/index``.
+    """
+    target = target or new_work_dir(spark, "search")
+    extend_clean_table(spark, folder, f"{target}/clean")
+    last, done = clean_store.last_run(spark, f"{target}/clean"), search_index.indexed_run(spark, f"{target}/index")
+    if last > done:
+        search_index.add_rows(clean_store.read_clean(spark, f"{target}/clean", after=done), f"{target}/index", last)
+    return search_index.read_index(spark, f"{target}/index")
+
+
+BUILD_SEARCH_INDEX_SQL = f"""WITH {clean_ctes()},
+words AS (
+  SELECT url, list_distinct(list_transform(regexp_extract_all(title || ' ' || description || ' ' || content, '[\\p{{L}}\\p{{Nd}}_]+'), lambda x: lower(x))) AS every,
+         list_transform(regexp_extract_all(title, '[\\p{{L}}\\p{{Nd}}_]+'), lambda x: lower(x)) AS in_title
+  FROM clean
+),
+held AS (SELECT url, unnest(every) AS word, in_title FROM words)
+SELECT word, url, count(*) AS rows, count(*) FILTER (WHERE list_contains(in_title, word)) AS title_rows
+FROM held GROUP BY word, url"""
+
+
 def title_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Links whose headline changed between collection runs."""
     return history.title_revisions(snapshot_clean_table(spark, folder))

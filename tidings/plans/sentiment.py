@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidings.operators import periods
 from tidings.operators import sentiment as scoring
 from tidings.operators import sentiment_reports as tone
 from tidings.operators import terms
@@ -323,3 +324,8 @@ t AS (SELECT m, topic, sum(a) AS n, sum(a0) AS n0, CAST(sum(s0) AS DOUBLE) / sum
 SELECT m AS month_start, topic, source_name, CAST(a AS BIGINT) AS articles, CAST(a0 AS BIGINT) AS previous_articles,
        round(((s - a * m0) / n - (s0 - a0 * m0) / n0) / 10000, 6) AS contribution
 FROM c JOIN t USING (m, topic) WHERE n > 0 AND n0 > 0"""
+
+
+def sentiment_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The turning points in each topic's tone, as periods of steady daily sentiment."""
+    return periods.sentiment_periods(topic_daily_sentiment(spark, folder))
