@@ -18,6 +18,7 @@ title and scored by the same rules.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -128,7 +129,7 @@ def _lookup(m: Column, keys: tuple, key: Column) -> Column:
     return F.when(key.isin(*keys), F.try_element_at(m, key))
 
 
-def _token_structs(text: Column, lookups: Lookups) -> Column:
+def _token_structs(words: Column, lookups: Lookups) -> Column:
     def tok(w: Column) -> Column:
         return _let(F.lower(w), lambda lw: F.struct(
             w.alias("w"), lw.alias("lw"),
@@ -137,7 +138,7 @@ def _token_structs(text: Column, lookups: Lookups) -> Column:
             ((w == F.upper(w)) & (w != lw)).alias("up"),
         ))
 
-    return F.transform(sentiment_words(text), tok)
+    return F.transform(words, tok)
 
 
 def _emphasis(text: Column) -> Column:
@@ -271,32 +272,37 @@ def _finish(vals: Column, e: Column) -> Column:
 _EMPTY_TOKS = "array<struct<w:string,lw:string,val:double,role:string,up:boolean>>"
 
 
-def score_column(text: Column, lookups: Lookups) -> Column:
+def score_column(text: Column, lookups: Lookups, words: Callable[[Column], Column] = sentiment_words) -> Column:
     """Scores of a text column by in-row lookups; null or empty text scores 0."""
-    toks = F.coalesce(_token_structs(text, lookups), F.array().cast(_EMPTY_TOKS))
+    toks = F.coalesce(_token_structs(words(text), lookups), F.array().cast(_EMPTY_TOKS))
     return score_struct(text, toks)
 
 
 def add_scores(df: DataFrame, lookups: Lookups, text_col: str = "title",
-               out_col: str = "scores") -> DataFrame:
+               out_col: str = "scores", words: Callable[[Column], Column] = sentiment_words) -> DataFrame:
     """Adds ``out_col`` (struct of neg, neu, pos, compound) by in-row lookups."""
-    return df.select("*", score_column(F.col(text_col), lookups).alias(out_col))
+    return df.select("*", score_column(F.col(text_col), lookups, words).alias(out_col))
 
 
 def polarity_scores(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                    text_col: str = "title", out_col: str = "scores") -> DataFrame:
-    """Adds ``out_col``: struct of neg, neu, pos and compound for ``text_col``."""
+                    text_col: str = "title", out_col: str = "scores",
+                    words: Callable[[Column], Column] = sentiment_words) -> DataFrame:
+    """Adds ``out_col``: struct of neg, neu, pos and compound for ``text_col``.
+
+    ``words`` splits a text into the tokens that are looked up.
+    """
     lookups = load_lookups(lexicon, modifiers)
     if lookups is not None:
-        return add_scores(df, lookups, text_col, out_col)
-    return _polarity_scores_joined(df, lexicon, modifiers, text_col, out_col)
+        return add_scores(df, lookups, text_col, out_col, words)
+    return _polarity_scores_joined(df, lexicon, modifiers, text_col, out_col, words)
 
 
 def _polarity_scores_joined(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                            text_col: str, out_col: str) -> DataFrame:
+                            text_col: str, out_col: str,
+                            words: Callable[[Column], Column] = sentiment_words) -> DataFrame:
     """Join path for lexicons too large to inline: score each distinct text once."""
     texts = df.select(F.col(text_col).alias("_text")).filter(F.col("_text").isNotNull()).distinct()
-    toks = texts.select("_text", F.posexplode(sentiment_words(F.col("_text"))).alias("pos", "w"))
+    toks = texts.select("_text", F.posexplode(words(F.col("_text"))).alias("pos", "w"))
     toks = toks.withColumn("lw", F.lower("w")).withColumn("up", is_upper(F.col("w")))
     lex = keyed_tokens(lexicon, "valence").select("lw", F.col("valence").cast("double").alias("val"))
     mods = keyed_tokens(modifiers, "role")

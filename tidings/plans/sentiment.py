@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators import periods
+from tidings.operators import phrases as rated_phrases
 from tidings.operators import sentiment as scoring
 from tidings.operators import sentiment_reports as tone
 from tidings.operators import terms
@@ -329,3 +330,9 @@ FROM c JOIN t USING (m, topic) WHERE n > 0 AND n0 > 0"""
 def sentiment_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The turning points in each topic's tone, as periods of steady daily sentiment."""
     return periods.sentiment_periods(topic_daily_sentiment(spark, folder))
+
+
+def score_phrases(spark: SparkSession, folder: str, phrases: DataFrame) -> DataFrame:
+    """Scores of every distinct headline, with ``phrases`` (phrase, valence) rated as a whole."""
+    titles = clean_table(spark, folder).select("title").distinct()
+    return rated_phrases.score_phrases(titles, read_lexicon(spark, folder), read_modifiers(spark, folder), phrases)
