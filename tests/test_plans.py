@@ -7,9 +7,10 @@ import pytest
 from tidings.plans import estimates, headlines, history, profiles, responses, sentiment, terms
 
 WRITERS = {"clean_headlines", "response_status_report", "acquire_headlines", "headline_sentiment_batch",
-           "clean_snapshots_incremental", "upsert_article_store", "clean_latest_snapshot"}
+           "clean_snapshots_incremental", "upsert_article_store", "clean_latest_snapshot", "extend_clean_table",
+           "build_search_index", "article_history", "repair_publishers", "distinct_counts_by_period"}
 PYTHON_ALLOWED = {"approx_top_words"}
-SKIP = {"validate_responses", "sample_headlines_per_topic", "syndicated_story_groups"} | WRITERS
+SKIP = {"validate_responses", "sample_headlines_per_topic", "syndicated_story_groups", "story_spread", "score_phrases"} | WRITERS
 
 
 def _jobs():

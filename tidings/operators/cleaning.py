@@ -9,6 +9,8 @@ on raw values are pushed below the aggregation by the optimizer.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,11 +88,6 @@ def clean_headlines(raw: DataFrame, keep: list[str] | None = None, row_key: bool
     columns; cleaning each snapshot alone is ``keep=["snapshot"]``.
     Identical clean rows may remain: duplicates are judged on raw values.
 
-    The steps are those above, in order (duplicates, missing titles,
-    defaults, timestamps, date parts, title stripping, placeholder titles,
-    topic normalisation), fused into a few projections and filters so the
-    plan stays small.
-
     With ``row_key`` the output ends with ``_row_key``, a 64-bit hash of the
     row's raw values: distinct for every surviving row even where two clean
     rows are equal, since duplicates are removed on raw values.
@@ -101,24 +98,10 @@ def clean_headlines(raw: DataFrame, keep: list[str] | None = None, row_key: bool
     if row_key:
         raw_json = F.to_json(F.struct(*[F.col(c) for c in [*keep, *RAW_COLUMNS]]))
         deduped = deduped.withColumn("_row_key", F.xxhash64(raw_json))
-    extra = ["_row_key"] if row_key else []
-    with_title = drop_missing_titles(deduped)
-    ts = parse_iso_instant(F.col("publishedAt"))
-    typed = fill_text_defaults(with_title).select(
-        *keep, strip_whitespace(F.col("title")).alias("title"), "description", "content", "author",
-        ts.alias("publishedAt"), "url", strip_whitespace(F.lower(F.col("topic"))).alias("topic"),
-        "source_name", *extra,
-    )
-    kept = typed.filter(F.col("publishedAt").isNotNull() & (F.col("title") != F.lit(REMOVED_PLACEHOLDER)))
-    d = utc_date(F.col("publishedAt"))
-    return kept.select(
-        *keep, *RAW_COLUMNS,
-        d.alias("date"),
-        utc_hour(F.col("publishedAt")).alias("hour"),
-        F.month(d).cast("int").alias("month"),
-        day_name(d).alias("day_of_week"),
-        *extra,
-    )
+    steps = (drop_missing_titles, fill_text_defaults, parse_published_at, drop_bad_timestamps,
+             strip_titles, drop_removed_titles, normalize_topic, add_date_parts)
+    clean = reduce(DataFrame.transform, steps, deduped)
+    return clean.select(*keep, *CLEAN_COLUMNS, *(["_row_key"] if row_key else []))
 
 
 def clean_each_snapshot(raw: DataFrame) -> DataFrame:

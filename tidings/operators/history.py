@@ -9,7 +9,7 @@ would gather all of its rows on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.timestamps import stamp_to_instant
@@ -89,25 +89,18 @@ def summarize_articles(snap_clean: DataFrame) -> DataFrame:
              "first_snapshot", "last_snapshot", "times_seen")
 
 
-def merge_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge two article summaries over disjoint snapshot sets.
+def article_history(snap_clean: DataFrame) -> DataFrame:
+    """Every version of each article's text, with the snapshots between which it held.
 
-    The side with the later ``last_snapshot`` supplies the article columns
-    (the stored side on a tie); first and last snapshots widen and the
-    snapshot counts add up.
+    An article is a link and topic. Of several texts in one snapshot the least counts,
+    so a window holds one row per snapshot, also for a link that returns in all.
     """
-    o = old.select(*[F.col(c).alias(f"o_{c}") for c in STORE_COLUMNS])
-    n = new.select(*[F.col(c).alias(f"n_{c}") for c in STORE_COLUMNS])
-    cond = (F.col("o_url") == F.col("n_url")) & F.col("o_topic").eqNullSafe(F.col("n_topic"))
-    j = o.join(n, cond, "full_outer")
-    take_new = F.col("o_url").isNull() | (
-        F.col("n_url").isNotNull() & (F.col("n_last_snapshot") > F.col("o_last_snapshot"))
-    )
-    pick = [F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(f"o_{c}")).alias(c)
-            for c in ["url", "topic", *ARTICLE_COLUMNS]]
-    return j.select(
-        *pick,
-        F.least("o_first_snapshot", "n_first_snapshot").alias("first_snapshot"),
-        F.greatest("o_last_snapshot", "n_last_snapshot").alias("last_snapshot"),
-        (F.coalesce("o_times_seen", F.lit(0)) + F.coalesce("n_times_seen", F.lit(0))).alias("times_seen"),
-    )
+    told = F.struct("title", "description", "content")
+    seen = snap_clean.groupBy("url", "topic", "snapshot").agg(F.min(told).alias("text"))
+    order = Window.partitionBy("url", "topic").orderBy("snapshot")
+    changed = ~F.col("text").eqNullSafe(F.lag("text").over(order))
+    numbered = seen.withColumn("_new", changed.cast("int")).withColumn("version_no", F.sum("_new").over(order).cast("int"))
+    versions = numbered.groupBy("url", "topic", "version_no").agg(
+        F.first("text").alias("text"), F.min("snapshot").alias("valid_from"), F.count("*").alias("times_seen"))
+    after = F.lead("valid_from").over(Window.partitionBy("url", "topic").orderBy("version_no"))
+    return versions.select("url", "topic", "version_no", "text.*", "valid_from", after.alias("valid_to"), "times_seen")

@@ -8,7 +8,7 @@ are small (one row per group) and are sorted last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -205,6 +205,11 @@ def cross_topic_articles(clean: DataFrame) -> DataFrame:
     return per_url.filter(F.col("n_topics") >= 2)
 
 
+def site_host(url: Column) -> Column:
+    """The host of a link, lower-cased and without ``www.``; empty if it has none."""
+    return F.regexp_replace(F.lower(F.regexp_extract(url, r"(?s)\A.*?://([^/?#:]*)", 1)), r"\Awww\.", "")
+
+
 def publisher_directory(clean: DataFrame) -> DataFrame:
     """``host, publisher, articles, unnamed, spellings``: one publisher name for each news site.
 
@@ -212,7 +217,7 @@ def publisher_directory(clean: DataFrame) -> DataFrame:
     most articles, in its commonest spelling. Counts are aggregated by spelling,
     then by name, then by host, so a busy site is one small group at each step.
     """
-    host = F.regexp_replace(F.lower(F.regexp_extract("url", r"(?s)\A.*?://([^/?#:]*)", 1)), r"\Awww\.", "")
+    host = site_host(F.col("url"))
     name = F.nullif(strip_whitespace(F.col("source_name")), F.lit(""))
     spelled = clean.select(host.alias("host"), name.alias("name")).filter("host <> ''").groupBy("host", "name").agg(F.count(F.lit(1)).alias("n"))
     names = spelled.groupBy("host", F.lower("name").alias("key")).agg(
@@ -224,3 +229,17 @@ def publisher_directory(clean: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("unnamed"),
         F.sum("spellings").alias("spellings"),
     )
+
+
+def repair_publishers(clean: DataFrame, directory: DataFrame) -> DataFrame:
+    """Clean rows with their site's publisher as ``source_name``; the old name is ``landed_source_name``.
+
+    ``directory`` has host and publisher, one row per host. Rows without a host keep
+    their own name, stripped, or null if nothing is left.
+    """
+    sites = directory.select(F.col("host").alias("_host"), "publisher")
+    own = F.nullif(strip_whitespace(F.col("source_name")), F.lit(""))
+    rows = clean.withColumn("_site", F.nullif(site_host(F.col("url")), F.lit("")))
+    named = rows.join(sites, F.col("_site") == F.col("_host"), "left")
+    repaired = F.when(F.col("_site").isNull(), own).otherwise(F.col("publisher")).alias("source_name")
+    return named.select(*[repaired if c == "source_name" else c for c in clean.columns], F.col("source_name").alias("landed_source_name"))

@@ -300,3 +300,54 @@ def sentiment_change_drivers(scored: DataFrame) -> DataFrame:
         "month_start", "topic", "source_name", F.col("a").alias("articles"), F.col("a0").alias("previous_articles"),
         contribution.alias("contribution"),
     )
+
+
+def daily_sentiment_revisions(scored: DataFrame) -> DataFrame:
+    """Per date and run that added articles of it: what was known by then, beside what is known now.
+
+    ``scored``: date, added_snapshot and compound. Windows hold one row per date and run.
+    """
+    added = scored.groupBy("date", F.col("added_snapshot").alias("snapshot")).agg(
+        F.count("*").alias("new_articles"), F.sum(compound_units()).alias("total"))
+    so_far, whole = Window.partitionBy("date").orderBy("snapshot"), Window.partitionBy("date")
+    known = added.select(
+        "date", "snapshot", "new_articles", F.sum("new_articles").over(so_far).alias("articles"), F.sum("total").over(so_far).alias("total"),
+        F.sum("new_articles").over(whole).alias("every"), F.sum("total").over(whole).alias("at_last"))
+    mean = lambda total, n: F.col(total) / (F.col(n) * F.lit(10000.0))
+    return known.select(
+        "date", "snapshot", "new_articles", "articles", mean("total", "articles").alias("avg_compound"),
+        (F.col("articles") / F.col("every")).alias("known_share"),
+        (F.round(mean("total", "articles") - mean("at_last", "every"), 6) + 0.0).alias("distance"))
+
+
+def compare_topic_sentiment(scored: DataFrame, least_urls: int = 30, sure: float = 1.96) -> DataFrame:
+    """For each pair of topics, the difference of their mean compound and whether it may be chance.
+
+    Rows of one link are not independent, so the error is counted by link. Topics that
+    differ by more than ``sure`` standard errors are ``more negative`` or ``more
+    positive``; with fewer than ``least_urls`` links in either they stay ``undecided``.
+    Each link brings its few topics together, not its rows.
+    """
+    rows = _topics(scored).groupBy("topic", "url").agg(F.count("*").alias("n"), F.sum(compound_units()).alias("s"))
+    topics = rows.groupBy("topic").agg(F.sum("n").alias("rows"), F.sum("s").alias("total"), F.count("*").alias("urls"))
+    topics = topics.withColumn("mean", F.col("total") / (F.col("rows") * F.lit(10000.0)))
+    # How far each link pulls the mean of its topic.
+    pull = rows.join(topics, "topic").select(
+        "topic", "url", ((F.col("s") / 10000.0 - F.col("n") * F.col("mean")) / F.col("rows")).alias("pull"))
+    spread = topics.join(pull.groupBy("topic").agg(F.sum(F.col("pull") * F.col("pull")).alias("square")), "topic")
+    other = pull.select(F.col("topic").alias("other_topic"), "url", F.col("pull").alias("other_pull"))
+    both = pull.join(other, "url").filter(F.col("topic") < F.col("other_topic")).groupBy("topic", "other_topic").agg(
+        F.sum(F.col("pull") * F.col("other_pull")).alias("shared"))
+    # One row per topic is all there is to pair.
+    listed = spread.agg(F.collect_list(F.struct("topic", "mean", "urls", "square")).alias("all"))
+    pairs = listed.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")).filter("a.topic < b.topic")
+    pairs = pairs.select(F.col("a.topic").alias("topic"), F.col("b.topic").alias("other_topic"), "a", "b").join(both, ["topic", "other_topic"], "left")
+    error = F.sqrt(F.greatest(F.col("a.square") + F.col("b.square") - 2 * F.coalesce("shared", F.lit(0.0)), F.lit(0.0)))
+    found = pairs.select(
+        "topic", "other_topic", F.col("a.mean").alias("avg_compound"), F.col("b.mean").alias("other_avg_compound"),
+        (F.col("a.mean") - F.col("b.mean")).alias("difference"), error.alias("standard_error"), F.least("a.urls", "b.urls").alias("urls"))
+    verdict = (
+        F.when(F.col("urls") < least_urls, "undecided")
+        .when(F.col("difference") < -sure * F.col("standard_error"), "more negative")
+        .when(F.col("difference") > sure * F.col("standard_error"), "more positive").otherwise("undecided"))
+    return found.withColumn("verdict", verdict).drop("urls")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import WHITESPACE_RUN, strip_whitespace
+from tidings.operators.reports import site_host
 from tidings.session import cut_lineage
 
 
@@ -77,3 +78,25 @@ def syndicated_story_groups(clean: DataFrame) -> DataFrame:
     comps = link_components(edges)
     sizes = comps.groupBy("story_id").agg(F.count(F.lit(1)).alias("group_size"))
     return comps.join(sizes, "story_id").select("url", "story_id", "group_size")
+
+
+def story_spread(clean: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per story: its articles and sites, which was first, and the hours until a second site had it.
+
+    ``groups`` are the url and story_id of ``syndicated_story_groups``. An article is
+    published at its earliest time; a link without a host has no site.
+    """
+    rows = clean.filter(F.col("title").isNotNull() & (F.col("title") != ""))
+    articles = rows.groupBy("url").agg(F.min("publishedAt").alias("published")).join(groups.select("url", "story_id"), "url")
+    articles = articles.withColumn("site", F.nullif(site_host(F.col("url")), F.lit("")))
+    # A site has one row per story from here on, so a story of many articles stays small.
+    sites = articles.groupBy("story_id", "site").agg(
+        F.count("*").alias("articles"), F.min(F.struct("published", "url", "site")).alias("first"), F.max("published").alias("last"))
+    stories = sites.groupBy("story_id").agg(
+        F.sum("articles").alias("articles"), F.count("site").alias("sites"), F.min("first").alias("first"), F.max("last").alias("last_published"))
+    others = sites.select("story_id", "site", "first.published").join(stories.select("story_id", F.col("first.site").alias("first_site")), "story_id")
+    second = others.filter("site <> first_site").groupBy("story_id").agg(F.min("published").alias("second"))
+    hours = (F.unix_micros("second") - F.unix_micros("first.published")) / F.lit(3_600_000_000.0)
+    return stories.join(second, "story_id", "left").select(
+        "story_id", "articles", "sites", F.col("first.url").alias("first_url"), F.col("first.site").alias("first_site"),
+        F.col("first.published").alias("first_published"), "last_published", hours.alias("hours_to_second_site"))

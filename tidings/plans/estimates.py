@@ -60,3 +60,9 @@ def distinct_counts_by_period(spark: SparkSession, folder: str, target: str | No
     summaries = spark.read.schema(period_counts.SUMMARY_DDL).parquet(target)
     counts = period_counts.count_periods(summaries, period_counts.trailing_periods(summaries))
     return counts.drop("first_date")
+
+
+def story_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Which site ran each story first, how many took it up, and how soon."""
+    clean = clean_table(spark, folder)
+    return stories.story_spread(clean, stories.syndicated_story_groups(clean))

@@ -4,17 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidings.operators import cleaning, reports
+from tidings.operators import clean_store, cleaning, reports
 from tidings.plans.sql_parts import CLEAN_CTES, WHITESPACE_SQL
-from tidings.schemas import CLEAN_DDL
+from tidings.schemas import CLEAN_COLUMNS, CLEAN_DDL
 from tidings.session import new_work_dir, use_utc
+from tidings.sources.files import write_clean_table
 from tidings.sources.tables import read_headline_snapshots
 
+CLEAN_STORE = "spark.tidings.cleanStore"
+
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean headline table, planned lazily from the raw snapshots."""
+    """The clean headline table that every report starts from.
+
+    Where the session's setting ``spark.tidings.cleanStore`` names a store that
+    ``extend_clean_table`` keeps, it is read from there and nothing is cleaned again.
+    Otherwise it is planned lazily from the raw snapshots.
+    """
     use_utc(spark)
-    return cleaning.clean_headlines(read_headline_snapshots(spark, folder))
+    store = spark.conf.get(CLEAN_STORE, None)
+    if not store:
+        return cleaning.clean_headlines(read_headline_snapshots(spark, folder))
+    if clean_store.last_run(spark, store) < 0:
+        raise FileNotFoundError(f"no clean table at {store}")
+    return clean_store.read_clean(spark, store).select(*CLEAN_COLUMNS)
 
 
 def clean_headlines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -24,8 +37,9 @@ def clean_headlines(spark: SparkSession, folder: str, target: str | None = None)
     not given) and returns the table read back, so later steps start from
     stored data instead of re-running the cleaning.
     """
+    use_utc(spark)
     target = target or new_work_dir(spark, "clean")
-    clean_table(spark, folder).write.mode("overwrite").parquet(target)
+    write_clean_table(cleaning.clean_headlines(read_headline_snapshots(spark, folder)), target)
     return spark.read.schema(CLEAN_DDL).parquet(target)
 
 
@@ -205,3 +219,19 @@ b AS (SELECT host, arg_min(name, (-n, key)) AS publisher FROM k GROUP BY host)
 SELECT c.host, any_value(b.publisher) AS publisher, CAST(sum(n) AS BIGINT) AS articles,
        CAST(coalesce(sum(n) FILTER (WHERE name IS NULL), 0) AS BIGINT) AS unnamed, count(name) AS spellings
 FROM c LEFT JOIN b ON b.host = c.host GROUP BY c.host"""
+
+
+def repair_publishers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the clean table with one publisher name per site, for the publisher reports; returns it read back."""
+    target = target or new_work_dir(spark, "repaired")
+    clean = clean_table(spark, folder)
+    write_clean_table(reports.repair_publishers(clean, reports.publisher_directory(clean)), target)
+    return spark.read.schema(f"{CLEAN_DDL}, landed_source_name STRING").parquet(target)
+
+
+REPAIR_PUBLISHERS_SQL = f"""WITH directory AS ({PUBLISHER_DIRECTORY_SQL}), {CLEAN_CTES},
+hosts AS (SELECT *, nullif(regexp_replace(lower(regexp_extract(url, '(?s)^.*?://([^/?#:]*)', 1)), '^www\\.', ''), '') AS site FROM clean)
+SELECT title, description, content, author, publishedAt, url, topic,
+       CASE WHEN site IS NULL THEN nullif(trim(source_name, {WHITESPACE_SQL}), '') ELSE publisher END AS source_name,
+       date, hour, month, day_of_week, source_name AS landed_source_name
+FROM hosts LEFT JOIN directory ON site = host"""

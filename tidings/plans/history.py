@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidings.operators import article_store, clean_store, cleaning, history, profiling, search_index
 from tidings.operators import sentiment as scoring
+from tidings.operators import sentiment_reports as tone
 from tidings.plans.sql_parts import _marked, clean_ctes, title_score_ctes
 from tidings.schemas import CLEAN_COLUMNS, CLEAN_DDL, RAW_COLUMNS
 from tidings.session import new_work_dir, use_utc
@@ -111,6 +112,44 @@ SELECT v.url, v.versions, u.snapshots, u.first_title, u.last_title
 FROM v JOIN u USING (url) WHERE v.versions >= 2"""
 
 
+def article_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write every version of each article's text, with the runs between which it held."""
+    target = target or new_work_dir(spark, "article-history")
+    versions = history.article_history(snapshot_clean_table(spark, folder))
+    versions.write.mode("overwrite").parquet(target)
+    return spark.read.schema(versions.schema).parquet(target)
+
+
+ARTICLE_HISTORY_SQL = f"""WITH {SNAPSHOT_CLEAN_CTES},
+seen AS (SELECT url, topic, snapshot, min((title, description, content)) AS t FROM clean GROUP BY ALL),
+turns AS (SELECT *, (t IS DISTINCT FROM lag(t) OVER w) AS is_new FROM seen WINDOW w AS (PARTITION BY url, topic ORDER BY snapshot)),
+numbered AS (SELECT *, CAST(count(*) FILTER (WHERE is_new) OVER (PARTITION BY url, topic ORDER BY snapshot) AS INTEGER) AS version_no FROM turns),
+versions AS (SELECT url, topic, version_no, min(t) AS t, min(snapshot) AS valid_from, count(*) AS times_seen FROM numbered GROUP BY ALL)
+SELECT url, topic, version_no, t[1] AS title, t[2] AS description, t[3] AS content, valid_from,
+       lead(valid_from) OVER (PARTITION BY url, topic ORDER BY version_no) AS valid_to, times_seen
+FROM versions"""
+
+
+def daily_sentiment_revisions(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """How each date's article count and mean sentiment settled as later runs added articles."""
+    rows = extend_clean_table(spark, folder, store).select("date", "title", "added_snapshot")
+    return tone.daily_sentiment_revisions(scoring.score_headlines(rows, read_lexicon(spark, folder), read_modifiers(spark, folder)))
+
+
+DAILY_SENTIMENT_REVISIONS_SQL = f"""WITH {clean_ctes(keep="added_snapshot", source=_FIRST_SEEN)},{title_score_ctes()},
+added AS (
+  SELECT date, added_snapshot AS snapshot, count(*) AS n, sum(CAST(round(coalesce(compound, 0) * 10000) AS BIGINT)) AS total
+  FROM clean LEFT JOIN title_scores USING (title) GROUP BY ALL
+),
+known AS (
+  SELECT *, sum(n) OVER w AS articles, sum(total) OVER w AS so_far, sum(n) OVER d AS every, sum(total) OVER d AS at_last
+  FROM added WINDOW w AS (PARTITION BY date ORDER BY snapshot), d AS (PARTITION BY date)
+)
+SELECT date, snapshot, n AS new_articles, CAST(articles AS BIGINT) AS articles, so_far / (articles * 10000.0) AS avg_compound,
+       articles / every AS known_share, round(so_far / (articles * 10000.0) - at_last / (every * 10000.0), 6) + 0.0 AS distance
+FROM known"""
+
+
 def publication_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How long after publication articles were collected, per topic."""
     return history.publication_lag(snapshot_clean_table(spark, folder))

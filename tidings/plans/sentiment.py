@@ -13,7 +13,7 @@ from tidings.plans.headlines import clean_table
 from tidings.plans.sql_parts import AVG_COMPOUND_SQL as AVG
 from tidings.plans.sql_parts import CLEAN_CTES, SCORED_CTES, title_score_ctes
 from tidings.plans.terms import report_word_ctes
-from tidings.sources.tables import read_lexicon, read_modifiers, stop_words
+from tidings.sources.tables import read_lexicon, read_modifiers, read_table, stop_words
 
 
 def scored_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,7 +332,34 @@ def sentiment_periods(spark: SparkSession, folder: str) -> DataFrame:
     return periods.sentiment_periods(topic_daily_sentiment(spark, folder))
 
 
-def score_phrases(spark: SparkSession, folder: str, phrases: DataFrame) -> DataFrame:
-    """Scores of every distinct headline, with ``phrases`` (phrase, valence) rated as a whole."""
+def score_phrases(spark: SparkSession, folder: str, phrases: DataFrame | None = None) -> DataFrame:
+    """Scores of every distinct headline, with phrases rated as a whole.
+
+    ``phrases`` has phrase and valence; without it, the folder's table of that name is read.
+    """
+    phrases = read_table(spark, folder, "phrases") if phrases is None else phrases
     titles = clean_table(spark, folder).select("title").distinct()
     return rated_phrases.score_phrases(titles, read_lexicon(spark, folder), read_modifiers(spark, folder), phrases)
+
+
+def compare_topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Which topics really carry more negative sentiment than others, and which differences may be chance."""
+    return tone.compare_topic_sentiment(scored_table(spark, folder))
+
+
+COMPARE_TOPIC_SENTIMENT_SQL = f"""WITH {SCORED_CTES},
+u AS (SELECT topic, url, count(*) AS n, sum(CAST(round(compound * 10000) AS BIGINT)) / 10000.0 AS s FROM scored WHERE topic IS NOT NULL GROUP BY ALL),
+t AS (SELECT topic, sum(n) AS rows, sum(s) / sum(n) AS mean, count(*) AS urls FROM u GROUP BY topic),
+p AS (SELECT a.topic, b.topic AS other_topic, a.mean AS avg_compound, b.mean AS other_avg_compound,
+             a.rows AS n1, b.rows AS n2, least(a.urls, b.urls) AS urls FROM t a JOIN t b ON a.topic < b.topic),
+links AS (SELECT DISTINCT url FROM u),
+d AS (
+  SELECT p.topic, p.other_topic,
+         sum(pow((coalesce(x.s, 0) - coalesce(x.n, 0) * avg_compound) / n1 - (coalesce(y.s, 0) - coalesce(y.n, 0) * other_avg_compound) / n2, 2)) AS square
+  FROM p CROSS JOIN links LEFT JOIN u x ON x.url = links.url AND x.topic = p.topic LEFT JOIN u y ON y.url = links.url AND y.topic = p.other_topic
+  GROUP BY ALL
+)
+SELECT p.topic, p.other_topic, avg_compound, other_avg_compound, avg_compound - other_avg_compound AS difference, sqrt(square) AS standard_error,
+       CASE WHEN urls < 30 THEN 'undecided' WHEN avg_compound - other_avg_compound < -1.96 * sqrt(square) THEN 'more negative'
+            WHEN avg_compound - other_avg_compound > 1.96 * sqrt(square) THEN 'more positive' ELSE 'undecided' END AS verdict
+FROM p JOIN d USING (topic, other_topic)"""

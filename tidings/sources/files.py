@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.text import NULL_MARKERS, null_if_marker
-from tidings.schemas import CLEAN_DDL, RAW_COLUMNS, RAW_DDL, RESPONSE_DDL, SCORED_DDL, SNAPSHOT_COLUMNS, SNAPSHOT_DDL
+from tidings.schemas import CLEAN_DDL, RAW_COLUMNS, RAW_DDL, RESPONSE_DDL, SNAPSHOT_COLUMNS, SNAPSHOT_DDL
 
 # CSV dialect of every export: a header, doubled quotes, fields kept exactly
 # (no trimming), empty strings written as empty fields, instants with
@@ -177,10 +177,6 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_DDL).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCORED_DDL).options(**CSV_READ_OPTIONS).csv(path)
-
-
 def write_clean_table(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
     """Overwrite the clean table in ``folder`` as Parquet or CSV."""
     if fmt == "csv":

@@ -16,6 +16,7 @@ TABLE_DDL = {
     "lexicon": LEXICON_DDL,
     "modifiers": MODIFIERS_DDL,
     "stop_words": "word STRING, in_report BOOLEAN, in_cloud BOOLEAN",
+    "phrases": "phrase STRING, valence DOUBLE",
     "search_topics": "topic STRING, language STRING, page_size INT, sort_by STRING",
 }
 
