@@ -13,19 +13,24 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+import string
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidings.llm.common import CHUNK_BYTES
+from tidings.llm.token_files import Encoder, blocks
+
 MARK = "▁"
-SEGMENTS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-KEPT_SEGMENTS = 400_000
+POINTS = string.punctuation + "\n"
+IS_POINT = np.isin(np.arange(256), list(POINTS.encode()))
 # Text that models with any normalisation but the marking of spaces would change.
 PROBE = "  ﬁ ①Ａ　e\u0301\t½ \n x  "
 NEVER = np.iinfo(np.int64).max
@@ -47,7 +52,6 @@ class Vocabulary:
     right: np.ndarray
     pairs: np.ndarray
     merged: np.ndarray
-    known: dict[str, bytes] = field(default_factory=dict)
 
     @cached_property
     def processor(self) -> sentencepiece.SentencePieceProcessor:
@@ -72,13 +76,19 @@ class Vocabulary:
         return [self.processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
 
     @cached_property
-    def spelled(self) -> list[bytes]:
-        """The bytes that each id stands for; nothing for control pieces."""
+    def joined(self) -> re.Pattern:
+        """Finds characters that some piece joins to a punctuation mark after them."""
+        found = {a for name in self.pieces for a, b in zip(name, name[1:]) if b in POINTS and a not in POINTS}
+        return re.compile(f"[{re.escape(''.join(sorted(found)))}]" if found else r"(?!)")
+
+    @cached_property
+    def spelled(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that all ids stand for, joined, and where each id's begin; control pieces have none."""
         model, out = self.processor, []
         for i in range(model.vocab_size()):
             piece = model.id_to_piece(i)
             out.append(b"" if model.is_control(i) or model.is_unknown(i) else bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace(MARK, " ").encode())
-        return out
+        return np.frombuffer(b"".join(out), np.uint8), np.concatenate([[0], np.cumsum([len(x) for x in out])])
 
 
 def marked(text: str) -> str:
@@ -240,35 +250,63 @@ def _walk_back(words: Vocabulary, text: str, begins: np.ndarray, ends: np.ndarra
     return [content[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
 
-def encode_texts(words: Vocabulary, texts: list[str]) -> list[np.ndarray]:
-    """Ids of whole texts; new segments are indexed together, known ones looked up."""
-    prepared = map(marked, texts) if words.only_marks else words.processor.normalize(texts) if texts else []
-    split = [SEGMENTS.findall(x) for x in prepared]
-    if len(words.known) > KEPT_SEGMENTS:
-        words.known.clear()
-    new = list(dict.fromkeys(x for own in split for x in own if x not in words.known))
-    words.known.update(zip(new, encode_segments(words, new) if new else []))
-    return [np.frombuffer(b"".join(map(words.known.__getitem__, own)), np.int32) for own in split]
+class PieceEncoder(Encoder):
+    """Encodes texts that begin with a space; ``definition`` is the vocabulary."""
+
+    def cuts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Before white space that follows a word, and before a punctuation mark that no piece joins to its neighbour."""
+        ends = np.zeros(len(data) + 1, bool)
+        point, space = IS_POINT[data], data == 32
+        usual = ~(point | space) & (data > 32)
+        if self.definition.joined.search(data.tobytes().decode()):
+            usual[:] = False
+        ends[1:-1] = (~space[:-1] & space[1:]) | (usual[:-1] & point[1:])
+        ends[starts] = True
+        return np.flatnonzero(ends)
+
+    def ids_of(self, segments: list[str]) -> list[Sequence[int]]:
+        found = encode_segments(self.definition, [x.replace(" ", MARK) for x in segments]) if segments else []
+        return [memoryview(x).cast("i") for x in found]
+
+    def encode_lists(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """Lists of ids, for some texts at a time; null and empty texts have none."""
+        texts = pc.fill_null(texts, "")
+        for first, last in blocks(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
+            own = texts.slice(first, last - first)
+            if self.definition.only_marks:
+                own = pc.if_else(pc.equal(own, ""), "", pc.binary_join_element_wise("", own, " "))
+            else:
+                own = pa.array([x.replace(MARK, " ") for x in self.definition.processor.normalize(own.to_pylist())], pa.string())
+            ids, starts = self.encode(own)
+            yield pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids.astype(np.int32)))
 
 
 def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "piece_ids") -> DataFrame:
     """Add the piece ids of each whole text; null and empty texts have none."""
-    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = df.sparkSession.sparkContext.broadcast(PieceEncoder(vocabulary))
 
     @F.arrow_udf("array<int>")
     def pieces(column: pa.Array) -> pa.Array:
-        texts, out, first = [x or "" for x in column.to_pylist()], [], 0
-        while first < len(texts):
-            last, size = first, 0
-            while last < len(texts) and (size < 2 << 20 or last == first):
-                size, last = size + len(texts[last]), last + 1
-            out += encode_texts(shared.value, texts[first:last])
-            first = last
-        return pa.array(out, pa.list_(pa.int32()))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *shared.value.encode_lists(column)])
 
     return df.withColumn(ids, pieces(F.col(text)))
 
 
+def decode_texts(words: Vocabulary, column: pa.Array) -> list[str]:
+    """The text of each list of ids: the bytes of some rows' ids are gathered together."""
+    content, begins = words.spelled
+    out = []
+    for first in range(0, len(column), 1000):
+        rows = column.slice(first, 1000)
+        ids = rows.flatten().to_numpy(zero_copy_only=False)
+        lengths = begins[ids + 1] - begins[ids]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        joined = content[np.repeat(begins[ids] - ends[:-1], lengths) + np.arange(ends[-1])].tobytes()
+        cuts = ends[np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False))])].tolist()
+        out += [joined[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+    return out
+
+
 def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:
     """Add the text that piece ids stand for; null ids give an empty text.
 
@@ -279,8 +317,6 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", text:
 
     @F.arrow_udf("string")
     def texts(column: pa.Array) -> pa.Array:
-        spelled = shared.value.spelled
-        joined = (b"".join(map(spelled.__getitem__, x.values.to_pylist() if x.is_valid else [])) for x in column)
-        return pa.array([x.removeprefix(b" ").decode("utf-8", "replace") for x in joined], pa.string())
+        return pa.array(decode_texts(shared.value, column), pa.string())
 
     return df.withColumn(text, texts(F.col(ids)))

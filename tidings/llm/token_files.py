@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from itertools import chain
 
@@ -75,12 +75,12 @@ class Encoder:
     Workers get the definition alone and keep what they learn for their next tasks.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition):
         self.definition = definition
         self.forget()
 
     def __reduce__(self):
-        return Encoder, (self.definition,)
+        return type(self), (self.definition,)
 
     def forget(self) -> None:
         self.known: dict[bytes, int] = {}
@@ -97,8 +97,15 @@ class Encoder:
         """Bytes of an id in the files."""
         return 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
+    def cuts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where joined texts can be cut without a change to their ids."""
+        return segment_starts(data, starts)
+
+    def ids_of(self, segments: list[str]) -> list[Sequence[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
+
     def learn(self, new: list[bytes]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)]
+        found = self.ids_of([x.decode() for x in new])
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
@@ -112,7 +119,7 @@ class Encoder:
         starts = starts - starts[0]
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(starts), np.int64)
-        cuts = segment_starts(data, starts)
+        cuts = self.cuts(data, starts)
         parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)])
         parts = parts.dictionary_encode()
         names = parts.dictionary.to_pylist()
@@ -131,7 +138,7 @@ def with_end(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarr
     return np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
 
 
-def _blocks(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+def blocks(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Runs of rows whose sizes add up to about ``most``; a larger row stands alone."""
     ends, first = np.concatenate([[0], np.cumsum(sizes)]), 0
     while first < len(sizes):
@@ -160,7 +167,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            for first, last in _blocks(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), TEXT_BYTES):
+            for first, last in blocks(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), TEXT_BYTES):
                 ids, starts = with_end(*shared.value.encode(texts.slice(first, last - first)), end_id)
                 content = pa.py_buffer(ids.astype(f"<u{width}"))
                 tokens = pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer((starts * width).astype(np.int32)), content])
@@ -233,7 +240,7 @@ def read_tokens(spark: SparkSession, folder: str, ids: bool = True) -> DataFrame
             tokens = open_array(folder, f"{part['name']}.tokens", f"<u{part['width']}")
             offsets = open_array(folder, f"{part['name']}.offsets", "<i8")(0, part["documents"] + 1)
             keys = open_array(folder, f"{part['name']}.documents", "<i8")(0, part["documents"])
-            for first, last in _blocks(np.diff(offsets), READ_TOKENS):
+            for first, last in blocks(np.diff(offsets), READ_TOKENS):
                 places = offsets[first : last + 1] - offsets[first]
                 found = np.ascontiguousarray(tokens(offsets[first], offsets[last]), "<u4")
                 sums = [zlib.crc32(found[a:b]) for a, b in zip(places[:-1].tolist(), places[1:].tolist())]
