@@ -67,9 +67,9 @@ def allocate(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     targets = fill_targets(sizes, np.resize(np.array(weights, float), len(rows)), share * sizes.sum(), most)
     cuts = np.maximum(1, np.ceil(blocks * sizes / max(1, sizes.sum()))).astype(int)
     spark = docs.sparkSession
-    per_source = F.broadcast(spark.createDataFrame(list(zip(sources, map(int, cuts), map(int, sizes), map(float, targets))), "mix_source string, cuts long, source_size long, target double"))
-    same_source = F.col("source").eqNullSafe(F.col("mix_source"))
-    block = F.pmod("mark", "cuts").alias("block")
+    per_source = F.broadcast(spark.createDataFrame(list(zip(sources, map(int, cuts), map(int, sizes), map(float, targets))), "__mix_source string, __cuts long, source_size long, target double"))
+    same_source = F.col("source").eqNullSafe(F.col("__mix_source"))
+    block = F.pmod("mark", "__cuts").alias("block")
     in_blocks = slim.join(per_source, same_source).select("source", block, "mark", "size")
     found: dict = {}
     for row in in_blocks.groupBy("source", "block").agg(F.sum("size").alias("size")).collect():
@@ -86,7 +86,7 @@ def allocate(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
             left -= found[source][number]
         draws.append(own)
     last = Window.partitionBy("source").orderBy("mark")
-    edge_rows = F.broadcast(spark.createDataFrame(edges, "mix_source string, edge long, words double"))
+    edge_rows = F.broadcast(spark.createDataFrame(edges, "__mix_source string, edge long, words double"))
     reach = in_blocks.join(edge_rows, same_source & (F.col("block") == F.col("edge"))).groupBy("source", "mark", "words").agg(F.sum("size").alias("size"))
     reach = reach.withColumn("before", F.sum("size").over(last) - F.col("size") / 2).filter("before <= words")
     limits = {row["source"]: row["mark"] for row in reach.groupBy("source").agg(F.max("mark").alias("mark")).collect()}
@@ -98,22 +98,23 @@ def allocate(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
             for (number, cut), shard in zip(own, np.repeat(np.arange(shards), dealt[:, i])):
                 limit = limits.get(sources[i], -(1 << 63)) if cut else (1 << 63) - 1
                 places.setdefault((sources[i], number), []).append((int(shard), limit))
-    placed = spark.createDataFrame([(s, n, p) for (s, n), p in places.items()], "place_source string, number long, places array<struct<shard: int, reach: long>>")
+    placed = spark.createDataFrame([(s, n, p) for (s, n), p in places.items()], "__place_source string, __number long, __places array<struct<shard: int, reach: long>>")
     added = ["size", "source_size", "target", "mix_shards"]
     kept = [F.col(name) for name in docs.columns if name not in added]
     own = docs.select(*kept, size.alias("size"), mark.alias("__mark"), F.col("source").alias("__source"))
-    own = own.join(per_source, F.col("__source").eqNullSafe(F.col("mix_source")), "left")
-    own = own.join(F.broadcast(placed), F.col("__source").eqNullSafe(F.col("place_source")) & (F.pmod("__mark", "cuts") == F.col("number")), "left")
-    taken = F.filter("places", lambda x: F.col("__mark") <= x["reach"])
+    own = own.join(per_source, F.col("__source").eqNullSafe(F.col("__mix_source")), "left")
+    own = own.join(F.broadcast(placed), F.col("__source").eqNullSafe(F.col("__place_source")) & (F.pmod("__mark", "__cuts") == F.col("__number")), "left")
+    taken = F.filter("__places", lambda x: F.col("__mark") <= x["reach"])
     return own.withColumn("mix_shards", F.coalesce(F.transform(taken, lambda x: x["shard"]), F.array().cast("array<int>"))).select(*kept, *added)
 
 
 def mix(docs: DataFrame, shards: int = 16, seed: int = 7, **options) -> DataFrame:
     """The mixture itself: a row per copy taken, dealt to shards and shuffled in each.
 
-    Takes the options of ``allocate`` and returns the columns of ``docs``.
+    Takes the options of ``allocate`` and returns the columns of ``docs``, whatever their names.
     """
-    copies = allocate(docs, shards=shards, seed=seed, **options).withColumn("__shard", F.explode("mix_shards"))
-    order = F.xxhash64(F.lit(seed + 1), "__shard", "doc_id", "text")
+    whole = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("__row"))
+    copies = allocate(whole, shards=shards, seed=seed, **options).select("__row", F.explode("mix_shards").alias("__shard"))
+    order = F.xxhash64(F.lit(seed + 1), "__shard", "__row.doc_id", "__row.text")
     spread = copies.repartition(max(shards, parallelism(docs.sparkSession)), "__shard", F.pmod(order, F.lit(16)))
-    return spread.sortWithinPartitions("__shard", order).select(*docs.columns)
+    return spread.sortWithinPartitions("__shard", order).select("__row.*")
