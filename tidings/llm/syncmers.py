@@ -43,7 +43,8 @@ def _runs(codes: np.ndarray, length: int) -> np.ndarray:
 def anchors(text: str, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray]:
     """Positions and 64-bit hashes of a text's closed syncmers, by position.
 
-    A text of fewer than ``k`` characters is one anchor; an empty one has none.
+    A text of fewer than ``k`` characters is one anchor; an empty one has none. Where no
+    run of ``k`` is a closed syncmer, as in some short texts, the one with the least hash stands in.
     """
     codes = mix(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1))
     if len(codes) < k:
@@ -53,8 +54,10 @@ def anchors(text: str, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray]:
     while size < width:
         jump = min(size, width - size)
         least, size = np.minimum(least[: len(least) - jump], least[jump:]), size + jump
-    at = np.flatnonzero((inner[: len(least)] == least) | (inner[width - 1 :] == least))
-    return at, _runs(codes, k)[at]
+    at, whole = np.flatnonzero((inner[: len(least)] == least) | (inner[width - 1 :] == least)), _runs(codes, k)
+    if not len(at):
+        at = np.array([np.argmin(whole)])
+    return at, whole[at]
 
 
 def fingerprint(text: str) -> np.ndarray:
