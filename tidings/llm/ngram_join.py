@@ -7,9 +7,10 @@ n-grams' lists but leaves fewer candidates to compare. What two prefixes share,
 what can follow the end of the earlier one, bounds what the sets share; candidates
 that can still be similar are compared text by text.
 
-Equal sets are joined by key first. Groups of near copies are then linked through
-central documents, and only pairs that are still apart are compared, so a group
-costs its size, not its square, while no two linked documents stay apart.
+Equal sets are joined by key first. Near copies are then compared with one central
+document each, and with each other only by how they differ from it (``star_links``),
+so a group does not cost its square. Pairs without a common centre that are still
+apart are compared by their texts; no two linked documents stay apart.
 """
 
 from __future__ import annotations
@@ -121,8 +122,8 @@ def join_spread(many: DataFrame, few: DataFrame, key: str, rows: str, how: str =
     return dealt.join(few.withColumn("__part", F.explode(F.sequence(F.lit(0), parts))).drop(rows), [key, "__part"], how).drop("__part")
 
 
-def with_matching_set(own: DataFrame, words: int) -> DataFrame:
-    """The (node, centre, uses, repeated, text) rows whose text has the node's set.
+def texts_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """(node, text) for ``nodes`` (doc_id, node), one row each.
 
     If ids repeat with other texts, this finds the text that the node stands for.
     """
@@ -135,28 +136,88 @@ def with_matching_set(own: DataFrame, words: int) -> DataFrame:
                 kept[first:last] = [node == set_key(x) for node, x in zip(wanted[first:last], ngram_sets(data, starts, words))]
             yield batch.filter(pa.array(kept))
 
-    return own.select("node", "centre", "uses", "repeated", "text").mapInArrow(match, "node long, centre long, uses long, repeated boolean, text string")
+    found = docs.select("doc_id", "text").join(nodes, "doc_id").select("node", "text")
+    return found.mapInArrow(match, "node long, text string").dropDuplicates(["node"])
 
 
-def compare(sided: DataFrame, centres: DataFrame, words: int, percent: int) -> DataFrame:
-    """The (a, b) pairs of nodes whose whole texts have the wanted similarity.
+def compare(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Whether the whole texts of each (a, b) pair of nodes are ``linked``, and their ``edits``.
 
-    ``sided``: a, b, text_a; ``centres``: b, text_b and ``uses``, the number of its
-    pairs, which may be many.
+    Edits are the n-grams that only one of the two has. Each ``a`` may have many
+    pairs, as may each ``b``.
     """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = np.zeros(len(batch), bool)
             for i in range(0, len(batch), 256):
-                part = batch.slice(i, 256)
+                part, linked, edits = batch.slice(i, 256), [], []
                 sides = [[x for _, _, data, starts in text_chunks(part.column(name)) for x in ngram_sets(data, starts, words)] for name in ("text_a", "text_b")]
-                for k, (a, b) in enumerate(zip(*sides)):
-                    both = len(np.intersect1d(a, b, assume_unique=True))
-                    linked[i + k] = 100 * both >= percent * (len(a) + len(b) - both)
-            yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked))
+                for a, b in zip(*sides):
+                    edits.append(np.setxor1d(a, b, assume_unique=True).view(np.int64))
+                    linked.append(may_link(len(edits[-1]), len(a) + len(b), percent))
+                columns = [part.column("a"), part.column("b"), pa.array(linked, pa.bool_()), pa.array(edits, pa.list_(pa.int64()))]
+                yield pa.record_batch(columns, ["a", "b", "linked", "edits"])
+
+    both = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    texts = stored(texts_of(docs, sets.select("doc_id", "node").join(both, "node"), words), "ngram-texts")
+    sided = pairs.select("a", "b").join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+    uses = pairs.groupBy("b").agg(F.count("*").alias("uses"))
+    centres = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).join(uses, "b")
+    sided = join_spread(sided, centres, "b", "uses").select("a", "b", "text_a", "text_b")
+    return sided.mapInArrow(check, "a long, b long, linked boolean, edits array<long>")
+
+
+def may_link(edits, both, percent: int):
+    """Whether two sets with ``both`` members in sum, ``edits`` of them not shared, are similar enough."""
+    return edits * (100 + percent) <= both * (100 - percent)
+
 
-    return join_spread(sided, centres, "b", "uses").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+def star_links(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) links that connect all similar sets compared with the same centre.
+
+    Sets are told apart by their edits against what most sets of the star hold. If
+    two sets share no edit, their difference is the sum of their edits, so each of
+    them links to the set with the least ``excess`` or to none. Only sets beyond its
+    reach are joined with others, on the rare edits that a link would need to share.
+    """
+    scale = 2 * (100 + percent)
+    own = compared.select(F.col("a").alias("node"), F.col("b").alias("centre"), "edits")
+    centres = compared.select(F.col("b").alias("node"), F.col("b").alias("centre"), F.array().cast("array<long>").alias("edits"))
+    members = own.unionByName(centres.dropDuplicates(["node"]))
+    sizes = members.groupBy("centre").agg(F.count("*").alias("members"))
+    usual = members.select("centre", F.explode("edits").alias("edit")).groupBy("centre", "edit").agg(F.count("*").alias("n"))
+    usual = usual.join(sizes, "centre").filter("2 * n > members").groupBy("centre").agg(F.collect_list("edit").alias("usual"))
+    usual = sizes.join(usual, "centre", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<long>")))
+    members = join_spread(members.join(sets.select("node", "n"), "node"), usual, "centre", "members")
+    members = members.withColumn("edits", F.array_union(F.array_except("edits", "usual"), F.array_except("usual", "edits"))).drop("usual")
+    members = stored(members.withColumn("excess", F.size("edits") * (100 + percent) - F.col("n") * (100 - percent)), "ngram-edits")
+
+    least = members.groupBy("centre").agg(F.min(F.struct("excess", "node")).alias("least"), F.count("*").alias("members"))
+    placed = join_spread(members, least, "centre", "members").withColumn("far", F.col("excess") + F.col("least.excess") > 0)
+    placed = stored(placed, "ngram-edits")
+    near = placed.filter("NOT far").select(F.col("node").alias("a"), F.col("least.node").alias("b"))
+
+    beyond = placed.groupBy("centre").agg(F.min(F.when(F.col("far"), F.col("excess"))).alias("nearest"), F.any_value("least.excess").alias("lowest"), F.count("*").alias("members"))
+    beyond = beyond.filter("nearest IS NOT NULL")
+    listed = join_spread(placed.drop("least", "n"), beyond, "centre", "members")
+    listed = listed.select("node", "far", "excess", "nearest", "lowest", F.size("edits").alias("size"), F.explode("edits").alias("edit"), "centre")
+    listed = stored(listed.withColumn("token", F.xxhash64("centre", "edit")).drop("edit"), "ngram-edit-lists")
+    often = listed.groupBy("token").agg(F.count("*").alias("rows"))
+    listed = join_spread(listed, often.withColumn("often", F.col("rows")), "token", "rows")
+    # A link's first shared edit has enough others behind it in both sets.
+    order = Window.partitionBy("centre", "node").orderBy("often", "token")
+    listed = listed.withColumn("left", F.col("size") - F.row_number().over(order) + 1)
+    partner = F.when(F.col("far"), F.col("lowest")).otherwise(F.col("nearest"))
+    listed = listed.filter((F.col("often") > 1) & (F.col("left") * scale >= F.col("excess") + partner))
+    listed = stored(listed.select("token", "centre", "node", "far", "excess", "left"), "ngram-edit-lists")
+    other = listed.select("token", *(F.col(x).alias(f"{x}_b") for x in ("node", "far", "excess", "left")))
+    pairs = listed.filter("far").join(other, "token").filter("node <> node_b AND (NOT far_b OR node > node_b)")
+    pairs = pairs.filter(F.least("left", "left_b") * scale >= F.col("excess") + F.col("excess_b"))
+    pairs = pairs.select("centre", F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(members.select("centre", F.col("node").alias(side), F.col("edits").alias(f"edits_{side}"), F.col("excess").alias(f"excess_{side}")), ["centre", side])
+    shared = F.size(F.array_intersect("edits_a", "edits_b"))
+    return near.unionByName(pairs.filter(shared * scale >= F.col("excess_a") + F.col("excess_b")).select("a", "b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -237,32 +298,30 @@ def grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
         F.row_number().over(own.orderBy("place")).alias("found"), (F.sum(F.log("often")).over(own) / F.col("n")).alias("weight"),
     )
     weighted = stored(weighted.filter((F.col("found") + F.col("rest")) * 100 >= F.col("n") * percent), "ngram-lists")
-    nodes = sets.join(weighted.select("node").distinct(), "node", "left_semi").select("node", "doc_id")
     centres = weighted.groupBy("token").agg(F.max(F.struct("weight", "node")).alias("top"), F.count("*").alias("uses")).select("token", F.col("top.node").alias("b"), "uses")
     stars = join_spread(weighted.select("token", F.col("node").alias("a")), centres, "token", "uses").filter("a <> b")
-    best = stars.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-
-    # Each text is moved once, with the centre that it is compared with first.
-    repeated = docs.groupBy("doc_id").agg((F.count("*") > 1).alias("repeated")).filter("repeated")
+    stars = stored(stars.groupBy("a", "b").agg(F.count("*").alias("n")), "ngram-stars")
+    # Each set is compared with one centre, if their prefixes allow a link: the one that most others share.
+    uses = stars.groupBy("b").agg(F.count("*").alias("uses"))
+    prefix = lambda side: sets.select(F.col("node").alias(side), F.col("prefix").alias(f"prefix_{side}"), F.col("n").alias(f"n_{side}"))
+    stars = join_spread(stars.select("a", "b"), uses.withColumn("popular", F.col("uses")).join(prefix("b"), "b"), "b", "uses").join(prefix("a"), "a")
+    both = F.col("n_a") + F.col("n_b")
+    most = F.size(F.array_intersect("prefix_a", "prefix_b")) + F.greatest(F.col("n_a") - F.size("prefix_a"), F.col("n_b") - F.size("prefix_b"))
+    most = F.least(most, "n_a", "n_b")
+    best = stars.filter(may_link(both - 2 * most, both, percent)).groupBy("a").agg(F.max_by("b", F.struct("popular", "b")).alias("b"))
     best = stored(best, "ngram-centres")
-    uses = best.groupBy(F.col("b").alias("node")).agg(F.count("*").alias("uses"))
-    wanted = nodes.select("doc_id", "node").join(best.select(F.col("a").alias("node"), F.col("b").alias("centre")), "node", "left").join(uses, "node", "left")
-    wanted = stored(wanted.join(repeated, "doc_id", "left"), "ngram-wanted")
-    texts = stored(with_matching_set(docs.select("doc_id", "text").join(wanted, "doc_id"), words), "ngram-texts")
-    if not texts.filter("repeated").isEmpty():
-        texts = stored(texts.filter("repeated IS NULL").unionByName(texts.filter("repeated").dropDuplicates(["node"])), "ngram-texts")
-    sided = texts.filter("centre IS NOT NULL").select(F.col("node").alias("a"), F.col("centre").alias("b"), F.col("text").alias("text_a"))
-    centres = texts.filter("uses IS NOT NULL").select(F.col("node").alias("b"), F.col("text").alias("text_b"), "uses")
-    links = stored(compare(sided, centres, words, percent), "ngram-links")
+    compared = stored(compare(docs, sets, best, words, percent), "ngram-compared")
+    links = stored(compared.filter("linked").select("a", "b").unionByName(star_links(compared, sets, percent)), "ngram-links")
     roots = components(links)
 
-    # What is still apart: per token, rows outside its largest component meet all others.
+    # What is still apart: per token, rows outside its largest component meet all others but those of their star.
     placed = weighted.drop("weight").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = placed.join(best.select(F.col("a").alias("node"), F.col("b").alias("centre")), "node", "left").withColumn("centre", F.coalesce("centre", "node"))
     placed = stored(placed, "ngram-placed")
     parts = placed.groupBy("token", "root").agg(F.count("*").alias("rows")).groupBy("token").agg(F.max_by("root", F.struct("rows", "root")).alias("main"), F.count("*").alias("roots"), F.sum("rows").alias("rows")).filter("roots > 1")
     split = join_spread(placed, parts.select("token", "main", "rows"), "token", "rows")
-    minor = split.filter("root <> main").select("token", *(F.col(x).alias(f"{x}_a") for x in ("node", "n", "tail", "rest", "found", "root")))
-    apart = split.join(minor, "token").filter("root <> root_a AND (root = main OR node > node_a)")
+    minor = split.filter("root <> main").select("token", *(F.col(x).alias(f"{x}_a") for x in ("node", "n", "tail", "rest", "found", "root", "centre")))
+    apart = split.join(minor, "token").filter("root <> root_a AND centre <> centre_a AND (root = main OR node > node_a)")
     reachable = lambda most, both: most * 100 >= (both - most) * percent
     both = F.col("n") + F.col("n_a")
     apart = apart.filter(reachable(F.least("found", "found_a") + F.least("rest", "rest_a"), both))
@@ -270,10 +329,7 @@ def grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     pairs = apart.select(F.greatest("node", "node_a").alias("a"), F.least("node", "node_a").alias("b"), both.alias("both"), F.greatest("tail", "tail_a").alias("tail"))
     pairs = pairs.groupBy("a", "b", "both", "tail").agg(F.count("*").alias("n")).filter(reachable(F.col("n") + F.col("tail"), F.col("both")))
     pairs = stored(pairs.select("a", "b"), "ngram-pairs")
-    sided = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    uses = pairs.groupBy("b").agg(F.count("*").alias("uses"))
-    centres = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).join(uses, "b")
-    links = stored(links.unionByName(compare(sided, centres, words, percent)), "ngram-links")
+    links = stored(links.unionByName(compare(docs, sets, pairs, words, percent).filter("linked").select("a", "b")), "ngram-links")
     roots = components(links)
 
     owner = sets.select("node", "doc_id", "copies").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
