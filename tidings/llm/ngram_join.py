@@ -15,12 +15,13 @@ apart are compared by their texts; no two linked documents stay apart.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.llm.common import LOWER, mix, stored, text_chunks, word_hashes
@@ -29,6 +30,8 @@ BUCKETS = 1 << 18
 LONGEST = 8
 COMPARISON = 10.0
 SPREAD = 1000
+# A table of two longs per row is sent to all executors up to this many rows (some 80 MB there).
+SENT_ROWS = 2_000_000
 
 
 def ngram_sets(data: np.ndarray, starts: np.ndarray, words: int) -> list[np.ndarray]:
@@ -136,7 +139,10 @@ def texts_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
                 kept[first:last] = [node == set_key(x) for node, x in zip(wanted[first:last], ngram_sets(data, starts, words))]
             yield batch.filter(pa.array(kept))
 
-    found = docs.select("doc_id", "text").join(nodes, "doc_id").select("node", "text")
+    # Few texts are wanted as a rule; a small list of them saves shuffling all others.
+    wanted = stored(nodes.select("doc_id", "node"), "ngram-wanted")
+    wanted = F.broadcast(wanted) if wanted.count() <= SENT_ROWS else wanted
+    found = docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
     return found.mapInArrow(match, "node long, text string").dropDuplicates(["node"])
 
 
@@ -172,6 +178,19 @@ def may_link(edits, both, percent: int):
     return edits * (100 + percent) <= both * (100 - percent)
 
 
+def size_band(n: Column, percent: int) -> Column:
+    """One of 64 bits for a set's size; similar sets have the same or neighbouring ones, the last beside the first."""
+    width = math.log(100 / percent) * 1.001 + 1e-6
+    place = F.pmod(F.floor(F.log(n) / width), F.lit(64)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def beside(bands: Column) -> Column:
+    """The neighbours of all bits that are set."""
+    up = F.shiftleft(bands, 1).bitwiseOR(F.shiftrightunsigned(bands, 63))
+    return up.bitwiseOR(F.shiftrightunsigned(bands, 1).bitwiseOR(F.shiftleft(bands, 63)))
+
+
 def star_links(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(a, b) links that connect all similar sets compared with the same centre.
 
@@ -285,11 +304,14 @@ def grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix")
     )
     sets = stored(sets, "ngram-sets")
-    listed = sets.select("node", F.posexplode("prefix").alias("place", "token"))
-    common = listed.groupBy("token").agg(F.count("*").alias("uses")).filter("uses > 1")
-    common = stored(common, "ngram-common")
-    shared = join_spread(listed, common.withColumn("often", F.col("uses")), "token", "uses")
-    shared = stored(shared, "ngram-lists")
+    # An n-gram matters to a set only if another set of similar size lists it too.
+    listed = sets.select("node", size_band(F.col("n"), percent).alias("band"), F.posexplode("prefix").alias("place", "token"))
+    common = listed.groupBy("token").agg(F.count("*").alias("uses"), F.bit_or("band").alias("bands")).filter("uses > 1")
+    crowded = F.bit_count("bands") < F.col("uses")
+    common = stored(common.filter(crowded | (F.col("bands").bitwiseAND(beside(F.col("bands"))) != 0)), "ngram-common")
+    shared = join_spread(listed, common.withColumn("often", F.col("uses")).withColumn("crowded", crowded), "token", "uses")
+    shared = shared.filter(F.col("crowded") | (F.col("band").bitwiseAND(beside(F.col("bands"))) != 0))
+    shared = stored(shared.select("node", "place", "token", "often"), "ngram-lists")
     # Up to an n-gram in both prefixes, two sets share only n-grams that both prefixes list:
     # at most ``found``. At most ``rest`` follow it. Rows that rule out every partner go.
     own = Window.partitionBy("node")
@@ -298,8 +320,9 @@ def grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
         F.row_number().over(own.orderBy("place")).alias("found"), (F.sum(F.log("often")).over(own) / F.col("n")).alias("weight"),
     )
     weighted = stored(weighted.filter((F.col("found") + F.col("rest")) * 100 >= F.col("n") * percent), "ngram-lists")
-    centres = weighted.groupBy("token").agg(F.max(F.struct("weight", "node")).alias("top"), F.count("*").alias("uses")).select("token", F.col("top.node").alias("b"), "uses")
-    stars = join_spread(weighted.select("token", F.col("node").alias("a")), centres, "token", "uses").filter("a <> b")
+    centres = weighted.groupBy("token").agg(F.max(F.struct("weight", "node", "n")).alias("top"), F.count("*").alias("uses")).select("token", F.col("top.node").alias("b"), F.col("top.n").alias("n_b"), "uses")
+    stars = join_spread(weighted.select("token", F.col("node").alias("a"), F.col("n").alias("n_a")), centres, "token", "uses")
+    stars = stars.filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent).filter("a <> b")
     stars = stored(stars.groupBy("a", "b").agg(F.count("*").alias("n")), "ngram-stars")
     # Each set is compared with one centre, if their prefixes allow a link: the one that most others share.
     uses = stars.groupBy("b").agg(F.count("*").alias("uses"))
