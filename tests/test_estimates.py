@@ -70,16 +70,18 @@ def test_approx_top_words_within_bounds(spark, sf01):
             assert w in got
 
 
-def test_misra_gries_bound_with_few_counters(spark):
+def test_frequent_words_stay_within_the_bound_of_a_small_sketch(spark):
     from tidings.operators.approx import approx_top_words
 
     # Made-up titles: a few heavy words and a long tail, spread over partitions.
     titles = [("alpha beta gamma word%d" % (i % 997),) for i in range(20000)]
     df = spark.createDataFrame(titles, "title string").repartition(7)
-    got = {r.word: r.est_frequency for r in approx_top_words(df, spark.createDataFrame([], "word string"), n=3, counters=50).collect()}
-    m = 20000 * 4
-    for w in ("alpha", "beta", "gamma"):
-        assert 20000 - m / 51 <= got[w] <= 20000
+    none = spark.createDataFrame([], "word string")
+    got = {r.word: r.est_frequency for r in approx_top_words(df, none, n=3, tracked=50).collect()}
+    assert set(got) == {"alpha", "beta", "gamma"}
+    assert all(abs(x - 20000) <= 20000 * 4 * 3.5 / 50 for x in got.values())
+    assert approx_top_words(df.limit(0), none).collect() == []
+    assert "Python" not in approx_top_words(df, none)._jdf.queryExecution().toString()
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])

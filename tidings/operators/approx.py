@@ -3,19 +3,13 @@
 - Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
   sketches merge map-side like any partial aggregate.
 - Quantiles use Greenwald-Khanna sketches (``percentile_approx``).
-- Heavy hitters use Misra-Gries summaries: each partition keeps at most
-  ``counters`` words, the summaries are merged by a grouped sum, and every
-  estimate undercounts by at most (total tokens) / (counters + 1)
-  (mergeable summaries, Agarwal et al., PODS 2012).
+- Frequent words use a frequent-items sketch (``approx_top_k``), merged the same way.
 - Sampling keeps a row when a seeded hash of its raw values falls under the
   fraction: reproducible, and independent of how rows are partitioned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,31 +54,17 @@ def approx_compound_quantiles(scored: DataFrame, accuracy: int = QUANTILE_ACCURA
     return agg.select("topic", "n", *[F.col("q")[i].alias(c) for i, c in enumerate(("p10", "p50", "p90"))])
 
 
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        for batch in batches:
-            for word, c in batch["word"].value_counts().items():
-                counts[word] = counts.get(word, 0) + int(c)
-            if len(counts) > counters:
-                cut = sorted(counts.values(), reverse=True)[counters]
-                counts = {w: c - cut for w, c in counts.items() if c > cut}
-        yield pd.DataFrame({"word": list(counts.keys()), "count": list(counts.values())}, columns=["word", "count"])
-
-    return summarize
-
-
-def approx_top_words(df: DataFrame, stop_words: DataFrame, n: int = 30, counters: int = 2_000) -> DataFrame:
+def approx_top_words(df: DataFrame, stop_words: DataFrame, n: int = 30, tracked: int = 10_000) -> DataFrame:
     """``word, est_frequency`` of about the ``n`` most frequent report words.
 
-    One pass: each partition's tokens stream through a Misra-Gries summary
-    of ``counters`` entries, and the per-partition summaries (at most
-    ``counters`` rows each) are summed by word.
+    One pass with Spark's frequent-items sketch: each task keeps about ``tracked``
+    words, and the sketches are merged. Estimates are off by at most 3.5 / ``tracked``
+    of all tokens. Without words there are no rows.
     """
     words = filter_tokens(report_word_rows(df), stop_words)
-    summaries = words.mapInPandas(_misra_gries(counters), "word string, count long")
-    merged = summaries.groupBy("word").agg(F.sum("count").cast("bigint").alias("est_frequency"))
-    return merged.orderBy(F.desc("est_frequency"), F.asc("word")).limit(n)
+    top = words.agg(F.call_function("approx_top_k", "word", F.lit(n), F.lit(tracked)).alias("top"))
+    found = top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("est_frequency"))
+    return found.orderBy(F.desc("est_frequency"), F.asc("word"))
 
 
 _UNIT = 1 << 53
