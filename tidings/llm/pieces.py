@@ -25,9 +25,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.llm.common import CHUNK_BYTES
 from tidings.llm.token_files import Encoder, blocks
 
+BLOCK_BYTES = 1 << 19
 MARK = "▁"
 POINTS = string.punctuation + "\n"
 IS_POINT = np.isin(np.arange(256), list(POINTS.encode()))
@@ -271,7 +271,7 @@ class PieceEncoder(Encoder):
     def encode_lists(self, texts: pa.Array) -> Iterator[pa.Array]:
         """Lists of ids, for some texts at a time; null and empty texts have none."""
         texts = pc.fill_null(texts, "")
-        for first, last in blocks(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
+        for first, last in blocks(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
             own = texts.slice(first, last - first)
             if self.definition.only_marks:
                 own = pc.if_else(pc.equal(own, ""), "", pc.binary_join_element_wise("", own, " "))
