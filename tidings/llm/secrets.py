@@ -24,9 +24,40 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 RUN = r"[A-Za-z0-9+/_=-]{20,}"
 LEAST_VALUE = 12
-SPAN = "array<struct<start: int, kind: int, end: int>>"
+SPAN = "struct<start: int, kind: int, end: int>"
 # Characters of RUN lie between '+' (43) and 'z' (122).
 FIRST_CODE, CODES = 43, 80
+# Numbers, dates and paths join these in any order, so they speak for no secret.
+PLAIN = "0123456789-_/"
+BLOCK = 200
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _scan(items: Column, kind: str, add, view=None) -> Column:
+    """Walk an array from left to right: (at, kept), the last place and an array of ``kind``.
+
+    ``add(at, item, seen)`` gives the next place, whether to keep something, and what.
+    ``seen`` is what ``view(at, block)`` makes once per block of items. Appending copies
+    a block's results only, so the time grows with the items and not with their square.
+    """
+
+    def block(done: Column, own: Column) -> Column:
+        def one(seen: Column, so_far: Column, item: Column) -> Column:
+            at, fits, what = add(so_far["at"], item, seen)
+            kept = F.concat(so_far["kept"], F.array(what).cast(f"array<{kind}>"))
+            return F.struct(at.cast("int").alias("at"), F.when(fits, kept).otherwise(so_far["kept"]).alias("kept"))
+
+        start = F.struct(done["at"].alias("at"), F.array().cast(f"array<{kind}>").alias("kept"))
+        walked = _bound(view(done["at"], own) if view else done["at"], lambda seen: F.aggregate(own, start, lambda so_far, item: one(seen, so_far, item)))
+        return _bound(walked, lambda x: F.struct(x["at"].alias("at"), F.concat(done["kept"], F.array(x["kept"])).alias("kept")))
+
+    blocks = _bound(items, lambda x: F.transform(F.sequence(F.lit(0), F.floor(F.size(x) / BLOCK).cast("int")), lambda i: F.slice(x, i * BLOCK + 1, F.lit(BLOCK))))
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("kept"))
+    return F.aggregate(blocks, none, block, lambda done: F.struct(done["at"].alias("at"), F.flatten(done["kept"]).alias("kept")))
 
 
 def _spans(text: Column, pattern: str, kind: int, keep=None, needs: tuple[str, ...] = ()) -> Column:
@@ -39,15 +70,14 @@ def _spans(text: Column, pattern: str, kind: int, keep=None, needs: tuple[str, .
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
 
-    def add(done: Column, step: Column) -> Column:
-        start = done["at"] + F.length(step["gap"])
+    def add(at: Column, step: Column, _: Column) -> tuple[Column, Column, Column]:
+        start = at + F.length(step["gap"])
         end = start + F.coalesce(F.length(step["match"]), F.lit(0))
         fits = step["match"].isNotNull() if keep is None else step["match"].isNotNull() & keep(step["match"])
-        found = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))).cast(SPAN)
-        return F.struct(end.alias("at"), F.when(fits, F.concat(done["found"], found)).otherwise(done["found"]).alias("found"))
+        return end, fits, F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
 
-    none = F.array().cast(SPAN)
-    every = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done["found"])
+    none = F.array().cast(f"array<{SPAN}>")
+    every = _scan(steps, SPAN, add)["kept"]
     possible = reduce(or_, [F.contains(text, F.lit(part)) for part in needs]) if needs else F.lit(True)
     return F.when(possible & F.regexp_like(text, F.lit(pattern)), every).otherwise(none)
 
@@ -84,7 +114,11 @@ def fit_random_strings(docs: DataFrame, texts: int = 4000) -> list[float]:
     for row in pairs.groupBy("secret", "pair").count().collect():
         counts[row["secret"]][row["pair"]] = row["count"]
     secret, ordinary = (_transitions(counts[k]) for k in (1, 0))
-    return [math.log(a) - math.log(b) for a, b in zip(secret, ordinary)]
+    ratios = [math.log(a) - math.log(b) for a, b in zip(secret, ordinary)]
+    plain = [ord(x) - FIRST_CODE for x in PLAIN]
+    for pair in (first * CODES + second for first in plain for second in plain):
+        ratios[pair] = min(ratios[pair], 0.0)
+    return ratios
 
 
 def _transitions(counts: dict[int, int], weight: float = 5.0) -> list[float]:
@@ -117,21 +151,31 @@ def find_secrets(docs: DataFrame, ratios: list[float], margin: float = 0.5) -> D
         return total > margin * (F.length(run) - 1)
 
     found = docs.withColumn("__base", _base_spans(text)).withColumn("__runs", _spans(text, RUN, 3, random))
-    uncovered = lambda run: ~F.exists("__base", lambda x: (x["start"] <= run["start"]) & (run["end"] <= x["end"]))
-    return found.withColumn("secret_spans", F.array_sort(F.concat("__base", F.filter("__runs", uncovered)))).drop("__base", "__runs")
+
+    # By start, then kind: a pattern's match that covers a run stands before it.
+    def uncovered(reached: Column, span: Column, _: Column) -> tuple[Column, Column, Column]:
+        base = span["kind"] < 3
+        return F.when(base, F.greatest(reached, span["end"])).otherwise(reached), base | (span["end"] > reached), span
+
+    every = F.array_sort(F.concat("__base", "__runs"))
+    spans = F.when(F.size("__runs") > 0, _scan(every, SPAN, uncovered)["kept"]).otherwise(every)
+    return found.withColumn("secret_spans", spans).drop("__base", "__runs")
 
 
 def redact_secrets(found: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Replace each span of ``secret_spans`` in ``text`` by ``mark``; overlapping spans by one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def add(done: Column, span: Column) -> Column:
-        part = F.concat(F.substring("text", done["at"] + 1, span["start"] - done["at"]), F.lit(mark))
-        parts = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(part))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+    # A block's part of the text is cut out once, and its spans are cut from that part.
+    def section(at: Column, spans: Column) -> Column:
+        end = F.coalesce(F.array_max(spans)["start"], at)
+        return F.struct(at.alias("at"), F.substring("text", at + 1, end - at).alias("text"))
+
+    def add(at: Column, span: Column, seen: Column) -> tuple[Column, Column, Column]:
+        before = F.substring(seen["text"], at - seen["at"] + 1, span["start"] - at)
+        return F.greatest(at, span["end"]), span["start"] >= at, F.concat(before, F.lit(mark))
 
-    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring("text", done["at"] + 1, F.length("text")))
-    clean = F.when(F.size("secret_spans") > 0, F.aggregate("secret_spans", start, add, rest)).otherwise(F.col("text"))
+    rest = lambda done: F.concat(F.array_join(done["kept"], ""), F.substring("text", done["at"] + 1, F.length("text")))
+    clean = F.when(F.size("secret_spans") > 0, _bound(_scan(F.col("secret_spans"), "string", add, section), rest)).otherwise(F.col("text"))
     return found.withColumn("text", clean)
 
 
