@@ -151,3 +151,27 @@ def test_backfill_then_split_stream_equals_batch_store(spark, sf001, split_and_l
     article_store.compact(spark, store)
     got = jobs.stream_article_upsert(spark, split_and_late, store=store, max_files_per_trigger=1)
     _same(got, history.upsert_article_store(spark, sf001))
+
+
+@pytest.fixture(scope="module")
+def many_snapshots(spark, tmp_path_factory):
+    """300 snapshots of one row each, about 100 articles."""
+    root = str(tmp_path_factory.mktemp("many"))
+    rows = spark.range(300).select(
+        F.concat(F.lit("20260101_"), F.lpad("id", 4, "0")).alias("snapshot"), F.concat(F.lit("Calm day "), "id").alias("title"),
+        *[F.lit("x").alias(c) for c in ("description", "content", "author")], F.lit("2026-01-01T08:00:00Z").alias("publishedAt"),
+        F.concat(F.lit("u"), F.col("id") % 100).alias("url"), F.lit("health").alias("topic"), F.lit("s").alias("source_name"))
+    rows.coalesce(1).write.parquet(f"{root}/headline_snapshots.parquet")
+    spark.createDataFrame([("calm", 1.3)], "token string, valence double").write.parquet(f"{root}/lexicon.parquet")
+    spark.createDataFrame([("not", "negator")], "token string, role string").write.parquet(f"{root}/modifiers.parquet")
+    return root
+
+
+def _files(folder):
+    return len(list(folder.rglob("*.parquet")))
+
+
+def test_landed_rows_lie_in_few_files(spark, many_snapshots, tmp_path):
+    assert jobs.stream_clean_snapshots(spark, many_snapshots, str(tmp_path)).count() == 300
+    assert len(list((tmp_path / "table").glob("snapshot=*"))) == 300
+    assert _files(tmp_path / "table-landed") < 50

@@ -90,18 +90,20 @@ def stream_run_monitor(spark: SparkSession, folder: str, target: str | None = No
 # --- landed snapshots -----------------------------------------------------------
 
 def _land(batch: DataFrame, batch_id: int, landed: str) -> DataFrame:
-    """Keep a micro-batch's raw rows by snapshot; returns all landed rows of its snapshots.
+    """Keep a micro-batch's raw rows; returns all landed rows of its snapshots.
 
     A snapshot may land in several files, in any order and months late: whatever
-    a batch touches is worked out again from all that has landed. A replayed
-    batch rewrites its own rows.
+    a batch touches is worked out again from all that has landed. Only batches that
+    share a snapshot with this one are read for it. A replayed batch lands its rows
+    once more, and cleaning drops them as repeats.
     """
-    batch.withColumn("batch", F.lit(batch_id)).hint("rebalance", "snapshot").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("snapshot", "batch").parquet(landed)
+    batch.write.mode("append").parquet(f"{landed}/batch={batch_id}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields)
     rows = batch.sparkSession.read.schema(f"{columns}, batch BIGINT").parquet(landed)
-    touched = rows.filter(F.col("batch") == F.lit(batch_id)).select("snapshot").distinct()
-    return rows.join(touched, "snapshot", "left_semi").select(*batch.columns)
+    touched = F.broadcast(batch.select("snapshot").distinct())
+    holding = rows.join(touched, "snapshot", "left_semi").select("batch").distinct().collect()
+    kept = rows.filter(F.col("batch").isin([row.batch for row in holding]))
+    return kept.join(touched, "snapshot", "left_semi").select(*batch.columns)
 
 
 def start_clean_snapshots(snapshots: DataFrame, target: str, checkpoint: str,
