@@ -175,3 +175,9 @@ def test_landed_rows_lie_in_few_files(spark, many_snapshots, tmp_path):
     assert jobs.stream_clean_snapshots(spark, many_snapshots, str(tmp_path)).count() == 300
     assert len(list((tmp_path / "table").glob("snapshot=*"))) == 300
     assert _files(tmp_path / "table-landed") < 50
+
+
+def test_daily_sums_lie_in_few_files(spark, many_snapshots, tmp_path):
+    found = jobs.stream_topic_daily_sentiment(spark, many_snapshots, str(tmp_path))
+    assert [row.articles for row in found.collect()] == [300]
+    assert _files(tmp_path) < 50

@@ -14,7 +14,7 @@ from tidings.operators import article_store, cleaning, ingest
 from tidings.operators import sentiment as scoring
 from tidings.schemas import CLEAN_COLUMNS, FLAT_ARTICLE_COLUMNS
 from tidings.session import new_work_dir, use_utc
-from tidings.sources.tables import read_lexicon, read_modifiers
+from tidings.sources.tables import newest_versions, read_if_present, read_lexicon, read_modifiers
 from tidings.streaming.sources import stream_responses, stream_snapshots
 
 
@@ -166,22 +166,24 @@ def start_topic_daily_sentiment(snapshots: DataFrame, lexicon: DataFrame, modifi
                                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Articles, mean compound and negative share per (date, topic).
 
-    ``target/parts`` holds the sums of each snapshot, replaced whenever more of
-    it lands; ``target/result`` adds them up.
+    ``target/parts/version=<n>`` holds the sums of the snapshots that batch touched;
+    a snapshot's newest version counts. ``target/result`` adds them up.
     """
     negative = F.col("compound") <= F.lit(-scoring.LABEL_THRESHOLD)
     parts = f"{target}/parts"
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        before = read_if_present(batch.sparkSession, parts)
+        last = None if before is None else before.agg(F.max("version")).collect()[0][0]
         clean = cleaning.clean_each_snapshot(_land(batch, batch_id, f"{target}/landed"))
         scored = scoring.score_headlines(clean.filter(F.col("topic").isNotNull()), lexicon, modifiers)
         scored.groupBy("snapshot", "date", "topic").agg(
             F.count(F.lit(1)).alias("articles"),
             F.sum(F.round(F.col("compound") * F.lit(10000)).cast("bigint")).alias("units"),
             F.count_if(negative).alias("negatives"),
-        ).hint("rebalance", "snapshot").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(parts)
-        sums = batch.sparkSession.read.parquet(parts).groupBy("date", "topic").agg(
+        ).write.mode("overwrite").parquet(f"{parts}/version={0 if last is None else last + 1}")
+        written = batch.sparkSession.read.parquet(parts)
+        sums = newest_versions(written, written, "version").groupBy("date", "topic").agg(
             *[F.sum(c).alias(c) for c in ("articles", "units", "negatives")])
         sums.select(
             "date", "topic", "articles",
