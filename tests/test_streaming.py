@@ -181,3 +181,9 @@ def test_daily_sums_lie_in_few_files(spark, many_snapshots, tmp_path):
     found = jobs.stream_topic_daily_sentiment(spark, many_snapshots, str(tmp_path))
     assert [row.articles for row in found.collect()] == [300]
     assert _files(tmp_path) < 50
+
+
+def test_article_store_lies_in_few_files(spark, many_snapshots, tmp_path):
+    store = jobs.stream_article_upsert(spark, many_snapshots, str(tmp_path))
+    assert [tuple(row) for row in store.groupBy("times_seen").count().collect()] == [(3, 100)]
+    assert _files(tmp_path) < 50

@@ -2,11 +2,11 @@
 
 Layout under the store folder:
 
-- ``deltas/snapshot=<stamp>/``: one row per (url, topic) of that snapshot. A
-  merge replaces the deltas of the snapshots it holds and no others, so a
-  snapshot merged again, late or after more of its files have landed, counts
-  once and with all its rows.
-- ``merged/merge=<n>/``: which snapshots merge ``n`` wrote.
+- ``deltas/merge=<n>/``: one row per snapshot, url and topic of merge ``n``. Only
+  the newest merge of a snapshot counts, so a snapshot merged again, late or
+  after more of its files have landed, counts once and with all its rows.
+- ``merged/merge=<n>/``: which snapshots merge ``n`` wrote. It is written last and
+  makes them count.
 - ``base/upto=<n>/``: optional compacted versions over the merges up to ``n``.
 
 Reading folds the newest base with the deltas of later merges in one grouped
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidings.operators.history import ARTICLE_COLUMNS, STORE_COLUMNS
 from tidings.schemas import CLEAN_DDL
 from tidings.session import cut_lineage
-from tidings.sources.tables import read_if_present
+from tidings.sources.tables import newest_versions, read_if_present
 
 
 def ledger(spark: SparkSession, store: str) -> DataFrame | None:
@@ -74,9 +74,9 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
         covered = led.filter(F.col("merge") <= F.lit(upto)).select("snapshot")
         later = led.filter(F.col("merge") > F.lit(upto)).select("snapshot").distinct()
         if later.join(covered, "snapshot", "left_semi").isEmpty():
-            rest = deltas.withColumn("snapshot", F.col("snapshot").cast("string")).join(later, "snapshot", "left_semi")
+            rest = newest_versions(deltas.filter(F.col("merge") > F.lit(upto)), led, "merge")
             return _fold(base.unionByName(rest.select(*STORE_COLUMNS)))
-    return _fold(deltas.select(*STORE_COLUMNS))
+    return _fold(newest_versions(deltas, led, "merge").select(*STORE_COLUMNS))
 
 
 def merge_snapshots(snap_clean: DataFrame, store: str, merge_no: int | None = None) -> int:
@@ -88,21 +88,20 @@ def merge_snapshots(snap_clean: DataFrame, store: str, merge_no: int | None = No
     spark = snap_clean.sparkSession
     number = next_merge_number(spark, store) if merge_no is None else merge_no
     led = ledger(spark, store)
-    touched = cut_lineage(snap_clean.select("snapshot").distinct())
-    known = touched.limit(0) if led is None else led.filter(F.col("merge") != F.lit(number)).select("snapshot")
-    new = touched.join(known, "snapshot", "left_anti").count()
-    if touched.isEmpty():
-        return 0
     article = F.struct(*[F.col(c) for c in ARTICLE_COLUMNS])
     rows = snap_clean.groupBy("snapshot", "url", "topic").agg(F.max(article).alias("a")).select(
         "snapshot", "url", "topic", *[F.col(f"a.{c}").alias(c) for c in ARTICLE_COLUMNS],
         F.col("snapshot").alias("first_snapshot"), F.col("snapshot").alias("last_snapshot"),
         F.lit(1).cast("bigint").alias("times_seen"),
     )
-    # The ledger first: a base that covers these snapshots is out of use from here on.
+    delta = f"{store}/deltas/merge={number}"
+    rows.write.mode("overwrite").parquet(delta)
+    touched = cut_lineage(spark.read.schema("snapshot STRING").parquet(delta).distinct())
+    if touched.isEmpty():
+        return 0
+    known = touched.limit(0) if led is None else led.filter(F.col("merge") != F.lit(number)).select("snapshot")
+    new = touched.join(known, "snapshot", "left_anti").count()
     touched.withColumn("merge_no", F.lit(number)).write.mode("overwrite").parquet(f"{store}/merged/merge={number}")
-    rows.hint("rebalance", "snapshot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "snapshot").parquet(f"{store}/deltas")
     return new
 
 
