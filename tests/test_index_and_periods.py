@@ -43,6 +43,17 @@ def test_index_adds_only_new_rows(spark, sf001):
     assert_matches(search_index.read_index(spark, index), sf001, history.BUILD_SEARCH_INDEX_SQL)
 
 
+def test_index_stores_a_link_once_a_file(spark, tmp_path):
+    words = [f"word{i}" for i in range(40)]
+    clean = spark.range(2000).select(
+        F.sha2(F.col("id").cast("string"), 512).alias("url"), F.lit(" ".join(words[:5])).alias("title"),
+        F.lit(" ".join(words[5:])).alias("description"), F.lit("").alias("content"))
+    search_index.add_rows(clean, str(tmp_path), 0)
+    index = search_index.read_index(spark, str(tmp_path))
+    assert index.count() == 80_000 and index.filter("title_rows = 1").count() == 10_000
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 10 * 80_000
+
+
 def test_words_end_at_marks_and_apostrophes(spark):
     row = spark.createDataFrame([("Café's CAFÉ-bar 10_x café!",)], "t string")
     assert row.select(search_index.words_of(F.col("t"))).collect()[0][0] == ["café", "s", "bar", "10_x", "cafe"]
