@@ -1,8 +1,10 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidings.operators import themes as themes_module
 from tidings.operators import word_ratings
 from tidings.operators.themes import headline_themes
 from tidings.plans import exports, lexicons
@@ -36,6 +38,21 @@ def test_planted_themes_are_recovered(spark):
     assert headline_themes(clean.limit(0), stop_words).collect() == []
 
 
+def test_rounds_do_not_move_the_headlines_text(spark, monkeypatch):
+    plans, cut = [], themes_module.cut_lineage
+
+    def note(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return cut(table)
+
+    monkeypatch.setattr(themes_module, "cut_lineage", note)
+    rows = [("science", f"comet orbit {i} - Daily") for i in range(20)] + [("science", f"coral reef {i}") for i in range(20)]
+    stop_words = spark.createDataFrame([("the",)], "word string")
+    found = headline_themes(spark.createDataFrame(rows, "topic string, title string"), stop_words, themes=2, rounds=2)
+    assert found.count() == 40 and len(plans) == 3
+    assert not any(re.search(r"hashpartitioning\([^)]*title", plan) for plan in plans[1:])
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_learnt_ratings_match_sql(spark, request, which, tmp_path):
     folder = request.getfixturevalue(which)
