@@ -280,14 +280,19 @@ class PieceEncoder(Encoder):
             ids, starts = self.encode(own)
             yield pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids.astype(np.int32)))
 
+    def encode_columns(self, columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """The lists of all columns in order, passed on block by block, so a column's ids are never held whole."""
+        for texts in columns:
+            yield from self.encode_lists(texts)
+
 
 def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "piece_ids") -> DataFrame:
     """Add the piece ids of each whole text; null and empty texts have none."""
     shared = df.sparkSession.sparkContext.broadcast(PieceEncoder(vocabulary))
 
     @F.arrow_udf("array<int>")
-    def pieces(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *shared.value.encode_lists(column)])
+    def pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return shared.value.encode_columns(columns)
 
     return df.withColumn(ids, pieces(F.col(text)))
 
