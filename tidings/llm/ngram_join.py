@@ -30,6 +30,8 @@ BUCKETS = 1 << 18
 LONGEST = 8
 COMPARISON = 10.0
 SPREAD = 1000
+# Sets that share n-grams with a centre of so many others are compared with it even if they cannot link to it.
+CROWD = 20
 # A table of two longs per row is sent to all executors up to this many rows (some 80 MB there).
 SENT_ROWS = 2_000_000
 
@@ -149,27 +151,30 @@ def texts_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
 def compare(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Whether the whole texts of each (a, b) pair of nodes are ``linked``, and their ``edits``.
 
-    Edits are the n-grams that only one of the two has. Each ``a`` may have many
-    pairs, as may each ``b``.
+    Edits are the n-grams that only one of the two has. Pairs that are not ``likely``
+    to link are left out if they have more edits than common n-grams. Each ``a`` may
+    have many pairs, as may each ``b``.
     """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 256):
-                part, linked, edits = batch.slice(i, 256), [], []
+                part, linked, edits, kept = batch.slice(i, 256), [], [], []
                 sides = [[x for _, _, data, starts in text_chunks(part.column(name)) for x in ngram_sets(data, starts, words)] for name in ("text_a", "text_b")]
-                for a, b in zip(*sides):
-                    edits.append(np.setxor1d(a, b, assume_unique=True).view(np.int64))
-                    linked.append(may_link(len(edits[-1]), len(a) + len(b), percent))
+                for a, b, likely in zip(*sides, part.column("likely").to_pylist()):
+                    own, both = np.setxor1d(a, b, assume_unique=True).view(np.int64), len(a) + len(b)
+                    kept.append(likely or 3 * len(own) <= both)
+                    edits.append(own if kept[-1] else own[:0])
+                    linked.append(may_link(len(own), both, percent))
                 columns = [part.column("a"), part.column("b"), pa.array(linked, pa.bool_()), pa.array(edits, pa.list_(pa.int64()))]
-                yield pa.record_batch(columns, ["a", "b", "linked", "edits"])
+                yield pa.record_batch(columns, ["a", "b", "linked", "edits"]).filter(pa.array(kept, pa.bool_()))
 
     both = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     texts = stored(texts_of(docs, sets.select("doc_id", "node").join(both, "node"), words), "ngram-texts")
-    sided = pairs.select("a", "b").join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+    sided = pairs.select("a", "b", "likely").join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     uses = pairs.groupBy("b").agg(F.count("*").alias("uses"))
     centres = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).join(uses, "b")
-    sided = join_spread(sided, centres, "b", "uses").select("a", "b", "text_a", "text_b")
+    sided = join_spread(sided, centres, "b", "uses").select("a", "b", "likely", "text_a", "text_b")
     return sided.mapInArrow(check, "a long, b long, linked boolean, edits array<long>")
 
 
@@ -324,22 +329,27 @@ def grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     stars = join_spread(weighted.select("token", F.col("node").alias("a"), F.col("n").alias("n_a")), centres, "token", "uses")
     stars = stars.filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent).filter("a <> b")
     stars = stored(stars.groupBy("a", "b").agg(F.count("*").alias("n")), "ngram-stars")
-    # Each set is compared with one centre, if their prefixes allow a link: the one that most others share.
+    # Each set is compared with the centre that most others share of those that its prefix allows a link to, and with that
+    # of a large group, if it shares n-grams with one: so its outliers need not meet the whole group.
     uses = stars.groupBy("b").agg(F.count("*").alias("uses"))
     prefix = lambda side: sets.select(F.col("node").alias(side), F.col("prefix").alias(f"prefix_{side}"), F.col("n").alias(f"n_{side}"))
     stars = join_spread(stars.select("a", "b"), uses.withColumn("popular", F.col("uses")).join(prefix("b"), "b"), "b", "uses").join(prefix("a"), "a")
     both = F.col("n_a") + F.col("n_b")
     most = F.size(F.array_intersect("prefix_a", "prefix_b")) + F.greatest(F.col("n_a") - F.size("prefix_a"), F.col("n_b") - F.size("prefix_b"))
     most = F.least(most, "n_a", "n_b")
-    best = stars.filter(may_link(both - 2 * most, both, percent)).groupBy("a").agg(F.max_by("b", F.struct("popular", "b")).alias("b"))
-    best = stored(best, "ngram-centres")
+    stars = stars.withColumn("likely", may_link(both - 2 * most, both, percent)).filter(F.col("likely") | (F.col("popular") > CROWD))
+    choice = F.struct("popular", "b", "likely")
+    chosen = F.array(F.max(F.when(F.col("likely"), choice)), F.max(F.when(F.col("popular") > CROWD, choice)))
+    best = stars.groupBy("a").agg(F.array_distinct(F.array_compact(chosen)).alias("best")).select("a", F.explode("best").alias("best"))
+    best = stored(best.select("a", "best.*"), "ngram-centres")
     compared = stored(compare(docs, sets, best, words, percent), "ngram-compared")
     links = stored(compared.filter("linked").select("a", "b").unionByName(star_links(compared, sets, percent)), "ngram-links")
     roots = components(links)
 
     # What is still apart: per token, rows outside its largest component meet all others but those of their star.
     placed = weighted.drop("weight").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    placed = placed.join(best.select(F.col("a").alias("node"), F.col("b").alias("centre")), "node", "left").withColumn("centre", F.coalesce("centre", "node"))
+    centres = compared.select("a", "b").join(best, ["a", "b"]).groupBy(F.col("a").alias("node")).agg(F.max_by("b", F.struct("popular", "b")).alias("centre"))
+    placed = placed.join(centres, "node", "left").withColumn("centre", F.coalesce("centre", "node"))
     placed = stored(placed, "ngram-placed")
     parts = placed.groupBy("token", "root").agg(F.count("*").alias("rows")).groupBy("token").agg(F.max_by("root", F.struct("rows", "root")).alias("main"), F.count("*").alias("roots"), F.sum("rows").alias("rows")).filter("roots > 1")
     split = join_spread(placed, parts.select("token", "main", "rows"), "token", "rows")
@@ -351,7 +361,7 @@ def grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     # Past the prefix that ends first, only what follows it in its own set can be shared.
     pairs = apart.select(F.greatest("node", "node_a").alias("a"), F.least("node", "node_a").alias("b"), both.alias("both"), F.greatest("tail", "tail_a").alias("tail"))
     pairs = pairs.groupBy("a", "b", "both", "tail").agg(F.count("*").alias("n")).filter(reachable(F.col("n") + F.col("tail"), F.col("both")))
-    pairs = stored(pairs.select("a", "b"), "ngram-pairs")
+    pairs = stored(pairs.select("a", "b", F.lit(True).alias("likely")), "ngram-pairs")
     links = stored(links.unionByName(compare(docs, sets, pairs, words, percent).filter("linked").select("a", "b")), "ngram-links")
     roots = components(links)
 
