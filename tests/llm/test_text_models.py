@@ -1,12 +1,16 @@
 """Toxicity and quality scores: held-out accuracy on texts that the tests make up."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tidings.llm import common
 from tidings.llm.quality import fit_quality, score_quality
-from tidings.llm.toxicity import fit_toxicity, score_toxicity
+from tidings.llm.toxicity import BUCKET_BITS, ToxicityModel, fit_toxicity, score_toxicity, text_scores
 
 WORDS = "the river runs under old stone bridges where people walk home after long days of work and quiet talk".split()
 # Made up for the test: harmless stand-ins for insults.
@@ -56,3 +60,24 @@ def test_without_labels_or_texts(spark, fit, score, label):
     model = fit(docs, spark.createDataFrame([], f"doc_id long, {label} int"))
     assert score(docs, model, score="s").filter(F.col("s").between(0, 1)).count() == 1
     assert score(docs.limit(0), model, score="s").count() == 0
+
+
+def test_scoring_holds_little_beside_the_texts():
+    texts = pa.array([text for _, text, _ in made_up_texts(240, "toxic", 1)] * 50)
+    model = ToxicityModel(np.linspace(-1, 1, 1 << BUCKET_BITS, dtype=np.float32), 0.0, 0.1)
+    alone = np.concatenate([text_scores(texts.slice(i, 1), model) for i in range(240)])
+    tracemalloc.start()
+    try:
+        found = text_scores(texts, model)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(found, np.tile(alone, 50), rtol=0, atol=1e-9)
+    assert texts.nbytes > 4 << 20 and most < 16 << 20
+
+
+def test_hashing_keeps_no_more_powers_than_its_chunks_need(monkeypatch):
+    monkeypatch.setattr(common, "_powers", {})
+    data = np.frombuffer(b" the river runs ", np.uint8)
+    common.word_hashes(data, np.array([1, len(data)]))
+    assert sum(len(kept) for kept in common._powers.values()) <= 4 * len(data)

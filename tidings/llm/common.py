@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tidings.session import new_work_dir
 
 CHUNK_BYTES = 2 << 20
+# For work that holds many arrays of a chunk's length at once.
+SMALL_CHUNK_BYTES = 1 << 18
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -131,8 +133,8 @@ def powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below n; kept for the next chunk."""
     kept = _powers.get(base)
     if kept is None or len(kept) < n:
-        steps = np.full(max(n, CHUNK_BYTES + 4096), base, dtype=np.uint64)
-        steps[0] = 1
+        steps = np.full(n + n // 16, base, dtype=np.uint64)
+        steps[:1] = 1
         kept = _powers[base] = np.multiply.accumulate(steps)
     return kept[:n]
 

@@ -19,12 +19,11 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidings.llm.common import LOWER, mix, stored, text_chunks, word_hashes
+from tidings.llm.common import LOWER, SMALL_CHUNK_BYTES, mix, stored, text_chunks, word_hashes
 
 BUCKETS = 1 << 18
 LONGEST = 8
@@ -67,7 +66,7 @@ def ngram_counts(docs: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for _, _, data, starts in text_chunks(batch.column("text")):
+            for _, _, data, starts in text_chunks(batch.column("text"), SMALL_CHUNK_BYTES):
                 total += np.bincount((np.concatenate(ngram_sets(data, starts, words)) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         seen = np.flatnonzero(total)
         yield pa.record_batch([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["bucket", "n"])
@@ -98,7 +97,7 @@ def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
         for batch in batches:
-            for first, last, data, starts in text_chunks(batch.column("text")):
+            for first, last, data, starts in text_chunks(batch.column("text"), SMALL_CHUNK_BYTES):
                 sizes, nodes, chosen = [], [], []
                 for own in ngram_sets(data, starts, words):
                     often = counts[(own % np.uint64(BUCKETS)).astype(np.int64)]
@@ -137,7 +136,7 @@ def texts_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             kept = np.zeros(len(batch), bool)
             wanted = batch.column("node").to_numpy()
-            for first, last, data, starts in text_chunks(batch.column("text")):
+            for first, last, data, starts in text_chunks(batch.column("text"), SMALL_CHUNK_BYTES):
                 kept[first:last] = [node == set_key(x) for node, x in zip(wanted[first:last], ngram_sets(data, starts, words))]
             yield batch.filter(pa.array(kept))
 
@@ -160,7 +159,7 @@ def compare(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, perc
         for batch in batches:
             for i in range(0, len(batch), 256):
                 part, linked, edits, kept = batch.slice(i, 256), [], [], []
-                sides = [[x for _, _, data, starts in text_chunks(part.column(name)) for x in ngram_sets(data, starts, words)] for name in ("text_a", "text_b")]
+                sides = [[x for _, _, data, starts in text_chunks(part.column(name), SMALL_CHUNK_BYTES) for x in ngram_sets(data, starts, words)] for name in ("text_a", "text_b")]
                 for a, b, likely in zip(*sides, part.column("likely").to_pylist()):
                     own, both = np.setxor1d(a, b, assume_unique=True).view(np.int64), len(a) + len(b)
                     kept.append(likely or 3 * len(own) <= both)
@@ -271,10 +270,9 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     Texts of different groups stay even if they share an id. Rows without id all stay.
     """
 
-    @F.pandas_udf("long")
-    def key(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        return pd.Series([set_key(x) for _, _, data, starts in text_chunks(column) for x in ngram_sets(data, starts, words)], dtype="Int64")
+    @F.arrow_udf("long")
+    def key(texts: pa.Array) -> pa.Array:
+        return pa.array([set_key(x) for _, _, data, starts in text_chunks(texts, SMALL_CHUNK_BYTES) for x in ngram_sets(data, starts, words)], pa.int64())
 
     chosen = grouped(docs, words, percent).filter("first AND doc_id IS NOT NULL").select("doc_id", "node").distinct()
     repeated = docs.groupBy("doc_id").agg((F.count("*") > 1).alias("__repeated"))

@@ -12,13 +12,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidings.llm.common import BYTE_VALUES, LOWER, labelled_sample, per_text, text_chunks
+from tidings.llm.common import BYTE_VALUES, LOWER, SMALL_CHUNK_BYTES, labelled_sample, per_text, text_chunks
 
 LENGTHS = (3, 4, 5)
 BUCKET_BITS = 17
@@ -65,7 +63,7 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One bag per labelled text: its buckets and their shares of its average."""
     for batch in batches:
         labels, ids = batch.column("label"), batch.column("doc_id")
-        for first, last, data, starts in text_chunks(batch.column("text")):
+        for first, last, data, starts in text_chunks(batch.column("text"), SMALL_CHUNK_BYTES):
             found = list(subwords(data))
             buckets, shares = [], []
             for a, b in zip(starts[:-1] - 1, starts[1:] - 1):
@@ -139,6 +137,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1200) -> T
     return ToxicityModel(weights, bias, share)
 
 
+def text_scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
+    """The score of each text; memory beside the column is bounded by a small chunk or one text."""
+    out = [np.empty(0)]
+    for _, _, data, starts in text_chunks(texts, SMALL_CHUNK_BYTES):
+        total, count = np.zeros(len(data), np.float32), np.zeros(len(data), np.int8)
+        for buckets, inside in subwords(data):
+            total += model.weights[buckets] * inside
+            count += inside
+        n = per_text(count, starts - 1)
+        logits = per_text(total, starts - 1) / (NEUTRAL + n) + model.bias
+        out.append(np.where(n > 0, 1 / (1 + np.exp(-np.clip(logits, -500, 500))), model.empty))
+    return np.concatenate(out)
+
+
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", score: str = "toxicity") -> DataFrame:
     """Add the probability, 0 to 1, that each whole text is toxic.
 
@@ -147,17 +159,8 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", scor
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf(T.DoubleType())
-    def scores(texts: pd.Series) -> pd.Series:
-        model, out = shared.value, [np.empty(0)]
-        for _, _, data, starts in text_chunks(pa.Array.from_pandas(texts, type=pa.string())):
-            total, count = np.zeros(len(data), np.float32), np.zeros(len(data), np.int8)
-            for buckets, inside in subwords(data):
-                total += model.weights[buckets] * inside
-                count += inside
-            n = per_text(count, starts - 1)
-            logits = per_text(total, starts - 1) / (NEUTRAL + n) + model.bias
-            out.append(np.where(n > 0, 1 / (1 + np.exp(-np.clip(logits, -500, 500))), model.empty))
-        return pd.Series(np.concatenate(out))
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(text_scores(texts, shared.value), pa.float64())
 
     return df.withColumn(score, scores(F.col(text)))
