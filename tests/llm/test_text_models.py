@@ -1,5 +1,6 @@
 """Toxicity and quality scores: held-out accuracy on texts that the tests make up."""
 
+import os
 import random
 import tracemalloc
 
@@ -76,6 +77,23 @@ def test_scoring_holds_little_beside_the_texts():
     assert texts.nbytes > 4 << 20 and most < 16 << 20
 
 
+def resident_mb() -> float:
+    with open("/proc/self/statm") as file:
+        return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / (1 << 20)
+
+
+def test_fitting_gives_its_memory_back(spark):
+    # Made-up words of random letters, so that the texts have many different n-grams.
+    letters = np.random.default_rng(3).integers(97, 123, (1600, 2400), dtype=np.uint8)
+    letters[:, ::9] = 32
+    rows = [(i, text.tobytes().decode()) for i, text in enumerate(letters)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic"))
+    before = resident_mb()
+    pa.default_memory_pool().release_unused()
+    assert before - resident_mb() < 16
+
+
 def test_hashing_keeps_no_more_powers_than_its_chunks_need(monkeypatch):
     monkeypatch.setattr(common, "_powers", {})
     data = np.frombuffer(b" the river runs ", np.uint8)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,35 +75,39 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([*kept, pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))], ["doc_id", "label", "buckets", "shares"])
 
 
-def train(bags: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray, size: int = 4, epochs: int = 15, shrink: float = 0.03, seed: int = 1) -> tuple[np.ndarray, float]:
+def train(buckets: np.ndarray, shares: np.ndarray, starts: np.ndarray, labels: np.ndarray, size: int = 4, epochs: int = 15, shrink: float = 0.03, seed: int = 1) -> tuple[np.ndarray, float]:
     """Train embeddings and softmax together; returns the projected weights and the bias.
 
+    ``buckets`` and ``shares`` hold the bags of all texts one after another, and
+    ``starts`` where each begins (with the start that a next one would have).
     Shares are scaled by their spread over the sample. Every step shrinks whole
     embeddings towards 0, which clears the n-grams that only single texts support;
     those of fewer than three texts are left out from the start.
     """
     rng = np.random.default_rng(seed)
     texts, mean, square = np.zeros((3, 1 << BUCKET_BITS))
-    for bag, x in zip(bags, shares):
+    for a, b in zip(starts[:-1], starts[1:]):
+        bag, x = buckets[a:b], shares[a:b]
         texts[bag] += 1
-        mean[bag] += x / len(bags)
-        square[bag] += x**2 / len(bags)
+        mean[bag] += x / len(labels)
+        square[bag] += x**2 / len(labels)
     known = np.flatnonzero(texts >= 3)
     place = np.full(1 << BUCKET_BITS, -1, np.int32)
     place[known] = np.arange(len(known))
     mean, square = mean[known], square[known]
     scale = 1 / np.sqrt(square - mean**2 + 1e-6)
     scale /= np.sqrt((square * scale**2).sum()) + 1e-12
-    inside = [place[bag] >= 0 for bag in bags]
-    bags = [place[bag[ok]] for bag, ok in zip(bags, inside)]
-    shares = [(x[ok] * scale[bag]).astype(np.float32) for x, ok, bag in zip(shares, inside, bags)]
+    scales = np.zeros(1 << BUCKET_BITS)
+    scales[known] = scale
     usual, table, softmax = mean * scale, rng.normal(0, 0.01, (len(known), size)), rng.normal(0, 1, (size + 1, 2))
     softmax[size] = 0
     for epoch in range(epochs):
         step = 0.3 * (1 - epoch / epochs)
-        for batch in np.array_split(rng.permutation(len(bags)), max(1, len(bags) // 32)):
-            rows = np.repeat(np.arange(len(batch)), [len(bags[i]) for i in batch])
-            ids, x = np.concatenate([bags[i] for i in batch]), np.concatenate([shares[i] for i in batch])
+        for batch in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // 32)):
+            own = np.concatenate([buckets[starts[i] : starts[i + 1]] for i in batch])
+            x = (np.concatenate([shares[starts[i] : starts[i + 1]] for i in batch]) * scales[own]).astype(np.float32)
+            rows, ids = np.repeat(np.arange(len(batch)), starts[batch + 1] - starts[batch]), place[own]
+            rows, ids, x = (values[ids >= 0] for values in (rows, ids, x))
             means = np.ones((len(batch), size + 1))
             for k in range(size):
                 means[:, k] = np.bincount(rows, table[ids, k] * x, len(batch)) - usual @ table[:, k]
@@ -121,6 +126,20 @@ def train(bags: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray,
     return weights, float(softmax[size, 1] - softmax[size, 0] - usual @ toward)
 
 
+def _in_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bags of a table by doc_id: all buckets, all shares, where each text's begin, and the labels."""
+    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
+    lengths = pc.list_value_length(rows["buckets"]).to_numpy()
+    starts = np.concatenate([[0], np.cumsum(lengths[order])]).astype(np.int64)
+    place = np.empty(len(order), np.int64)
+    place[order] = starts[:-1]
+    buckets, shares = np.empty(starts[-1], np.int32), np.empty(starts[-1], np.float32)
+    for name, out in (("buckets", buckets), ("shares", shares)):
+        for at, bag in zip(place, (bag for chunk in rows[name].chunks for bag in chunk)):
+            out[at : at + len(bag)] = bag.values.to_numpy()
+    return buckets, shares, starts, rows["label"].to_numpy()[order]
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1200) -> ToxicityModel:
     """Fit on at most ``per_class`` labelled documents of each class.
 
@@ -129,11 +148,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1200) -> T
     gets the share of toxic labels as its score.
     """
     sample, share = labelled_sample(docs, labels, "toxic", per_class)
-    rows = sample.select("doc_id", "label", "text").mapInArrow(_bags, "doc_id long, label int, buckets array<int>, shares array<float>").toArrow().sort_by("doc_id")
-    truth = rows["label"].to_numpy()
+    rows = sample.select("doc_id", "label", "text").mapInArrow(_bags, "doc_id long, label int, buckets array<int>, shares array<float>").toArrow()
+    buckets, shares, starts, truth = _in_order(rows)
+    # Arrow would keep the table's memory for later use.
+    del rows
+    pa.default_memory_pool().release_unused()
     if len(set(truth.tolist())) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log((share + 1e-9) / (1 - share + 1e-9))), share)
-    weights, bias = train(*([row.values.to_numpy() for row in rows[name]] for name in ("buckets", "shares")), truth)
+    weights, bias = train(buckets, shares, starts, truth)
     return ToxicityModel(weights, bias, share)
 
 
