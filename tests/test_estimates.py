@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -170,3 +171,27 @@ def test_long_chain_converges_in_few_rounds(spark):
     edges = spark.createDataFrame(rows, "url string, key string")
     got = {r.url: r.story_id for r in link_components(edges, max_rounds=20).collect()}
     assert set(got.values()) == {"u000"} and len(got) == n
+
+
+def test_groups_that_do_not_meet_need_no_further_round(spark):
+    from tidings.operators.stories import link_components
+
+    # Made-up links: two groups, a link of its own, repeated rows, and rows without a link or a key.
+    rows = [("b", "k1"), ("a", "k1"), ("a", "k1"), ("d", "k2"), ("c", "k2"), ("d", "k3"), ("e", "k4"), (None, "k1"), (None, "k2"), ("f", None), ("g", None)]
+    edges = spark.createDataFrame(rows, "url string, key string")
+    got = {r.url: r.story_id for r in link_components(edges, max_rounds=1).collect()}
+    assert got == {"a": "a", "b": "a", "c": "c", "d": "c", "e": "e", "f": "f", "g": "g", None: None}
+
+
+def test_story_groups_of_random_links_equal_union_find(spark):
+    from tidings.operators.stories import link_components
+
+    draw = random.Random(5)
+    pairs = [(f"u{draw.randrange(300):03d}", f"k{draw.randrange(260)}") for _ in range(330)]
+    got = {r.url: r.story_id for r in link_components(spark.createDataFrame(pairs, "url string, key string")).collect()}
+    assert got == {url: story for url, (story, _) in _components(pairs).items()}
+
+
+def test_story_spread_cleans_the_headlines_once(spark, sf001):
+    plan = estimates.story_spread(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" not in plan

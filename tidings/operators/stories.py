story_spread: clean the headlines once and merge only stories that meet

Symptom: story_spread shuffled about ten times what it read, and cleaned the whole history three times to use four of its columns.
Evidence: On 620,000 headlines (75 MB) it wrote 821 MB and read 966 MB of shuffle data, and read 1,859,088 rows. 147 MB of that carried the article texts, and most of the rest moved every link and headline in each round of grouping, though few links share a headline.
Fix: Each headline of a link is kept once with its first date, for grouping and following alike. Links take the least link they share a headline with; only stories that meet in a link of several headlines go through rounds. The second site of a story is found in the same pass as its other figures instead of by two more joins. syndicated_story_groups gains from the first two.
Effect: at 1 GB of input CPU 1644 -> 663 s, shuffle 10.56 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.26 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 361 -> 377 MB; at 6 GB of input CPU 7666 -> 2460 s, shuffle 62.97 -> 13.94 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 1.55 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 587 -> 470 MB; with hot keys, at 1 GB of input CPU 1731 -> 706 s, shuffle 11.04 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.26 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 361 -> 377 MB.

@@ -1,19 +1,21 @@
 """Grouping article links that carry the same story.
 
 Links and normalised headlines form a bipartite graph; stories are its
-connected components, found by min-label propagation: every link starts
-labelled with itself, each headline takes the least label of its links,
-each link the least label of its headlines, until nothing changes. Each
-round is two grouped aggregations and two equi-joins, and its result is
-checkpointed to the shared folder so lineage stays short and a lost
-executor costs one round at most. Each round also replaces a link's label
-by its label's label (pointer jumping), so long chains of linked headlines
-take about logarithmically many rounds.
+connected components. Every link first takes the least link that it shares a
+headline with, which settles all stories but those that meet in a link of
+several headlines. These are merged by min-label propagation: every least link
+starts labelled with itself, each key takes the least label of its links, each
+link the least label of its keys, until nothing changes. Each round is two
+grouped aggregations and two equi-joins, and its result is checkpointed to the
+shared folder so lineage stays short and a lost executor costs one round at
+most. Each round also replaces a link's label by its label's label (pointer
+jumping), so long chains of linked headlines take about logarithmically many
+rounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import WHITESPACE_RUN, strip_whitespace
@@ -36,6 +38,12 @@ def story_key(title, source_name):
     return F.when(has, t.substr(F.lit(1), F.length(t) - F.length(suffix))).otherwise(t)
 
 
+def _least_links(edges: DataFrame) -> DataFrame:
+    """``url, least``: each link with the least link of every key that it shares with another."""
+    least = edges.groupBy("key").agg(F.min("url").alias("least"), F.max("url").alias("_last")).filter("least < _last")
+    return edges.filter("url IS NOT NULL").join(least, "key").select("url", "least")
+
+
 def link_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``url, story_id`` for links joined through shared keys (columns url, key).
 
@@ -43,6 +51,18 @@ def link_components(edges: DataFrame, max_rounds: int | None = None) -> DataFram
     With ``max_rounds`` set, failing to converge in time raises instead of
     returning partly merged groups.
     """
+    edges = cut_lineage(edges.select("url", "key"))
+    shared = cut_lineage(_least_links(edges))
+    # Links with the same least link are a group already, and groups meet only in a link that has several.
+    meeting = _least_links(shared.select(F.col("least").alias("url"), F.col("url").alias("key")))
+    merged = _spread_labels(meeting.select("url", F.col("least").alias("key")), max_rounds)
+    labels = shared.join(merged.withColumnRenamed("url", "_least"), F.col("least") == F.col("_least"), "left")
+    own = edges.select("url", F.col("url").alias("story_id"))
+    return own.union(labels.select("url", F.coalesce("label", "least"))).groupBy("url").agg(F.min("story_id").alias("story_id"))
+
+
+def _spread_labels(edges: DataFrame, max_rounds: int | None) -> DataFrame:
+    """``url, label``: the least link that each can be reached from over shared keys."""
     edges = cut_lineage(edges.select("url", "key").distinct())
     labels = cut_lineage(edges.select("url").distinct().withColumn("label", F.col("url")))
     rounds = 0
@@ -68,16 +88,17 @@ def link_components(edges: DataFrame, max_rounds: int | None = None) -> DataFram
         labels = updated.drop("_changed")
         if changed == 0:
             break
-    return labels.withColumnRenamed("label", "story_id")
+    return labels
 
 
 def syndicated_story_groups(clean: DataFrame) -> DataFrame:
     """``url, story_id, group_size`` for links of rows with non-empty titles."""
     rows = clean.filter(F.col("title").isNotNull() & (F.col("title") != ""))
     edges = rows.select("url", story_key(F.col("title"), F.col("source_name")).alias("key"))
-    comps = link_components(edges)
+    comps = link_components(edges).filter("story_id IS NOT NULL")
     sizes = comps.groupBy("story_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return comps.join(sizes, "story_id").select("url", "story_id", "group_size")
+    # As a left join, it is left out of the plan where the sizes are not used.
+    return comps.join(sizes, "story_id", "left").select("url", "story_id", "group_size")
 
 
 def story_spread(clean: DataFrame, groups: DataFrame) -> DataFrame:
@@ -92,11 +113,11 @@ def story_spread(clean: DataFrame, groups: DataFrame) -> DataFrame:
     # A site has one row per story from here on, so a story of many articles stays small.
     sites = articles.groupBy("story_id", "site").agg(
         F.count("*").alias("articles"), F.min(F.struct("published", "url", "site")).alias("first"), F.max("published").alias("last"))
-    stories = sites.groupBy("story_id").agg(
-        F.sum("articles").alias("articles"), F.count("site").alias("sites"), F.min("first").alias("first"), F.max("last").alias("last_published"))
-    others = sites.select("story_id", "site", "first.published").join(stories.select("story_id", F.col("first.site").alias("first_site")), "story_id")
-    second = others.filter("site <> first_site").groupBy("story_id").agg(F.min("published").alias("second"))
+    leader = F.min("first").over(Window.partitionBy("story_id"))
+    second = F.min(F.when(F.col("site") != F.col("leader.site"), F.col("first.published")))
+    stories = sites.withColumn("leader", leader).groupBy("story_id").agg(
+        F.sum("articles").alias("articles"), F.count("site").alias("sites"), F.min("first").alias("first"), F.max("last").alias("last_published"), second.alias("second"))
     hours = (F.unix_micros("second") - F.unix_micros("first.published")) / F.lit(3_600_000_000.0)
-    return stories.join(second, "story_id", "left").select(
+    return stories.select(
         "story_id", "articles", "sites", F.col("first.url").alias("first_url"), F.col("first.site").alias("first_site"),
         F.col("first.published").alias("first_published"), "last_published", hours.alias("hours_to_second_site"))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidings.operators import approx, cleaning, period_counts, stories
 from tidings.plans.headlines import clean_table
 from tidings.plans.sentiment import scored_table
-from tidings.session import new_work_dir, use_utc
+from tidings.session import cut_lineage, new_work_dir, use_utc
 from tidings.sources.tables import read_headline_snapshots, stop_words
 
 SAMPLE_FRACTION = 0.01
@@ -48,9 +49,14 @@ def sample_headlines_per_topic(spark: SparkSession, folder: str,
     return approx.sample_rows(clean, fraction, seed)
 
 
+def _link_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each headline of a link once, with its first date: all that grouping and following stories need."""
+    return clean_table(spark, folder).groupBy("url", "title", "source_name").agg(F.min("publishedAt").alias("publishedAt"))
+
+
 def syndicated_story_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links grouped transitively through shared normalised headlines."""
-    return stories.syndicated_story_groups(clean_table(spark, folder))
+    return stories.syndicated_story_groups(_link_headlines(spark, folder))
 
 
 def distinct_counts_by_period(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -64,5 +70,5 @@ def distinct_counts_by_period(spark: SparkSession, folder: str, target: str | No
 
 def story_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Which site ran each story first, how many took it up, and how soon."""
-    clean = clean_table(spark, folder)
-    return stories.story_spread(clean, stories.syndicated_story_groups(clean))
+    headlines = cut_lineage(_link_headlines(spark, folder))
+    return stories.story_spread(headlines, stories.syndicated_story_groups(headlines))
