@@ -69,6 +69,32 @@ def test_json_response_files(spark, tmp_path):
     assert {(r.run_stamp, r.response_id, r.message) for r in rejected.collect()} == {("r2", 4, ingest.UNREADABLE), ("r3", 5, ingest.UNREADABLE)}
 
 
+def test_landed_responses_are_read_once(spark, tmp_path, monkeypatch):
+    for number, status in enumerate(["ok", "ok", "error"]):
+        folder = tmp_path / f"landed/run_stamp=r{number}/query=health/response_id={number}"
+        folder.mkdir(parents=True)
+        (folder / "response.json").write_text(json.dumps({"status": status, "articles": [{"title": "made up"}]}))
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = files.read_response_files(spark, str(tmp_path / "landed"))
+    monkeypatch.setattr(responses, "read_response_files", lambda *_: rows.mapInPandas(count, rows.schema))
+    assert {r.snapshot for r in responses.ingest_json_responses(spark, "", str(tmp_path / "out")).collect()} == {"r0", "r1"}
+    assert read.value == 3
+
+
+def test_runs_are_accepted_whole(spark):
+    rows = [("a", 1, "ok"), ("a", 2, "ok"), ("a", 2, "ok"), ("b", 3, "ok"), ("b", 4, None), ("c", 5, "OK"), (None, 6, "ok"), (None, 7, "error")]
+    given = spark.createDataFrame(rows, "run_stamp string, response_id long, status string").withColumn("message", F.lit(None).cast("string"))
+    for found in (ingest.accepted_responses(given), ingest.accepted_responses(given, ingest.run_rejections(given))):
+        assert sorted(r.response_id for r in found.collect()) == [1, 2, 2]
+        assert found.columns == given.columns
+
+
 def test_reports_need_a_stored_table(spark, sf001, tmp_path):
     with pytest.raises(FileNotFoundError):
         exports.reports_from_stored_table(spark, sf001, str(tmp_path / "none"))
