@@ -51,6 +51,22 @@ def test_loose_snapshot_files(spark, tmp_path):
     assert [(r.title, r.url, r.topic, r.author) for r in latest.collect()] == [("new", "u2", "health", None)]
 
 
+def test_imported_files_are_written_where_they_are_read(spark, tmp_path):
+    for day in ("20260101", "20260102", "20260103"):
+        (tmp_path / f"headlines_{day}_0800.csv").write_text("title,url\nmade up,u\nmade up,u\n,\n")
+    context = spark.sparkContext
+    context.setJobGroup("import", "import")
+    try:
+        rows = history.import_snapshot_files(spark, str(tmp_path), str(tmp_path / "table"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == 9 and rows.filter("title IS NULL AND url IS NULL").count() == 3
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("import") for stage in tracker.getJobInfo(job).stageIds]
+    assert len(stages) == 2  # one looks for a file, the other reads and writes them all
+
+
 def test_json_response_files(spark, tmp_path):
     bodies = [  # invented responses, some of them broken on purpose
         ("r1", 1, json.dumps({"status": "ok", "articles": [{"title": "a\n'", "source": {"id": "x", "name": "Post"}}, {"source": "Plain", "new": 1}]})),

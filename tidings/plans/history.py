@@ -241,4 +241,5 @@ def import_snapshot_files(spark: SparkSession, landed: str, target: str | None =
     The table is written by snapshot, so importing a file again replaces its rows.
     """
     rows = read_snapshot_files(spark, landed)
-    return write_snapshot_table(rows, target or new_work_dir(spark, "snapshots"))
+    # A file holds a whole run and is read by one task.
+    return write_snapshot_table(rows, target or new_work_dir(spark, "snapshots"), gathered=True)

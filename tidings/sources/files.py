@@ -140,7 +140,7 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     breaks included. Raises FileNotFoundError when there is no such file.
     """
     files = snapshot_files(spark, folder, "headlines_*.csv")
-    if files.select("path").isEmpty():
+    if files.select("path").first() is None:
         raise FileNotFoundError(f"no headlines_<stamp>.csv under {folder}")
     rows = files.select("snapshot", "content").mapInPandas(_csv_rows, SNAPSHOT_DDL)
     return rows.select("snapshot", *[null_if_marker(c).alias(c) for c in RAW_COLUMNS])
@@ -157,12 +157,14 @@ def read_lexicon_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
 
 
-def write_snapshot_table(raw: DataFrame, folder: str) -> DataFrame:
-    """Write raw rows by snapshot and read the table back; a stamp written again is replaced."""
-    (
-        raw.hint("rebalance", "snapshot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot").parquet(folder)
-    )
+def write_snapshot_table(raw: DataFrame, folder: str, gathered: bool = False) -> DataFrame:
+    """Write raw rows by snapshot and read the table back; a stamp written again is replaced.
+
+    The rows of a snapshot are brought together first, so that it gets few files.
+    ``gathered`` says that they are together already and can stay where they are.
+    """
+    rows = raw if gathered else raw.hint("rebalance", "snapshot")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(folder)
     return raw.sparkSession.read.schema(SNAPSHOT_DDL).parquet(folder).select(*SNAPSHOT_COLUMNS)
 
 
